@@ -10,6 +10,7 @@ from forumlex.operators.counting import word_counts
 from forumlex.operators.ranking import by_frequency
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import DEFAULT_TOP_N, GROUP
+from forumlex.sources.scratch import materialize
 
 
 def tokenizer_losses(valid: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
@@ -52,11 +53,11 @@ def stop_word_candidates(
     comments: DataFrame, top_n: int = DEFAULT_TOP_N, min_percent: int = 2
 ) -> DataFrame:
     """Words that make the top list of at least ``min_percent`` of all groups."""
-    counts = word_counts(comments)
-    listed = top_per_group(counts, GROUP, by_frequency(), top_n)
-    groups = listed.agg(F.count_if(F.col("rank") == 1)).scalar()
+    counts = materialize(word_counts(comments), "counts")
+    groups = counts.agg(F.count_distinct(*GROUP)).scalar()
     crowding = (
-        listed.groupBy("word")
+        top_per_group(counts, GROUP, by_frequency(), top_n)
+        .groupBy("word")
         .agg(F.count("*").alias("groups_listing"))
         .where(100 * F.col("groups_listing") >= min_percent * groups)
         .withColumn("listed_share", F.col("groups_listing") / groups)

@@ -18,7 +18,8 @@ _SLICES_PER_LOG_UNIT = 1024
 
 def score_quantiles(comments: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles per group, without interpolation, read off a histogram of the scores."""
-    histogram = comments.where(is_finite("score")).groupBy(*GROUP, "score").count()
+    scored = comments.where(is_finite("score"))
+    histogram = materialize(scored.groupBy(*GROUP, "score").count(), "histogram")
     slice_of = F.floor(signed_log("score") * _SLICES_PER_LOG_UNIT)
     cumulative = with_sum_before(histogram, GROUP, "score", "count", slice_of)
 

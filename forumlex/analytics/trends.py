@@ -7,9 +7,9 @@ from forumlex.analytics.years import beside_previous_year
 from forumlex.functions.numbers import exact_product
 from forumlex.operators.counting import word_counts, words_of
 from forumlex.operators.ranking import by_frequency
-from forumlex.plans.joins import series_for
+from forumlex.plans.joins import lookup, series_for
 from forumlex.plans.top_k import top_per_group
-from forumlex.plans.windows import with_group_totals, with_rank
+from forumlex.plans.windows import with_rank
 from forumlex.schema import DEFAULT_TOP_N, GROUP
 from forumlex.sources.scratch import materialize
 
@@ -42,12 +42,14 @@ def top_word_turnover(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFr
 
 def rising_and_falling_words(comments: DataFrame, top_n: int = 20) -> DataFrame:
     """The words whose share of all tokens grew most, and shrank most, in each year."""
-    paired = beside_previous_year(word_counts(comments, ["year"]), ["word"], "occurrences").fillna(0)
+    counts = materialize(word_counts(comments, ["year"]), "counts")
+    years = counts.groupBy("year").agg(F.sum("occurrences").alias("tokens"))
+    comparable = beside_previous_year(years, [], "tokens").dropna()
+    paired = beside_previous_year(counts, ["word"], "occurrences").fillna(0)
+    totalled = lookup(paired, comparable, ["year"])
     now, before = F.col("occurrences"), F.col("previous_occurrences")
-    totalled = with_group_totals(paired, ["year"], "word", tokens=now, previous_tokens=before)
     tokens, previous_tokens = F.col("tokens"), F.col("previous_tokens")
     # Over the year's common denominator the changes are whole numbers, so ties are true ties.
-    # Without tokens in one of the two years this is zero for every word.
     gain = exact_product(now, previous_tokens) - exact_product(before, tokens)
     moved = totalled.where(gain != 0).select(
         "year",

@@ -7,6 +7,7 @@ from forumlex.analytics.years import beside_previous_year
 from forumlex.operators.counting import word_counts
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import GROUP
+from forumlex.sources.scratch import materialize
 
 
 def vocabulary_richness(comments: DataFrame) -> DataFrame:
@@ -43,20 +44,21 @@ def vocabulary_richness(comments: DataFrame) -> DataFrame:
 
 def vocabulary_drift(comments: DataFrame) -> DataFrame:
     """The Jensen-Shannon divergence between a subreddit's words and those of its year before."""
-    counts = with_group_totals(word_counts(comments), GROUP, "word", total_tokens="occurrences")
-    shares = counts.withColumn("share", F.col("occurrences") / F.col("total_tokens"))
+    counts = materialize(word_counts(comments), "counts")
+    totalled = with_group_totals(counts, GROUP, "word", total_tokens="occurrences")
+    shares = totalled.withColumn("share", F.col("occurrences") / F.col("total_tokens"))
     paired = beside_previous_year(shares, ["subreddit", "word"], "share").fillna(0.0)
     now, before = F.col("share"), F.col("previous_share")
 
     def term(share: Column) -> Column:
         return F.when(share > 0, share * F.log2(2 * share / (now + before))).otherwise(0.0)
 
+    divergence = F.sum(term(now) + term(before)) / 2
     drift = paired.groupBy(*GROUP).agg(
-        F.greatest(F.least(F.sum(term(now) + term(before)) / 2, F.lit(1.0)), F.lit(0.0)).alias(
-            "divergence"
-        ),
+        F.greatest(F.least(divergence, F.lit(1.0)), F.lit(0.0)).alias("divergence"),
         F.count_if((now > 0) & (before > 0)).alias("shared_words"),
         F.count_if(before == 0).alias("new_words"),
         F.count_if(now == 0).alias("lost_words"),
     )
-    return drift.where(F.col("shared_words") + F.least("new_words", "lost_words") > 0)
+    active_in_both_years = F.col("shared_words") + F.least("new_words", "lost_words") > 0
+    return drift.where(active_in_both_years)

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlex.dumps import audit, records
-from forumlex.sources.tables import read_table
+from forumlex.sources.tables import read_dump_lines
 
 
 def dump_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dumps read one record per line, with malformed lines flagged."""
-    return records.line_records(read_table(spark, data_dir, "dump_lines"))
+    return records.line_records(read_dump_lines(spark, data_dir))
 
 
 def dump_multiline_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dumps read with quoted line breaks and doubled quotes."""
-    return records.multiline_records(read_table(spark, data_dir, "dump_lines"))
+    return records.multiline_records(read_dump_lines(spark, data_dir))
 
 
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns, damaged lines and usable comments per dump file."""
-    return audit.audit_files(read_table(spark, data_dir, "dump_lines"))
+    return audit.audit_files(read_dump_lines(spark, data_dir))

@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forumlex.functions.text import trim
-
 # Accepted number formats: Java's integer and floating-point literals. Spark's casts alone are
 # more forgiving (" 2019", "nan", "inf"), so the text has to match these first.
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?[0-9]++"
-_FLOATING_POINT = rf"\A[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)\z"
+_UNSIGNED = rf"(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity"
+_FLOATING_POINT = rf"\A[\x00-\x20]*+[+-]?(?:{_UNSIGNED})[\x00-\x20]*+\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -19,9 +18,8 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A number such as ``3``, ``-.5``, ``3e1``, ``3d``, ``0x1p3`` or ``NaN``; otherwise null."""
-    number = trim(text)
-    return F.when(number.rlike(_FLOATING_POINT), number.try_cast("double"))
+    """A number like ``3``, ``-.5``, ``3e1``, ``3d``, ``0x1p3`` or ``NaN``, padded or not; or null."""
+    return F.when(text.rlike(_FLOATING_POINT), text.try_cast("double"))
 
 
 def is_finite(number: Column | str) -> Column:

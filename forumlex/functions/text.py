@@ -9,7 +9,10 @@ _PADDING = "".join(map(chr, range(0x21)))
 
 def trim(text: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020; ``F.trim`` removes only spaces."""
-    return F.btrim(text, F.lit(_PADDING))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming by a set of characters decodes the whole text. Two bytes tell if it is needed.
+    is_bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_PADDING)))
 
 
 def empty_as_null(text: Column | str) -> Column:

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlex.jobs import backfill, dump_top_words, sample, store
 from forumlex.sources.csv_files import read_ranking
 from forumlex.sources.scratch import scratch_path
-from forumlex.sources.tables import read_comments, read_table
+from forumlex.sources.tables import read_comments, read_dump_lines, read_table
 
 
 def dump_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking written from the dumps' well-formed lines; the others are quarantined."""
     folder = scratch_path(spark, "dump-top-words")
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = read_dump_lines(spark, data_dir)
     dump_top_words.run(lines, f"{folder}/ranking", f"{folder}/quarantine")
     return read_ranking(spark, f"{folder}/ranking")
 
@@ -19,7 +19,7 @@ def dump_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_lenient_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking written from all that can be salvaged from the dumps line by line."""
     folder = scratch_path(spark, "dump-top-words")
-    dump_top_words.run_lenient(read_table(spark, data_dir, "dump_lines"), folder)
+    dump_top_words.run_lenient(read_dump_lines(spark, data_dir), folder)
     return read_ranking(spark, folder)
 
 

@@ -4,15 +4,14 @@ A row is *valid* if it has a subreddit, a body that is not a tombstone, a score
 *kept* if it is valid and its body has a token. Every other row is *rejected*.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.functions.numbers import parse_double, parse_int
 from forumlex.functions.text import trim
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, Tokenizer
+from forumlex.plans.barrier import with_columns_once
+from forumlex.schema import INPUT_COLUMNS
 from forumlex.sources.scratch import materialize
 
 # Bodies that the forum leaves in place of a deleted comment.
@@ -24,7 +23,8 @@ MAX_INLINE_STOP_WORDS = 5_000
 
 def valid_comments(raw: DataFrame) -> DataFrame:
     """The valid rows, with subreddit and body trimmed, score and year parsed, the rest as is."""
-    return raw.where(_is_valid()).withColumns(_parsed())
+    complete = raw.where(" AND ".join(f"{name} IS NOT NULL" for name in INPUT_COLUMNS))
+    return _parse(complete).where(F.isnull(_fault()))
 
 
 def kept_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
@@ -34,24 +34,25 @@ def kept_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> D
 
 def rejected_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """The rows that :func:`kept_comments` drops, unchanged, with the first ``reason`` that fits."""
-    faults = {**_faults(), "no_tokens": F.size(tokenizer.tokens(trim("body"))) == 0}
-    reason = F.coalesce(*(F.when(fault, F.array(F.lit(name))) for name, fault in faults.items()))
-    # Exploding drops the rows without a reason; a filter would evaluate all rules a second time.
-    return raw.withColumn("reason", F.explode(reason))
+    no_tokens = F.when(F.size(tokenizer.tokens("body")) == 0, "no_tokens")
+    parsed = _parse(raw.select(F.struct("*").alias("original"), *INPUT_COLUMNS))
+    judged = with_columns_once(parsed, {"reason": F.coalesce(_fault(), no_tokens)})
+    return judged.where(F.isnotnull("reason")).select("original.*", "reason")
 
 
 def measured_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """All rows, parsed as far as they go, with a ``token_count`` that is 0 unless they are kept."""
-    token_count = F.when(_is_valid(), F.size(tokenizer.tokens(trim("body")))).otherwise(0)
-    return raw.withColumns({**_parsed(), "token_count": token_count})
+    token_count = F.when(F.isnull(_fault()), F.size(tokenizer.tokens("body"))).otherwise(0)
+    return _parse(raw).withColumn("token_count", token_count)
 
 
 def with_tokens(frame: DataFrame, text: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """Add the ``tokens`` of column ``text`` and drop the rows that have none."""
+    tokenized = frame.withColumn("tokens", tokenizer.tokens(text))
     # Spark would push a filter on the tokens below their projection and so tokenize twice.
     # Exploding a list of at most one non-empty token list has the same effect in one go.
-    non_empty = F.filter(F.array(tokenizer.tokens(text)), lambda tokens: F.size(tokens) > 0)
-    return frame.withColumn("tokens", F.explode(non_empty))
+    non_empty = F.when(F.size("tokens") > 0, F.array("tokens"))
+    return tokenized.withColumn("tokens", F.explode(non_empty))
 
 
 def with_tokens_except(
@@ -77,26 +78,22 @@ def with_tokens_except(
     return numbered.drop("tokens").join(remaining, "_row").drop("_row")
 
 
-def _parsed() -> dict[str, Column]:
-    return {
+def _parse(raw: DataFrame) -> DataFrame:
+    typed = {
         "subreddit": trim("subreddit"),
         "body": trim("body"),
         "score": parse_double(F.col("score")),
         "year": parse_int(F.col("year")),
     }
+    return with_columns_once(raw, typed)
 
 
-def _is_valid() -> Column:
-    return ~reduce(operator.or_, _faults().values())
-
-
-def _faults() -> dict[str, Column]:
-    """The ways in which a raw row can be invalid, in the order in which they are reported."""
-    parsed = _parsed()
-    return {
-        "no_subreddit": F.isnull("subreddit") | (parsed["subreddit"] == ""),
-        "no_body": F.isnull("body") | (parsed["body"] == ""),
-        "tombstone": parsed["body"].isin(*TOMBSTONES),
-        "bad_score": F.isnull("score") | parsed["score"].isNull(),
-        "bad_year": F.isnull("year") | parsed["year"].isNull(),
-    }
+def _fault() -> Column:
+    """The first thing that makes a parsed row invalid; null if there is none."""
+    return (
+        F.when(F.isnull("subreddit") | (F.col("subreddit") == ""), "no_subreddit")
+        .when(F.isnull("body") | (F.col("body") == ""), "no_body")
+        .when(F.col("body").isin(*TOMBSTONES), "tombstone")
+        .when(F.isnull("score"), "bad_score")
+        .when(F.isnull("year"), "bad_year")
+    )

@@ -12,4 +12,5 @@ def with_columns_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = (name for name in frame.columns if name not in columns)
-    return frame.select(*others, F.inline(F.array(values)))
+    in_order = dict.fromkeys([*frame.columns, *columns])
+    return frame.select(*others, F.inline(F.array(values))).select(*in_order)

@@ -24,8 +24,7 @@ def with_group_totals(
     """Add, for each of ``sums``, a column with its total over the row's group.
 
     ``spread_by`` is a column that varies within a group. The totals are taken from ``of``, a
-    superset of the rows, if it is given. Otherwise ``frame`` is read twice, so it should be a
-    stored table or the result of a shuffle.
+    superset of the rows, if it is given. Otherwise ``frame`` is read twice: pass a stored table.
     """
     slice_of = salt(frame.sparkSession, spread_by)
     source = frame if of is None else of
@@ -41,6 +40,7 @@ def with_sum_before(
     """Add ``sum_before`` and ``group_sum``: ``value`` over the group's earlier and all rows.
 
     ``order`` must be unique within a group, and ``slice_of`` must never fall as it rises.
+    ``frame`` is read twice: pass a stored table.
     """
     sliced = frame.withColumn("_slice", slice_of)
     partial = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("group_sum"))

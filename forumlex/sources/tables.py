@@ -22,6 +22,11 @@ def read_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "forum_comments"))
 
 
+def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the raw CSV dumps, in enough partitions to keep all cores busy."""
+    return spread(read_table(spark, data_dir, "dump_lines"))
+
+
 def read_word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """The words of one of the analyst's lists, in a column ``word``."""
     lists = read_table(spark, data_dir, "word_lists")
