@@ -9,13 +9,14 @@ from forumlex.plans.partitioning import salt, salt_count
 from forumlex.sources.scratch import materialize
 
 ROWS_PER_TILE = 1_000
+_FILED_ROWS_PER_TILE = 10_000
 _MAX_TILES_PER_SIDE = 64
 
 
 def lookup(
     detail: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows per key with one row per key.
+    """Join any number of rows per key with one or a few rows per key.
 
     The summary is stored first, so that Spark plans by its real size. If that is under the
     broadcast threshold, ``detail`` is not shuffled at all. Otherwise both sides are plain
@@ -25,9 +26,10 @@ def lookup(
 
 
 def series_for(words: DataFrame, periods: DataFrame) -> DataFrame:
-    """The frame of a gap-free report: a row for each ``word`` in each period.
+    """The frame of a gap-free report: a row for each listed ``word`` in each period.
 
-    The periods are sent to every slice of the words, so neither side has to fit in one task.
+    Every row formed here is a row of the report. The periods are sent to every slice of the
+    words, so neither side is broadcast or has to fit in one task.
     """
     spark = words.sparkSession
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(salt_count(spark) - 1)))
@@ -59,3 +61,27 @@ def join_in_tiles(
     # Spark's size estimates ignore exploded rows, so it must not be left to choose a broadcast.
     tiles = rows.join(columns.hint("merge"), [*keys, key_rows, "_row", "_column"])
     return tiles.drop("_row", "_column")
+
+
+def threshold_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    key_rows: str,
+    measures: Sequence[str],
+    condition: Column,
+) -> DataFrame:
+    """The matches on ``key`` that meet ``condition``, found without forming most of the others.
+
+    ``measures`` are the columns of ``right`` that the condition tests. They are not negative, and
+    raising one never turns the condition false. The rows of a key are filed in cells of similar
+    measures, finer the more ``key_rows`` there are. A left row visits a cell only if the cell's
+    highest measures would do, so no match is lost. ``right`` is read twice: pass a stored table.
+    """
+    cells_per_doubling = F.col(key_rows) ** 0.25 / 4
+    levels = [(F.log2(name) * cells_per_doubling).cast("int") for name in measures]
+    filed = right.withColumn("_cell", F.hash(*levels))
+    cells = filed.groupBy(key, "_cell").agg(*(F.max(name).alias(name) for name in measures))
+    visits = lookup(left, cells, [key]).where(condition).drop(*measures)
+    matches = join_in_tiles(visits, filed, [key, "_cell"], key_rows, _FILED_ROWS_PER_TILE)
+    return matches.where(condition).drop("_cell")

@@ -1,114 +1,143 @@
-"""Nearest neighbours among vectors of any length, found by sampling the terms of their cosines.
+"""Nearest neighbours among vectors of any length, found from a few of the terms of their cosines.
 
-A cosine is a sum of products, one per shared word. As in DIMSUM (Zadeh and Carlsson, 2013), each
-product is formed only with a probability in proportion to its size, which gives an unbiased
-estimate from a small share of them. Promising pairs are then measured exactly, so a neighbour can
-be missed, but every reported similarity is right.
+A cosine is a sum of products, one per shared word, and most products are never formed:
+
+* The commonest words pair nearly everything. They are passed over wherever the two vectors'
+  lengths over those words show that they cannot supply more than a part of the similarity needed.
+* Of the other products, as in DIMSUM (Zadeh and Carlsson, 2013), each is formed with a probability
+  in proportion to its size, which gives an unbiased estimate of their sum.
+
+Promising pairs are then measured over all their words. So a neighbour can be missed, but every
+reported similarity is exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlex.plans.joins import join_in_tiles, lookup
+from forumlex.plans.joins import lookup, threshold_join
 from forumlex.plans.top_k import top_per_group
-from forumlex.similarity.exact import DEFAULT_NEIGHBOURS, TIE_DECIMALS
-from forumlex.similarity.vectors import unit_length, with_holders
+from forumlex.similarity.vectors import DEFAULT_NEIGHBOURS, TIE_DECIMALS
 from forumlex.sources.scratch import materialize
 
-# A pair that just makes a list is expected to leave this many samples. It is measured if it leaves
-# half as many, which fails about once in a hundred times if all its products are small.
+# A pair that just makes a list is expected to leave this many products.
 SAMPLES_PER_NEIGHBOUR = 16
 
+# The part of the similarity needed that the words passed over can supply at most. They usually
+# supply far less, which makes up for most bad luck in the sampling.
+COMMON_WORDS_PART = 0.65
+
 _LOTS = 2**24
+_TIERS_PER_DOUBLING = 4
+_AS_NEIGHBOUR = {"name": "neighbour", "weight": "their_weight", "tail": "their_tail"}
 
 
 def approximate_neighbours(
     vectors: DataFrame, limit: int = DEFAULT_NEIGHBOURS, min_similarity: float = 0.2
 ) -> DataFrame:
-    """Each ``name`` with up to ``limit`` ``neighbour``s of at least ``min_similarity``, ranked."""
-    shared = with_holders(unit_length(vectors)).where(F.col("holders") > 1)
-    postings = materialize(shared, "postings")
-    entry = F.xxhash64("word", F.col("weight").cast("float"))
-    profiles = materialize(
-        postings.groupBy("name").agg(F.count("*").alias("words"), F.bit_xor(entry).alias("digest")),
-        "profiles",
-    )
+    """Each ``name`` with up to ``limit`` ``neighbour``s of at least ``min_similarity``, ranked.
+
+    The vectors come with ``word_id`` and ``holders``, as ``tf_idf`` returns them.
+    """
+    postings = materialize(_postings(vectors), "postings")
+    profiles = materialize(_profiles(postings, limit, min_similarity), "profiles")
     # Copies of one vector tie everywhere, so only the first few can be anyone's neighbour.
-    first_copies = top_per_group(profiles, ["digest"], ["name"], limit + 1)
-    offered = postings.join(first_copies, "name", "left_semi")
-
-    asking = _with_bar(postings, limit, min_similarity)
-    estimates = materialize(_promising(asking, offered), "estimates")
-    last_listed = top_per_group(estimates, ["name"], [F.desc("estimate")], limit)
-    raised = last_listed.where(F.col("rank") == limit).select("name", F.col("estimate").alias("bar"))
-    candidates = estimates.join(raised, "name", "left").where(
-        F.isnull("bar") | (F.col("estimate") >= F.col("bar") / 2)
-    )
+    first_copies = top_per_group(profiles, ["digest"], ["name"], limit + 1).select("name")
+    offered = lookup(postings, first_copies, ["name"]).withColumnsRenamed(_AS_NEIGHBOUR)
+    asking = postings.join(profiles.select("name", "bar"), "name")
+
+    candidates = _promising(materialize(_estimate(asking, offered), "estimates"), limit)
     measured = _measure(candidates, postings, profiles).where(F.col("similarity") >= min_similarity)
     return top_per_group(measured, ["name"], [F.desc("similarity"), "neighbour"], limit)
 
 
-def _with_bar(postings: DataFrame, limit: int, min_similarity: float) -> DataFrame:
-    """Add a similarity that the vector's last neighbour is sure to have.
+def _postings(vectors: DataFrame) -> DataFrame:
+    """The shared words of the unit vectors. ``tail`` is the length over all words as common."""
+    tiered = vectors.withColumn("tier", F.floor(F.log2("holders") * _TIERS_PER_DOUBLING))
+    vector = Window.partitionBy("name")
+    tiers = tiered.groupBy("name", "tier").agg(F.sum(F.col("weight") ** 2).alias("squares"))
+    lengths = tiers.select(
+        "name",
+        "tier",
+        F.sqrt(F.sum("squares").over(vector)).alias("length"),
+        F.sqrt(F.sum("squares").over(vector.orderBy(F.desc("tier")))).alias("tail"),
+    )
+    shared = lookup(tiered.where(F.col("holders") > 1), lengths, ["name", "tier"])
+    scaled = [(F.col(name) / F.col("length")).alias(name) for name in ("weight", "tail")]
+    return shared.select("name", "word_id", "holders", _lot().alias("lot"), *scaled)
+
 
-    One word is enough for that: its heaviest holders are all at least so similar.
+def _lot() -> Column:
+    """A repeatable number above 0 and up to 1 that each word draws."""
+    return (F.pmod(F.xxhash64("word"), F.lit(_LOTS)) + 1) / _LOTS
+
+
+def _profiles(postings: DataFrame, limit: int, min_similarity: float) -> DataFrame:
+    """Per vector: its number of ``words``, a ``digest``, and a ``bar`` for its neighbours.
+
+    One word can raise the bar: its heaviest holders are all at least so similar.
     """
-    heaviest = top_per_group(postings, ["word"], [F.desc("weight")], limit + 1)
-    floors = heaviest.where(F.col("rank") == limit + 1).select("word", F.col("weight").alias("floor"))
-    assured = F.col("weight") * F.col("floor")
-    bars = (
-        lookup(postings, floors, ["word"])
-        .where(assured > min_similarity)
+    heaviest = top_per_group(postings, ["word_id"], [F.desc("weight")], limit + 1)
+    floors = heaviest.where(F.col("rank") == limit + 1).selectExpr("word_id", "weight AS floor")
+    return (
+        lookup(postings, floors, ["word_id"], "left")
         .groupBy("name")
-        .agg(F.max(assured).alias("bar"))
+        .agg(
+            F.count("*").alias("words"),
+            F.bit_xor(F.xxhash64("word_id", F.col("weight").cast("float"))).alias("digest"),
+            F.greatest(F.max(F.col("weight") * F.col("floor")), F.lit(min_similarity)).alias("bar"),
+        )
     )
-    return lookup(postings, bars, ["name"], "left").fillna(min_similarity, "bar")
 
 
-def _promising(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """The pairs whose ``estimate`` is at least half the asking vector's bar.
+def _estimate(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs that could reach the bar, with the ``estimate`` for the words not passed over.
 
-    Each word draws a lot between 0 and 1, and a product counts if it exceeds that share of one
-    sample's worth. Holders are filed by weight, so smaller products are never formed.
+    A product counts if it exceeds its word's lot times one sample's worth.
     """
-
-    def band(weight: Column) -> Column:
-        return F.least(F.ceil(2 * F.log2(weight)), F.lit(0))
-
-    lot = (F.pmod(F.xxhash64("word"), F.lit(_LOTS)) + 1) / _LOTS
+    product = F.col("weight") * F.col("their_weight")
     worth = F.col("bar") / SAMPLES_PER_NEIGHBOUR
-    needed = worth * lot / F.col("weight")
-    probes = asking.where(needed <= 1).withColumn(
-        "band", F.explode(F.sequence(band(needed), F.lit(0)))
-    )
-    filed = offered.withColumn("band", band(F.col("weight"))).withColumnsRenamed(
-        {"name": "neighbour", "weight": "their_weight"}
+    matters = F.col("tail") * F.col("their_tail") >= COMMON_WORDS_PART * F.col("bar")
+    samples = threshold_join(
+        asking,
+        offered.drop("lot"),
+        key="word_id",
+        key_rows="holders",
+        measures=["their_weight", "their_tail"],
+        condition=matters & (product >= worth * F.col("lot")),
     )
     return (
-        join_in_tiles(probes, filed, ["word", "band"], "holders")
-        .where((F.col("name") != F.col("neighbour")) & (F.col("their_weight") >= needed))
+        samples.where("name != neighbour")
         .groupBy("name", "neighbour", "bar")
-        .agg(F.sum(F.greatest(F.col("weight") * F.col("their_weight"), worth)).alias("estimate"))
-        .where(F.col("estimate") >= F.col("bar") / 2)
+        .agg(F.sum(F.greatest(product, worth)).alias("estimate"))
+        .where(F.col("estimate") >= (1 - COMMON_WORDS_PART) * F.col("bar"))
         .drop("bar")
     )
 
 
+def _promising(estimates: DataFrame, limit: int) -> DataFrame:
+    """Drop the pairs that fall far behind the best few estimates of their vector."""
+    best = top_per_group(estimates, ["name"], [F.desc("estimate")], limit)
+    bars = best.where(F.col("rank") == limit).selectExpr("name", "estimate AS bar")
+    close_enough = F.col("estimate") >= (1 - COMMON_WORDS_PART) * F.col("bar")
+    return estimates.join(bars, "name", "left").where(F.isnull("bar") | close_enough)
+
+
 def _measure(pairs: DataFrame, postings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Exact cosines: the words of each pair's shorter vector are looked up in the longer one."""
+    """Exact cosines, for both directions: the shorter vector's words are looked up in the other."""
     for key, side in (("name", "own"), ("neighbour", "theirs")):
         sized = profiles.select(F.col("name").alias(key), F.struct("words", "name").alias(side))
         pairs = pairs.join(sized, key)
     oriented = pairs.select(
-        "name",
-        "neighbour",
-        F.least("own", "theirs")["name"].alias("shorter"),
-        F.greatest("own", "theirs")["name"].alias("longer"),
+        F.least("own", "theirs")["name"].alias("name"),
+        F.greatest("own", "theirs")["name"].alias("neighbour"),
     )
-    shorter, longer = (
-        postings.select(F.col("name").alias(side), "word", F.col("weight").alias(f"in_{side}"))
-        for side in ("shorter", "longer")
+    weights = postings.select("name", "word_id", "weight")
+    cosine = F.round(F.sum(F.col("weight") * F.col("their_weight")), TIE_DECIMALS)
+    one_way = (
+        lookup(weights, oriented.distinct(), ["name"])
+        .join(weights.withColumnsRenamed(_AS_NEIGHBOUR), ["neighbour", "word_id"])
+        .groupBy("name", "neighbour")
+        .agg(cosine.alias("similarity"))
     )
-    cosine = F.round(F.sum(F.col("in_shorter") * F.col("in_longer")), TIE_DECIMALS)
-    products = oriented.join(shorter, "shorter").join(longer, ["longer", "word"])
-    return products.groupBy("name", "neighbour").agg(cosine.alias("similarity"))
+    both_ways = F.stack(F.lit(2), "name", "neighbour", "neighbour", "name")
+    return one_way.select(both_ways.alias("name", "neighbour"), "similarity")

@@ -1,27 +1,65 @@
 """Connected components by alternating star contraction (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its
-chains, and no node's neighbours are ever gathered in a list.
+chains, and no node's neighbours are ever gathered in a list. Beforehand each task contracts the
+links it happens to hold, as a combiner would, which saves most of the passes.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.plans.joins import lookup
 from forumlex.sources.scratch import materialize
 
+# A task hands on what it has contracted once it holds this many nodes, about 100 MB.
+NODES_PER_TASK = 500_000
+
 
-def lowest_connected(links: DataFrame) -> DataFrame:
+def lowest_connected(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """For links between ``high`` and ``low``, with high > low: each ``node`` with its ``root``.
 
     The root is the lowest node of the component. Roots themselves get no row.
     """
-    links = links.select("high", "low")
+    links = materialize(_contract_in_tasks(links.select("high", "low"), nodes_per_task), "links")
     while not _are_stars(links):
         links = materialize(_relink_lower(materialize(_relink_higher(links), "links")), "links")
     return links.toDF("node", "root")
 
 
+def _contract_in_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
+    """Links with the same components, in which a node points to the lowest that its task found."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while node in parents:
+                parent = parents[node]
+                parents[node] = parents.get(parent, parent)
+                node = parents[node]
+            return node
+
+        def hand_on(schema: pa.Schema) -> pa.RecordBatch:
+            stars = pa.record_batch([list(parents), [root(node) for node in parents]], schema)
+            parents.clear()
+            return stars
+
+        for batch in batches:
+            for high, low in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+                lower, higher = sorted((root(high), root(low)))
+                if lower != higher:
+                    parents[higher] = lower
+                if len(parents) >= nodes_per_task:
+                    yield hand_on(batch.schema)
+        if parents:
+            yield hand_on(batch.schema)
+
+    return links.hint("rebalance").mapInArrow(contract, links.schema)
+
+
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(key)).agg(F.min("low").alias("lowest"))
 

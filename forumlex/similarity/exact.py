@@ -5,114 +5,93 @@ quadratic. Three steps avoid that, and none of them can lose a true neighbour:
 
 1. Of vectors that are equal in all shared words, only the first few by name can make anyone's
    list, because ties go to the lowest name. The others ask but are not offered.
-2. Each vector is compared with the heaviest holders of each of its words. Its last neighbour
-   among those sets a bar that any other must reach.
-3. The remaining holders are searched with a length bound (Anastasiu and Karypis, L2AP, 2014):
-   if w is the rarest word that two vectors share, their cosine is at most the product of their
-   lengths over w and the commoner words. For common words this rarely reaches the bar.
+2. The heaviest holders of a vector's words are sure to have a certain similarity with it. That
+   sets a bar which any neighbour must reach.
+3. All holders are searched with a length bound (Anastasiu and Karypis, L2AP, 2014): if w is the
+   rarest word that two vectors share, their cosine is at most the product of their weights for w
+   plus that of their lengths over the commoner words. For common words this rarely reaches the bar.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlex.plans.joins import ROWS_PER_TILE, join_in_tiles, lookup
+from forumlex.plans.joins import lookup, threshold_join
 from forumlex.plans.top_k import top_per_group
-from forumlex.similarity.vectors import with_holders
+from forumlex.similarity.vectors import DEFAULT_NEIGHBOURS, TIE_DECIMALS, with_holders
 from forumlex.sources.scratch import materialize
 
-DEFAULT_NEIGHBOURS = 5
+_AS_NEIGHBOUR = {"name": "neighbour", "weight": "their_weight", "rest": "their_rest"}
 
-# Similarities that agree in this many decimals are ties.
-TIE_DECIMALS = 9
 
-_LENGTH_BANDS = 8
-
-
-def nearest_neighbours(
-    vectors: DataFrame, limit: int = DEFAULT_NEIGHBOURS, rows_per_tile: int = ROWS_PER_TILE
-) -> DataFrame:
+def nearest_neighbours(signatures: DataFrame, limit: int = DEFAULT_NEIGHBOURS) -> DataFrame:
     """Each ``name`` with its best ``neighbour``s: ``similarity``, ``shared_words`` and ``rank``.
 
-    The vectors must have a bounded number of words, as signatures do.
+    ``signatures`` is a stored table of vectors that each have a bounded number of words.
     """
-    packed = materialize(_pack(materialize(vectors, "vectors")), "packed")
-    asking = _postings(packed)
-    offered = _postings(top_per_group(packed, ["entries"], ["name"], limit + 1))
-    offered = materialize(offered.withColumnRenamed("name", "neighbour"), "offered")
-
-    heaviest = top_per_group(offered, ["word"], [F.desc("weight"), "neighbour"], limit + 1)
-    heaviest = heaviest.groupBy("word").agg(F.collect_list("neighbour").alias("heaviest"))
-    likely = lookup(asking, heaviest, ["word"]).withColumn("neighbour", F.explode("heaviest"))
-    so_far = materialize(_best(_measure(likely, packed), limit), "neighbours")
-
-    bars = so_far.where(F.col("rank") == limit).select("name", F.col("similarity").alias("bar"))
-    unfinished = asking.where(F.col("holders") > limit + 1).join(bars, "name", "left").fillna(0.0)
-    challengers = _within_reach(unfinished, offered, rows_per_tile)
-    return _best(_measure(challengers.union(so_far.select("name", "neighbour")), packed), limit)
-
-
-def _pack(vectors: DataFrame) -> DataFrame:
-    """One row per vector: its shared ``entries``, rarest first, scaled by its whole length."""
-    gathered = (
-        with_holders(vectors)
-        .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "word", "weight"))).alias("entries"))
-        .withColumn("length", _length(F.col("entries")))
-    )
-    shared = F.filter("entries", lambda entry: entry.holders > 1)
-    scaled = F.transform(
-        shared, lambda entry: entry.withField("weight", entry.weight / F.col("length"))
-    )
-    return gathered.select("name", scaled.alias("entries"))
+    packed = materialize(_pack(signatures), "packed")
+    first_copies = top_per_group(packed, ["entries"], ["name"], limit + 1)
+    asking = _unpack(packed)
+    offered = materialize(_unpack(first_copies).withColumnsRenamed(_AS_NEIGHBOUR), "offered")
 
-
-def _length(entries: Column) -> Column:
-    return F.sqrt(F.aggregate(entries.weight, F.lit(0.0), lambda total, x: total + x * x))
+    bound = F.col("weight") * F.col("their_weight") + F.col("rest") * F.col("their_rest")
+    within_reach = threshold_join(
+        _with_bar(asking, offered, limit),
+        offered,
+        key="word_id",
+        key_rows="holders",
+        measures=["their_weight", "their_rest"],
+        condition=bound >= F.col("bar") - 2 * 10.0**-TIE_DECIMALS,
+    )
+    order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbour"]
+    return top_per_group(_measure(within_reach, packed), ["name"], order, limit)
 
 
-def _postings(packed: DataFrame) -> DataFrame:
-    """One row per entry; ``rest`` is the vector's length over its commoner words."""
-    commoner = F.slice("entries", F.col("index") + 2, F.size("entries"))
-    entries = packed.select("name", "entries", F.posexplode("entries").alias("index", "entry"))
-    return entries.select("name", "entry.*", _length(commoner).alias("rest"))
+def _pack(signatures: DataFrame) -> DataFrame:
+    """One row per vector with the ``entries`` of its shared words, scaled by its whole length.
 
+    An entry's ``rest`` is the vector's length over the words that are commoner.
+    """
+    vector = Window.partitionBy("name").orderBy(F.desc("holders"), "word_id")
+    whole = vector.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    commoner = vector.rowsBetween(Window.unboundedPreceding, -1)
+    squares = F.sum(F.col("weight") ** 2)
+    scaled = with_holders(signatures).withColumns(
+        {
+            "weight": F.col("weight") / F.sqrt(squares.over(whole)),
+            "rest": F.coalesce(F.sqrt(squares.over(commoner) / squares.over(whole)), F.lit(0.0)),
+        }
+    )
+    entries = F.sort_array(F.collect_list(F.struct("word_id", "holders", "weight", "rest")))
+    return scaled.where(F.col("holders") > 1).groupBy("name").agg(entries.alias("entries"))
 
-def _within_reach(asking: DataFrame, offered: DataFrame, rows_per_tile: int) -> DataFrame:
-    """The pairs whose bound reaches the asking vector's bar.
 
-    A word's holders are filed in bands of remaining length, and only bands that suffice are
-    looked at, so pairs out of reach are not even formed.
-    """
+def _unpack(packed: DataFrame) -> DataFrame:
+    return packed.select("name", F.inline("entries"))
 
-    def band(length: Column) -> Column:
-        return F.least(F.floor(length * _LENGTH_BANDS), F.lit(_LENGTH_BANDS - 1))
 
-    bar = F.greatest(F.col("bar") - 2 * 10.0**-TIE_DECIMALS, F.lit(0.0))
-    remaining = F.hypot("weight", "rest")
-    sufficient = F.sequence(band(bar / remaining), F.lit(_LENGTH_BANDS - 1))
-    probes = asking.where(remaining >= bar).withColumn("band", F.explode(sufficient))
-    filed = offered.withColumn("band", band(remaining)).withColumnsRenamed(
-        {"weight": "their_weight", "rest": "their_rest"}
-    )
-    bound = F.col("weight") * F.col("their_weight") + F.col("rest") * F.col("their_rest")
-    pairs = join_in_tiles(probes, filed, ["word", "band"], "holders", rows_per_tile)
-    return pairs.where(bound >= bar).select("name", "neighbour")
-
-
-def _measure(pairs: DataFrame, packed: DataFrame) -> DataFrame:
-    measured = pairs.select("name", "neighbour").where("name != neighbour").distinct()
-    weights = F.map_from_arrays("entries.word", "entries.weight")
-    for key, side in (("neighbour", "theirs"), ("name", "own")):
-        measured = measured.join(packed.select(F.col("name").alias(key), weights.alias(side)), key)
-    shared = measured.withColumn("shared", F.array_intersect(F.map_keys("own"), F.map_keys("theirs")))
-    cosine = F.aggregate(
-        "shared", F.lit(0.0), lambda total, word: total + F.col("own")[word] * F.col("theirs")[word]
+def _with_bar(asking: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
+    """Add a similarity that the vector's last neighbour is sure to have; 0 if there is none."""
+    heaviest = top_per_group(offered, ["word_id"], [F.desc("their_weight"), "neighbour"], limit + 1)
+    assured = (
+        lookup(asking, heaviest.select("word_id", "neighbour", "their_weight"), ["word_id"])
+        .where("name != neighbour")
+        .groupBy("name", "neighbour")
+        .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("bar"))
     )
-    return shared.select(
-        "name", "neighbour", cosine.alias("similarity"), F.size("shared").alias("shared_words")
+    bars = top_per_group(assured, ["name"], [F.desc("bar")], limit).where(F.col("rank") == limit)
+    return lookup(asking, bars.select("name", "bar"), ["name"], "left").fillna(0.0, "bar")
+
+
+def _measure(matches: DataFrame, packed: DataFrame) -> DataFrame:
+    pairs = matches.select("name", "neighbour").where("name != neighbour").distinct()
+    lists = packed.select("name", "entries.word_id", "entries.weight")
+    for key, side in (("neighbour", "their"), ("name", "own")):
+        pairs = pairs.join(lists.toDF(key, f"{side}_words", f"{side}_weights"), key)
+    place = F.array_position("their_words", F.col("word_id")).cast("int")
+    product = F.get("own_weights", "index") * F.element_at("their_weights", place)
+    return (
+        pairs.select("*", F.posexplode("own_words").alias("index", "word_id"))
+        .where(place > 0)
+        .groupBy("name", "neighbour")
+        .agg(F.sum(product).alias("similarity"), F.count("*").cast("int").alias("shared_words"))
     )
-
-
-def _best(measured: DataFrame, limit: int) -> DataFrame:
-    order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbour"]
-    return top_per_group(measured, ["name"], order, limit)

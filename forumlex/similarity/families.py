@@ -22,11 +22,12 @@ def families(
     """
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, not {min_shared}")
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "word_id")))["word_id"]
     word_sets = materialize(
-        with_holders(materialize(signatures.select("name", "word"), "signatures"))
+        with_holders(signatures)
         .where(F.col("holders") > 1)
         .groupBy("name")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "word")))["word"].alias("words"))
+        .agg(rarest_first.alias("words"))
         .where(F.size("words") >= min_shared),
         "word-sets",
     )
@@ -38,7 +39,7 @@ def families(
 
     ends = links.select("high", "low_twins").union(links.select("low", "high_twins"))
     degrees = ends.toDF("node", "partners").groupBy("node").agg(F.sum("partners").alias("partners"))
-    placed = (
+    placed = materialize(
         stand_ins.join(lowest_connected(links), "node", "left")
         .join(degrees, "node", "left")
         .select(
@@ -46,7 +47,8 @@ def families(
             "twins",
             F.coalesce("root", "node").alias("family"),
             (F.coalesce("partners", F.lit(0)) + F.col("twins") - 1).alias("links"),
-        )
+        ),
+        "families",
     )
     sizes = placed.groupBy("family").agg(F.sum("twins").alias("family_size"))
     members = lookup(word_sets, lookup(placed, sizes, ["family"]), ["words"])
@@ -69,11 +71,12 @@ def _links(stand_ins: DataFrame, min_shared: int) -> DataFrame:
     keyed = (
         stand_ins.select("node", "words", F.posexplode(rarer).alias("index", "second"))
         .select("node", "second", F.explode(F.slice("words", 1, F.col("index"))).alias("first"))
-        .select("node", F.xxhash64("first", "second").alias("word"))
+        .select("node", F.xxhash64("first", "second").alias("key"))
     )
-    meeting = with_holders(materialize(keyed, "keys")).where(F.col("holders") > 1)
+    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    meeting = lookup(keyed, shared_keys, ["key"])
     high, low = (meeting.withColumnRenamed("node", end) for end in ("high", "low"))
-    pairs = join_in_tiles(high, low, ["word"], "holders").where("high > low")
+    pairs = join_in_tiles(high, low, ["key"], "holders").where("high > low")
     pairs = pairs.select("high", "low").distinct()
     for end in ("high", "low"):
         described = stand_ins.select("node", "words", "twins")
