@@ -77,10 +77,9 @@ def overused_words(
 
 def top_words_by_reach(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each group's top words by distinct authors, then by comments: repetition gains nothing."""
+    author = empty_as_null(trim("author")).alias("author")
     # In a sorted list a word's repeats are adjacent, so its first use is found without a shuffle.
-    in_order = comments.select(
-        *GROUP, empty_as_null(trim("author")).alias("author"), F.sort_array("tokens").alias("tokens")
-    )
+    in_order = comments.select(*GROUP, author, F.sort_array("tokens").alias("tokens"))
     is_first_use = ~F.col("word").eqNullSafe(F.get("tokens", F.col("index") - 1))
     by_author = (
         in_order.select("*", F.posexplode("tokens").alias("index", "word"))

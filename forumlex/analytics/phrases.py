@@ -39,8 +39,8 @@ def collocations(comments: DataFrame, min_occurrences: int = 5) -> DataFrame:
         adjacent_words_of(comments).groupBy(*pair).agg(F.count("*").alias("occurrences")), "pairs"
     )
     frequent = counts.where(F.col("occurrences") >= min_occurrences)
-    frequent = with_group_totals(frequent, ["first_word"], "second_word", counts, left="occurrences")
-    frequent = with_group_totals(frequent, ["second_word"], "first_word", counts, right="occurrences")
+    for side, word, other in (("left", *pair), ("right", *reversed(pair))):
+        frequent = with_group_totals(frequent, [word], other, counts, **{side: "occurrences"})
     all_pairs = counts.agg(F.sum("occurrences")).scalar()
     observed = F.col("occurrences").cast("double") * all_pairs
     by_chance = F.col("left").cast("double") * F.col("right")

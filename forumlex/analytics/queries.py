@@ -12,14 +12,13 @@ from forumlex.analytics import (
     trends,
     vocabulary,
 )
-from forumlex.operators.cleaning import valid_comments
-from forumlex.operators.queries import read_kept
-from forumlex.sources.tables import read_comments, read_word_list
+from forumlex.corpus import read_kept, read_valid
+from forumlex.sources.tables import read_word_list
 
 
 def tokenizer_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text the link, length and stop-word rules discard, per year and subreddit."""
-    return quality.tokenizer_losses(valid_comments(read_comments(spark, data_dir)))
+    return quality.tokenizer_losses(read_valid(spark, data_dir))
 
 
 def subreddit_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def word_home_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_word_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top word shown in the best-scored comment of its group that contains it."""
-    return keywords.top_word_examples(valid_comments(read_comments(spark, data_dir)))
+    return keywords.top_word_examples(read_valid(spark, data_dir))
 
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

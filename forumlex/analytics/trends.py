@@ -65,11 +65,11 @@ def rising_and_falling_words(comments: DataFrame, top_n: int = 20) -> DataFrame:
 
 
 def word_origin_and_spread(comments: DataFrame) -> DataFrame:
-    """Where and when each word was first written, and how many days it took to a fifth subreddit."""
+    """Where and when each word was first written, and the days it took to a fifth subreddit."""
     adoptions = materialize(
         words_of(comments.where(F.isnotnull("created_at")), "subreddit", "created_at")
         .groupBy("word", "subreddit")
-        .agg(F.min("created_at").alias("adopted"), F.to_date(F.max("created_at")).alias("last_date")),
+        .agg(F.min("created_at").alias("adopted"), F.max("created_at").alias("last_used")),
         "adoptions",
     )
     earliest = (
@@ -82,7 +82,7 @@ def word_origin_and_spread(comments: DataFrame) -> DataFrame:
         )
     )
     reach = adoptions.groupBy("word").agg(
-        F.max("last_date").alias("last_date"), F.count("*").alias("subreddits")
+        F.to_date(F.max("last_used")).alias("last_date"), F.count("*").alias("subreddits")
     )
     days = F.datediff("fifth_date", "first_date")
     return earliest.join(reach, "word").withColumn("days_to_fifth", days).drop("fifth_date")

@@ -25,9 +25,10 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "long_lines": surplus > 0,
         "kept_comments": F.col("token_count") > 0,
     }
+    counts = [F.count_if(F.col("is_data") & test).alias(name) for name, test in conditions.items()]
     return (
         measured_comments(parse_records(lines, BACKSLASH_QUOTES))
         .groupBy("file_name", "header")
-        .agg(*(F.count_if(F.col("is_data") & test).alias(name) for name, test in conditions.items()))
+        .agg(*counts)
         .select("file_name", missing.alias("missing_columns"), *conditions)
     )

@@ -115,7 +115,8 @@ def _join_lines(lines: DataFrame, lines_per_slice: int) -> DataFrame:
     )
     spans = F.col("starts_inside") | F.col("ends_inside")
     whole = counted.where(~spans).select("file_name", "line_no", "line")
-    return _join_spanning(counted.where(spans)).unionByName(whole.withColumn("line_count", F.lit(1)))
+    joined = _join_spanning(counted.where(spans))
+    return joined.unionByName(whole.withColumn("line_count", F.lit(1)))
 
 
 def _join_spanning(parts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A number like ``3``, ``-.5``, ``3e1``, ``3d``, ``0x1p3`` or ``NaN``, padded or not; or null."""
+    """A number like ``-.5``, ``3e1``, ``3d``, ``0x1p3`` or ``NaN``, maybe padded; or null."""
     return F.when(text.rlike(_FLOATING_POINT), text.try_cast("double"))
 
 

@@ -13,12 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlex.incremental import shortlists
 from forumlex.incremental.versions import CommentVersions
 from forumlex.operators.cleaning import kept_comments, measured_comments
 from forumlex.operators.counting import words_and_total
-from forumlex.operators.ranking import ranking_from_tallies
-from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_SCHEMA, UPDATE_SCHEMA
+from forumlex.operators.ranking import relative_frequency
+from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS, UPDATE_SCHEMA
 from forumlex.sources.batch_tables import CountTable, KeyedTable
+from forumlex.sources.scratch import materialize
+
+_ACTIVITY = "year int, subreddit string, comments bigint, avg_score double, total_tokens bigint"
 
 
 class RevisedResult(ABC):
@@ -40,8 +44,9 @@ class RevisedResult(ABC):
             return
         self._versions.apply(batch, self._as_versions(rows))
         self._ledger.write(batch, self._entries(self._versions.changes(batch)))
-        affected = self._ledger.read_batch(batch).select(*GROUP).distinct()
-        self._result.write(batch, self._summarize(self._ledger.read(only=affected)), clear=affected)
+        entries = self._ledger.read_batch(batch)
+        affected = entries.select(*GROUP).distinct()
+        self._result.write(batch, self._refreshed(affected, entries), clear=affected)
 
     def read(self) -> DataFrame:
         """The published result. Groups without a kept comment have no rows."""
@@ -56,23 +61,39 @@ class RevisedResult(ABC):
         """The ledger entries for added and replaced versions."""
 
     @abstractmethod
-    def _summarize(self, ledger: DataFrame) -> DataFrame:
-        """The result rows for the groups in ``ledger``."""
+    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        """The result rows of ``groups``, now that the ledger has taken ``entries``."""
 
 
 class RevisedRanking(RevisedResult):
-    """The top-word ranking. Only the versions that a batch adds or replaces are tokenized."""
+    """The top-word ranking.
+
+    Only the versions that a batch adds or replaces are tokenized, and a group's whole vocabulary
+    is summed up again only if its shortlist no longer settles the top words. ``top_n`` must
+    stay the same for the life of the tables under ``path``.
+    """
 
     version_schema = UPDATE_SCHEMA
     ledger_schema = (
         "year int, subreddit string, word string, score double, occurrences bigint, comments bigint"
     )
     ledger_keys = (*GROUP, "word", "score")
-    result_schema = RANKING_SCHEMA
-
-    def __init__(self, spark: SparkSession, path: str, top_n: int = DEFAULT_TOP_N):
+    result_schema = f"{_ACTIVITY}, {shortlists.SCHEMA}"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        top_n: int = DEFAULT_TOP_N,
+        runners_up: int = shortlists.RUNNERS_UP,
+    ):
         super().__init__(spark, path)
         self._top_n = top_n
+        self._runners_up = runners_up
+
+    def read(self) -> DataFrame:
+        words = shortlists.top_entries(super().read(), self._top_n)
+        return words.withColumn("relative_frequency", relative_frequency()).select(*RANKING_COLUMNS)
 
     def _entries(self, changes: DataFrame) -> DataFrame:
         is_total, sign = F.isnull("word"), F.col("sign")
@@ -82,13 +103,20 @@ class RevisedRanking(RevisedResult):
             F.sum(F.when(is_total, sign).otherwise(0)).alias("comments"),
         )
 
-    def _summarize(self, ledger: DataFrame) -> DataFrame:
-        tallies = ledger.groupBy(*GROUP, "word").agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("comments").alias("comments"),
-            F.sum(F.col("score") * F.col("comments")).alias("score_sum"),
-        )
-        return ranking_from_tallies(tallies, self._top_n)
+    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        by_score = self._ledger.read(only=groups).where(F.isnull("word"))
+        lists = self._recounted() if self._result.is_new() else self._advanced(groups, entries)
+        return _activity(by_score).join(lists, list(GROUP))
+
+    def _advanced(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        listed, changes = self._result.read(only=groups), entries.dropna(subset="word")
+        lists = materialize(shortlists.advance(listed, changes, self._top_n), "shortlists")
+        unsettled = materialize(lists.where("NOT settled").select(*GROUP), "groups")
+        return lists.where("settled").drop("settled").unionByName(self._recounted(unsettled))
+
+    def _recounted(self, groups: DataFrame | None = None) -> DataFrame:
+        counts = self._ledger.read(only=groups).dropna(subset="word")
+        return shortlists.draw_up(counts, self._top_n, self._runners_up)
 
 
 class RevisedActivity(RevisedResult):
@@ -98,11 +126,9 @@ class RevisedActivity(RevisedResult):
         "comment_id bigint, year int, subreddit string, score double, token_count int, "
         "fetched_at timestamp_ntz, delivered_on date"
     )
-    ledger_schema = "year int, subreddit string, score double, comments bigint, total_tokens bigint"
+    ledger_schema = "year int, subreddit string, score double, occurrences bigint, comments bigint"
     ledger_keys = (*GROUP, "score")
-    result_schema = (
-        "year int, subreddit string, comments bigint, avg_score double, total_tokens bigint"
-    )
+    result_schema = _ACTIVITY
 
     def _as_versions(self, rows: DataFrame) -> DataFrame:
         return measured_comments(rows)
@@ -110,13 +136,17 @@ class RevisedActivity(RevisedResult):
     def _entries(self, changes: DataFrame) -> DataFrame:
         kept = changes.where(F.col("token_count") > 0)
         return kept.groupBy(*self.ledger_keys).agg(
+            F.sum(F.col("sign") * F.col("token_count")).alias("occurrences"),
             F.sum("sign").alias("comments"),
-            F.sum(F.col("sign") * F.col("token_count")).alias("total_tokens"),
         )
 
-    def _summarize(self, ledger: DataFrame) -> DataFrame:
-        return ledger.groupBy(*GROUP).agg(
-            F.sum("comments").alias("comments"),
-            (F.sum(F.col("score") * F.col("comments")) / F.sum("comments")).alias("avg_score"),
-            F.sum("total_tokens").alias("total_tokens"),
-        )
+    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        return _activity(self._ledger.read(only=groups))
+
+
+def _activity(by_score: DataFrame) -> DataFrame:
+    return by_score.groupBy(*GROUP).agg(
+        F.sum("comments").alias("comments"),
+        (F.sum(F.col("score") * F.col("comments")) / F.sum("comments")).alias("avg_score"),
+        F.sum("occurrences").alias("total_tokens"),
+    )

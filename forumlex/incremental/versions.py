@@ -7,6 +7,8 @@ from forumlex.plans.top_k import first_per_group
 from forumlex.schema import UPDATE_SCHEMA
 from forumlex.sources.batch_tables import KeyedTable
 
+_VERSION = ("fetched_at", "delivered_on")
+
 
 class CommentVersions:
     """One row per ``comment_id``: the latest fetch, and of equal fetches the latest delivery.
@@ -19,14 +21,17 @@ class CommentVersions:
         self._table = KeyedTable(spark, path, schema, ["comment_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        """Upsert the rows that are newer than what is stored. Only they are written."""
+        """Upsert the rows that are newer than what is stored. No stored text is read for that."""
         if self._table.holds(batch):
             return
-        version = F.struct("fetched_at", "delivered_on")
-        newest = first_per_group(rows, ["comment_id"], [version.desc()])
-        stored = self._table.read(only=rows.select("comment_id").distinct())
-        compared = newest.join(stored.select("comment_id", version.alias("stored")), "comment_id", "left")
-        self._table.write(batch, compared.where(F.isnull("stored") | (version > F.col("stored"))))
+        rivals = rows.withColumn("stored", F.lit(False))
+        if not self._table.is_new():
+            known = self._table.read(only=rows.select("comment_id").distinct())
+            stored = known.select("comment_id", *_VERSION, F.lit(True).alias("stored"))
+            rivals = rivals.unionByName(stored, allowMissingColumns=True)
+        newest_first = [F.desc(name) for name in (*_VERSION, "stored")]
+        winners = first_per_group(rivals, ["comment_id"], newest_first)
+        self._table.write(batch, winners.where("NOT stored"))
 
     def read(self) -> DataFrame:
         """The current versions."""
@@ -34,6 +39,6 @@ class CommentVersions:
 
     def changes(self, batch: int) -> DataFrame:
         """The versions that a batch brought, with ``sign`` 1, and those it replaced, with -1."""
-        added = self._table.read_batch(batch)
+        added = self._table.read_batch(batch).withColumn("sign", F.lit(1))
         replaced = self._table.read(only=added.select("comment_id"), before=batch)
-        return added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        return added.unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -1,14 +1,14 @@
 """What all entry points share: common arguments and the Spark session."""
 
 import argparse
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from forumlex.schema import DEFAULT_TOP_N
 from forumlex.sources.csv_files import MULTILINE
-from forumlex.sources.paths import resolve
+from forumlex.sources.paths import exists, resolve
 
 DEFAULT_INPUT = "datasets/sample.csv"
 
@@ -27,6 +27,16 @@ class JobParser(argparse.ArgumentParser):
         text = f"{help} (default: {default})" if default else help
         self._paths.append(self.add_argument(name, default=default, help=text, **optional).dest)
 
+    def add_choice(self, name: str, choices: Mapping[str, object]) -> None:
+        """Add a positional argument that names one of ``choices``, and list them in the help."""
+        self.add_argument(name, choices=choices, metavar=name, help="one of those listed below")
+        self.epilog = overview(choices)
+        self.formatter_class = argparse.RawDescriptionHelpFormatter
+
+    def add_export(self) -> None:
+        """Add the option to copy a maintained table's content into a plain one."""
+        self.add_path("--export", "new folder for the current content as a plain Parquet table")
+
     def add_top_n(self) -> None:
         """Add the length of each group's list as an optional positional argument."""
         self.add_argument(
@@ -59,6 +69,18 @@ class JobParser(argparse.ArgumentParser):
                 setattr(parsed, name, resolve(parsed.base, path))
         return parsed
 
+    def require_new(self, spark: SparkSession, path: str | None) -> None:
+        """Refuse, before any work is done, an output folder that exists already."""
+        if path and exists(spark, path):
+            self.error(f"{path} exists already")
+
+
+def overview(choices: Mapping[str, object]) -> str:
+    """A help text with each name and the first line of its module's, class's or function's doc."""
+    width = max(map(len, choices))
+    summaries = {name: (item.__doc__ or "").partition("\n")[0] for name, item in choices.items()}
+    return "\n".join(f"  {name:{width}}  {summary}" for name, summary in summaries.items())
+
 
 @contextmanager
 def job_session(name: str) -> Iterator[SparkSession]:
@@ -69,5 +91,6 @@ def job_session(name: str) -> Iterator[SparkSession]:
     if (running := SparkSession.getActiveSession()) is not None:
         yield running
         return
-    with SparkSession.builder.appName(name).config("spark.ui.enabled", False).getOrCreate() as spark:
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", False)
+    with builder.getOrCreate() as spark:
         yield spark

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumlex.plans.joins import lookup
 from forumlex.plans.top_k import first_per_group
-from forumlex.sources.scratch import materialize
+from forumlex.sources.scratch import materialize, with_row_ids
 
 # A subreddit's word distribution is this much its own; the rest is the forum's (Jelinek-Mercer).
 OWN_WEIGHT = 0.2
@@ -52,10 +52,12 @@ class SubredditClassifier:
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``predicted_subreddit``, which depends on nothing but the row's ``tokens``."""
-        numbered = materialize(comments.withColumn("_row", F.monotonically_increasing_id()), "unseen")
+        numbered = with_row_ids(comments, "_row")
+        # A comment's words come together before their votes are unpacked, not after.
         totals = (
             numbered.select("_row", _distinct_words())
             .join(self.evidence, "word")
+            .repartition("_row")
             .select("_row", F.inline("votes"))
             .groupBy("_row", "predicted_subreddit")
             .agg((F.sum("points") + F.max("prior_points")).alias("_points"))

@@ -1,21 +1,15 @@
 """The models, trained on the comments in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from forumlex.corpus import read_kept
 from forumlex.models.classifier import SubredditClassifier
+from forumlex.models.held_out import split_held_out
 from forumlex.models.scores import ScoreModel, with_log_score
-from forumlex.models.topics import topic_shares
+from forumlex.models.topics import TopicModel
 from forumlex.models.word_vectors import closest_words, word_vectors
-from forumlex.operators.queries import read_kept
-
-HELD_OUT_ONE_IN = 5
-
-
-def split_held_out(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out comments. The id decides, so no comment has versions on both sides."""
-    held_out = F.col("comment_id") % HELD_OUT_ONE_IN == 0
-    return comments.where(~held_out), comments.where(held_out)
+from forumlex.schema import GROUP
+from forumlex.sources.scratch import materialize
 
 
 def subreddit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +28,8 @@ def score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics of the comments, each with its leading words and its share in every group."""
-    return topic_shares(read_kept(spark, data_dir))
+    corpus = materialize(read_kept(spark, data_dir).select(*GROUP, "tokens"), "corpus")
+    return TopicModel.fit(corpus).shares(corpus)
 
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

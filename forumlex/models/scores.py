@@ -31,7 +31,7 @@ class ScoreModel:
     @classmethod
     def fit(cls, comments: DataFrame, iterations: int = 20) -> "ScoreModel":
         """Learn ``log_score`` from kept comments."""
-        examples = materialize(_with_terms(comments).select("terms", "log_score"), "examples")
+        examples = materialize(_with_features(comments).select("features", "log_score"), "examples")
         count = examples.count()
         if not count:
             return cls(None)
@@ -43,25 +43,21 @@ class ScoreModel:
             regParam=PRIOR_COMMENTS / count,
             standardization=False,
         )
-        return cls(ridge.fit(_hashed(examples)))
+        return cls(ridge.fit(examples))
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``predicted_log_score``."""
         if self.regression is None:
             return comments.withColumn("predicted_log_score", F.lit(0.0))
-        return self.regression.transform(_hashed(_with_terms(comments))).drop("terms", "features")
+        return self.regression.transform(_with_features(comments)).drop("terms", "features")
 
 
-def _with_terms(comments: DataFrame) -> DataFrame:
+def _with_features(comments: DataFrame) -> DataFrame:
     context = {
         "subreddit": F.col("subreddit"),
         "year": F.col("year"),
         "length": F.floor(F.log2(F.size("tokens"))),
     }
     labels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in context.items()]
-    return comments.withColumn("terms", F.concat("tokens", F.array(*labels)))
-
-
-def _hashed(comments: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(comments)
+    return hashing.transform(comments.withColumn("terms", F.concat("tokens", F.array(*labels))))

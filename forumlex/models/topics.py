@@ -1,40 +1,100 @@
 """Topics by latent Dirichlet allocation, with Spark ML's online optimizer."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumlex.operators.counting import mentions_of
 from forumlex.schema import GROUP
-from forumlex.sources.scratch import materialize
-
-
-def topic_shares(
-    comments: DataFrame,
-    topics: int = 12,
-    leading_words: int = 10,
-    vocabulary_size: int = 10_000,
-    iterations: int = 30,
-    seed: int = 1,
-) -> DataFrame:
-    """One row per group and ``topic``: its ``share`` there and its ``leading_words``."""
-    corpus = materialize(comments.select(*GROUP, "tokens"), "corpus")
-    vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, binary=True, maxDF=0.02
-    ).fit(corpus)
-    documents = vectorizer.transform(corpus)
-    model = LDA(
-        k=topics, maxIter=iterations, seed=seed, learningOffset=1.0, subsamplingRate=0.1
-    ).fit(documents)
-    labels = [
-        " ".join(vectorizer.vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(leading_words).orderBy("topic").collect()
-    ]
-    mixtures = model.transform(documents).select(
-        *GROUP, F.posexplode(vector_to_array("topicDistribution")).alias("index", "share")
-    )
-    shares = mixtures.groupBy(*GROUP, "index").agg(F.avg("share").alias("share"))
-    return shares.select(
-        *GROUP, (F.col("index") + 1).alias("topic"), F.lit(labels)[F.col("index")].alias("leading_words"), "share"
+
+# Every task receives the model, a dense matrix of topics by words, so its width is fixed.
+VOCABULARY_SIZE = 10_000
+
+# A word in more than this share of all comments, and in more than this many, belongs to no topic.
+COMMON_SHARE = 0.02
+COMMON_COMMENTS = 100
+
+# The iterations add up to one pass over a large corpus, and to more over a small one.
+MIN_COMMENTS_PER_ITERATION = 10_000
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """``vocabulary`` lists the words that ``lda`` knows. Without any, there are no topics."""
+
+    vocabulary: Sequence[str]
+    lda: LDAModel | None
+
+    @classmethod
+    def fit(
+        cls,
+        comments: DataFrame,
+        topics: int = 12,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        iterations: int = 20,
+        seed: int = 1,
+    ) -> "TopicModel":
+        """Learn from kept comments. They are read several times: pass a stored table."""
+        total = comments.count()
+        vocabulary = _topical_words(comments, total, vocabulary_size)
+        if not vocabulary:
+            return cls([], None)
+        lda = LDA(
+            k=topics,
+            maxIter=iterations,
+            subsamplingRate=min(1.0, max(1 / iterations, MIN_COMMENTS_PER_ITERATION / total)),
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
+            seed=seed,
+        )
+        return cls(vocabulary, lda.fit(_with_features(comments, vocabulary)))
+
+    def leading_words(self, count: int = 10) -> list[list[str]]:
+        """The most probable words of each topic."""
+        if self.lda is None:
+            return []
+        by_topic = self.lda.topicsMatrix().toArray().T
+        return [[self.vocabulary[word] for word in (-row).argsort()[:count]] for row in by_topic]
+
+    def shares(self, comments: DataFrame) -> DataFrame:
+        """Per group and ``topic``: its ``leading_words`` and its mean ``share`` of a comment.
+
+        A group's shares add up to 1. A comment without a known word is spread evenly.
+        """
+        labels = [" ".join(words) for words in self.leading_words()]
+        if self.lda is None:
+            mixtures = comments.withColumn("mixture", F.array().cast("array<double>"))
+        else:
+            inferred = self.lda.transform(_with_features(comments, self.vocabulary))
+            mixtures = inferred.withColumn("mixture", vector_to_array("topicDistribution"))
+        share = F.when(F.col("part") > 0, F.col("part")).otherwise(1 / max(len(labels), 1))
+        return (
+            mixtures.select(*GROUP, F.posexplode("mixture").alias("index", "part"))
+            .groupBy(*GROUP, "index")
+            .agg(F.avg(share).alias("share"))
+            .select(
+                *GROUP,
+                (F.col("index") + 1).alias("topic"),
+                F.get(F.lit(labels).cast("array<string>"), "index").alias("leading_words"),
+                "share",
+            )
+        )
+
+
+def _topical_words(comments: DataFrame, total: int, size: int) -> list[str]:
+    usage = mentions_of(comments).dropna().groupBy("word").count()
+    topical = usage.where(F.col("count") <= max(COMMON_SHARE * total, COMMON_COMMENTS))
+    return [row.word for row in topical.orderBy(F.desc("count"), "word").take(size)]
+
+
+def _with_features(comments: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """A word counts once per comment, which blunts spam."""
+    vectorizer = CountVectorizerModel.from_vocabulary(
+        list(vocabulary), inputCol="tokens", outputCol="features", binary=True
     )
+    return vectorizer.transform(comments)

@@ -37,9 +37,9 @@ def audit_ranking(ranking: DataFrame, rank_block: int = RANK_BLOCK) -> DataFrame
         findings = findings.unionByName(further, allowMissingColumns=True)
 
     problems = [name for name in findings.columns if name not in (*GROUP, "group_rows")]
+    found = F.array_compact(F.array(*(F.when(F.bool_or(name), name) for name in problems)))
     groups = findings.groupBy(*GROUP).agg(
-        F.array_compact(F.array(*(F.when(F.bool_or(name), name) for name in problems))).alias("all"),
-        F.sum("group_rows").alias("group_rows"),
+        found.alias("all"), F.sum("group_rows").alias("group_rows")
     )
     return groups.select(*GROUP, F.explode("all").alias("problem"), "group_rows")
 
@@ -54,8 +54,8 @@ def _is_readable() -> Column:
 
 
 def _row_findings(rows: DataFrame) -> DataFrame:
-    occurrences, total = (F.col(name).try_cast("bigint") for name in ("occurrences", "total_tokens"))
-    share = F.try_divide(occurrences, total)
+    part, total = (F.col(name).try_cast("bigint") for name in ("occurrences", "total_tokens"))
+    share = F.try_divide(part, total)
     miss = F.abs(parse_double(F.col("relative_frequency")) - share) > FLOATING_POINT_NOISE * share
     return rows.groupBy(*GROUP).agg(
         F.count("*").alias("group_rows"),

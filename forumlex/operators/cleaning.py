@@ -12,7 +12,7 @@ from forumlex.functions.text import trim
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, Tokenizer
 from forumlex.plans.barrier import with_columns_once
 from forumlex.schema import INPUT_COLUMNS
-from forumlex.sources.scratch import materialize
+from forumlex.sources.scratch import with_row_ids
 
 # Bodies that the forum leaves in place of a deleted comment.
 TOMBSTONES = ("[deleted]", "[removed]")
@@ -67,8 +67,7 @@ def with_tokens_except(
     if len(listed) <= max_inline:
         return with_tokens(frame, text, tokenizer.also_stopping(listed))
 
-    tokenized = with_tokens(frame, text, tokenizer)
-    numbered = materialize(tokenized.withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    numbered = with_row_ids(with_tokens(frame, text, tokenizer), "_row")
     remaining = (
         numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
         .join(stop_words, "word", "left_anti")

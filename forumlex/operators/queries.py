@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlex.corpus import read_kept, read_valid
 from forumlex.functions.tokenizer import Tokenizer
 from forumlex.operators import audit, cleaning, comparison, counting, ranking
 from forumlex.plans.partitioning import spread
@@ -9,11 +10,6 @@ from forumlex.schema import INPUT_COLUMNS, KEPT_COLUMNS
 from forumlex.sources.tables import read_comments, read_table, read_word_list
 
 
-def read_kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept comments with all their columns: the input of nearly every analysis."""
-    return cleaning.kept_comments(read_comments(spark, data_dir))
-
-
 def valid_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable comments, trimmed and typed."""
     valid = cleaning.valid_comments(read_table(spark, data_dir, "forum_comments"))
@@ -53,11 +49,15 @@ def top_words_rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_custom_tokenizer(
-    spark: SparkSession, data_dir: str, top_n: int = 25, min_length: int = 3, stop_list: str = "stop"
+    spark: SparkSession,
+    data_dir: str,
+    top_n: int = 25,
+    min_length: int = 3,
+    stop_list: str = "stop",
 ) -> DataFrame:
     """A longer ranking that admits shorter words and skips those on the analyst's stop list."""
     comments = cleaning.with_tokens_except(
-        cleaning.valid_comments(read_comments(spark, data_dir)),
+        read_valid(spark, data_dir),
         "body",
         read_word_list(spark, data_dir, stop_list),
         Tokenizer(min_length),

@@ -29,6 +29,11 @@ def by_frequency() -> list[Column]:
     return [F.desc("occurrences"), F.asc_nulls_first("word")]
 
 
+def relative_frequency() -> Column:
+    """A word's share of its group's tokens."""
+    return F.col("occurrences") / F.col("total_tokens")
+
+
 def top_words(
     comments: DataFrame, top_n: int = DEFAULT_TOP_N, keys: Sequence[str] = GROUP
 ) -> DataFrame:
@@ -63,21 +68,26 @@ STRATEGIES = {
 }
 
 
-def top_of_tallies(tallies: DataFrame, top_n: int, keys: Sequence[str]) -> DataFrame:
-    """Cut tallies to each group's ``top_n`` words and copy the totals row onto them.
+def leading_tallies(tallies: DataFrame, top_n: int, keys: Sequence[str]) -> DataFrame:
+    """Each group's totals row, with ``rank`` 1, and its ``top_n`` words.
 
     No word outnumbers its group's tokens, so the totals row sorts first and survives the cut.
     """
+    return top_per_group(tallies, keys, by_frequency(), top_n + 1)
+
+
+def top_of_tallies(tallies: DataFrame, top_n: int, keys: Sequence[str]) -> DataFrame:
+    """Cut tallies to each group's ``top_n`` words and copy the totals row onto them."""
     measures = [name for name in tallies.columns if name not in (*keys, "word", "occurrences")]
     group = group_window(keys, by_frequency())
-    leaders = top_per_group(tallies, keys, by_frequency(), top_n + 1).withColumns(
+    leaders = leading_tallies(tallies, top_n, keys).withColumns(
         {
             **{name: F.first(name).over(group) for name in measures},
             "total_tokens": F.first("occurrences").over(group),
             "rank": F.col("rank") - 1,
         }
     )
-    words = leaders.where(F.col("rank") > 0).withColumn("relative_frequency", _share())
+    words = leaders.where(F.col("rank") > 0).withColumn("relative_frequency", relative_frequency())
     return words.select(*keys, *measures, *_WORD_COLUMNS)
 
 
@@ -142,14 +152,12 @@ def scope_level() -> Column:
 
 def word_frequencies(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """The whole ranked vocabulary of every group, without a cut."""
-    ranked = with_rank(word_counts(comments, keys), keys, by_frequency(), total_tokens="occurrences")
-    return ranked.withColumn("relative_frequency", _share()).select(*keys, *_WORD_COLUMNS)
-
-
-def _share() -> Column:
-    return F.col("occurrences") / F.col("total_tokens")
+    counts = word_counts(comments, keys)
+    ranked = with_rank(counts, keys, by_frequency(), total_tokens="occurrences")
+    with_share = ranked.withColumn("relative_frequency", relative_frequency())
+    return with_share.select(*keys, *_WORD_COLUMNS)
 
 
 def _as_ranking(leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
-    with_share = leaders.withColumn("relative_frequency", _share())
+    with_share = leaders.withColumn("relative_frequency", relative_frequency())
     return with_share.select(*keys, "comments", "avg_score", *_WORD_COLUMNS)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 _LOTS = 2**32
 
 
-def sample_comments(raw: DataFrame, fraction: float, seed: int, key: str = "comment_id") -> DataFrame:
+def sample_comments(
+    raw: DataFrame, fraction: float, seed: int, key: str = "comment_id"
+) -> DataFrame:
     """All rows of a ``fraction`` of the comments.
 
     A hash of the seed and the id draws the lot, so all versions of a comment stay together, and

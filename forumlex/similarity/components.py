@@ -32,7 +32,7 @@ def lowest_connected(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) ->
 def _contract_in_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
     """Links with the same components, in which a node points to the lowest that its task found."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
         def root(node):
@@ -57,7 +57,7 @@ def _contract_in_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
         if parents:
             yield hand_on(batch.schema)
 
-    return links.hint("rebalance").mapInArrow(contract, links.schema)
+    return links.hint("rebalance").mapInArrow(unite, links.schema)
 
 
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:

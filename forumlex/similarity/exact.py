@@ -23,10 +23,13 @@ from forumlex.sources.scratch import materialize
 _AS_NEIGHBOUR = {"name": "neighbour", "weight": "their_weight", "rest": "their_rest"}
 
 
-def nearest_neighbours(signatures: DataFrame, limit: int = DEFAULT_NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(
+    signatures: DataFrame, limit: int = DEFAULT_NEIGHBOURS, min_similarity: float = 0.0
+) -> DataFrame:
     """Each ``name`` with its best ``neighbour``s: ``similarity``, ``shared_words`` and ``rank``.
 
-    ``signatures`` is a stored table of vectors that each have a bounded number of words.
+    ``signatures`` is a stored table of vectors that each have a bounded number of words. The
+    higher ``min_similarity``, the fewer pairs have to be measured.
     """
     packed = materialize(_pack(signatures), "packed")
     first_copies = top_per_group(packed, ["entries"], ["name"], limit + 1)
@@ -35,7 +38,7 @@ def nearest_neighbours(signatures: DataFrame, limit: int = DEFAULT_NEIGHBOURS) -
 
     bound = F.col("weight") * F.col("their_weight") + F.col("rest") * F.col("their_rest")
     within_reach = threshold_join(
-        _with_bar(asking, offered, limit),
+        _with_bar(asking, offered, limit, min_similarity),
         offered,
         key="word_id",
         key_rows="holders",
@@ -43,7 +46,8 @@ def nearest_neighbours(signatures: DataFrame, limit: int = DEFAULT_NEIGHBOURS) -
         condition=bound >= F.col("bar") - 2 * 10.0**-TIE_DECIMALS,
     )
     order = [F.round("similarity", TIE_DECIMALS).desc(), "neighbour"]
-    return top_per_group(_measure(within_reach, packed), ["name"], order, limit)
+    measured = _measure(within_reach, packed).where(F.col("similarity") >= min_similarity)
+    return top_per_group(measured, ["name"], order, limit)
 
 
 def _pack(signatures: DataFrame) -> DataFrame:
@@ -69,8 +73,8 @@ def _unpack(packed: DataFrame) -> DataFrame:
     return packed.select("name", F.inline("entries"))
 
 
-def _with_bar(asking: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
-    """Add a similarity that the vector's last neighbour is sure to have; 0 if there is none."""
+def _with_bar(asking: DataFrame, offered: DataFrame, limit: int, lowest: float) -> DataFrame:
+    """Add a similarity that the vector's last neighbour is sure to have, at least ``lowest``."""
     heaviest = top_per_group(offered, ["word_id"], [F.desc("their_weight"), "neighbour"], limit + 1)
     assured = (
         lookup(asking, heaviest.select("word_id", "neighbour", "their_weight"), ["word_id"])
@@ -79,7 +83,8 @@ def _with_bar(asking: DataFrame, offered: DataFrame, limit: int) -> DataFrame:
         .agg(F.sum(F.col("weight") * F.col("their_weight")).alias("bar"))
     )
     bars = top_per_group(assured, ["name"], [F.desc("bar")], limit).where(F.col("rank") == limit)
-    return lookup(asking, bars.select("name", "bar"), ["name"], "left").fillna(0.0, "bar")
+    barred = lookup(asking, bars.select("name", "bar"), ["name"], "left")
+    return barred.withColumn("bar", F.greatest("bar", F.lit(lowest)))
 
 
 def _measure(matches: DataFrame, packed: DataFrame) -> DataFrame:

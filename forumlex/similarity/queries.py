@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.operators.queries import read_kept
+from forumlex.corpus import read_kept
 from forumlex.similarity.approximate import approximate_neighbours
 from forumlex.similarity.clusters import cluster_by_vocabulary
 from forumlex.similarity.exact import nearest_neighbours

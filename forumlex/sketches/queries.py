@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.operators.queries import read_kept
+from forumlex.corpus import read_kept
 from forumlex.sketches import count_min, frequent, quantiles, vocabulary
 from forumlex.sources.scratch import materialize
 from forumlex.sources.tables import read_word_list

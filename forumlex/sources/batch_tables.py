@@ -1,16 +1,18 @@
 """Parquet tables that take one numbered batch after another, each exactly once.
 
-A batch goes to a folder of its own and counts only once its marker file exists. So an update
+A batch goes to a partition of its own and counts only once its marker file exists. So an update
 writes no more than what changed, a half-written batch is invisible, and a replayed one is skipped.
-Now and then the batches are folded into a snapshot, which keeps reading cheap. Folders older than
-the last two snapshots are no longer read; removing their data is left to the storage's owner.
+Now and then the batches are folded into a snapshot, which keeps reading cheap. Partitions older
+than the last two snapshots are no longer read; removing their data is left to the storage's owner.
 
 A table has one writer at a time, and batch numbers must rise.
 """
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,52 +31,56 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self._batches = self._find("batch")
+        self._batches = self._committed("change")
 
     def holds(self, batch: int) -> bool:
         """Whether ``batch`` has been written in full."""
         return batch in self._batches
 
+    def is_new(self) -> bool:
+        """Whether the table has yet to take its first batch."""
+        return not self._batches
+
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless the table already holds it."""
         if self.holds(batch):
             return
         if self._batches and batch < self._batches[-1]:
             raise ValueError(f"batch {batch} is older than {self._batches[-1]} in {self.path}")
-        self._commit("batch", batch, rows)
+        self._commit(self._folder("change", batch), rows)
         self._batches.append(batch)
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        folders = [self._folder("batch", batch) for batch in self._batches]
-        return self._scan(folders).drop("batch")
+        return self._scan([self._folder("change", batch) for batch in self._batches]).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([self._folder("batch", batch)]).drop("batch")
+        return self._scan([self._folder("change", batch)]).drop("batch")
 
-    def _commit(self, kind: str, batch: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, batch)
-        numbered = rows.select(*self.columns, F.lit(batch).cast("bigint").alias("batch"))
-        numbered.write.mode("overwrite").parquet(folder)
+    def _commit(self, folder: str, rows: DataFrame) -> None:
+        rows.select(*self.columns).write.mode("overwrite").parquet(folder)
         paths.touch(self.spark, f"{folder}/{_MARKER}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*folders)
+        reader = self.spark.read.schema(f"{self.schema}, kind string, batch bigint")
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).drop("kind")
 
     def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch:010d}"
+        return f"{self.path}/kind={kind}/batch={batch}"
 
-    def _find(self, kind: str) -> list[int]:
+    def _committed(self, kind: str) -> list[int]:
+        parent = f"{self.path}/kind={kind}"
         return sorted(
-            int(name.removeprefix(f"{kind}-"))
-            for name in paths.child_names(self.spark, self.path)
-            if name.startswith(f"{kind}-")
-            and paths.exists(self.spark, f"{self.path}/{name}/{_MARKER}")
+            int(name.removeprefix("batch="))
+            for name in paths.child_names(self.spark, parent)
+            if paths.exists(self.spark, f"{parent}/{name}/{_MARKER}")
         )
 
 
-class FoldedTable(BatchTable):
+class FoldedTable(BatchTable, ABC):
     """A table whose batches are changes, to be combined per key when it is read."""
 
     def __init__(
@@ -88,46 +94,58 @@ class FoldedTable(BatchTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._snapshots = self._find("snapshot")
+        self._snapshots = self._committed("snapshot")
 
     def write(self, batch: int, rows: DataFrame) -> None:
         super().write(batch, rows)
-        latest = self._batches[-1]
-        if len(self._folders_before(latest + 1)) > self.snapshot_every:
-            self._commit("snapshot", latest, self._fold(self._changes(latest + 1)))
+        if len(self._folders_before(math.inf)) > self.snapshot_every:
+            latest = self._batches[-1]
+            self._commit(self._folder("snapshot", latest), self._fold(None, math.inf))
             self._snapshots.append(latest)
 
-    def read(self, only: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
+    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The current content, or the content as it was ``before`` a batch.
 
         ``only`` holds values of some key columns; other rows are dropped before the folding.
         """
-        changes = self._changes(before)
-        if only is not None:
-            changes = changes.join(only, only.columns, "left_semi")
-        return self._fold(changes).select(*self.columns)
+        return self._fold(only, before)
 
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        """The rows of several batches as if they had come in one."""
 
-    def _changes(self, before: float) -> DataFrame:
-        return self._scan(self._folders_before(before))
+    @abstractmethod
+    def _is_live(self) -> Column:
+        """Whether a combined row is part of the content."""
+
+    def _fold(self, only: DataFrame | None, before: float) -> DataFrame:
+        folders = self._folders_before(before)
+        rows = self._scan(folders)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(folders) > 1:
+            rows = self._combine(rows)
+        return rows.where(self._is_live()).select(*self.columns)
 
     def _folders_before(self, before: float) -> list[str]:
-        snapshot = [number for number in self._snapshots if number < before][-1:]
-        later = [number for number in self._batches if max(snapshot, default=-1) < number < before]
-        return [self._folder("snapshot", number) for number in snapshot] + [
-            self._folder("batch", number) for number in later
-        ]
+        start = max((number for number in self._snapshots if number < before), default=-1)
+        snapshot = [self._folder("snapshot", start)] if start >= 0 else []
+        later = [number for number in self._batches if start < number < before]
+        return snapshot + [self._folder("change", number) for number in later]
 
 
 class CountTable(FoldedTable):
-    """Counts per key. A batch adds to them or, with negative numbers, takes away."""
+    """Counts per key. A batch has one row per key, with positive or negative changes."""
 
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        counts = [name for name in self.columns if name not in self.keys]
-        totals = changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
-        return totals.where(" OR ".join(f"{name} != 0" for name in counts))
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._counts))
+
+    def _is_live(self) -> Column:
+        return F.expr(" OR ".join(f"{name} != 0" for name in self._counts))
+
+    @property
+    def _counts(self) -> list[str]:
+        return [name for name in self.columns if name not in self.keys]
 
 
 class KeyedTable(FoldedTable):
@@ -139,18 +157,20 @@ class KeyedTable(FoldedTable):
     def write(self, batch: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Upsert ``rows``. The keys in ``clear`` lose their old rows even without new ones."""
         changes = rows.withColumn("cleared", F.lit(False))
-        if clear is not None:
+        if clear is not None and not self.is_new():
             marks = clear.select(*self.keys, F.lit(True).alias("cleared"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
         super().write(batch, changes)
 
-    def read(self, only: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
+    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         return super().read(only, before).drop("cleared")
 
     def read_batch(self, batch: int) -> DataFrame:
-        return super().read_batch(batch).where(~F.col("cleared")).drop("cleared")
+        return super().read_batch(batch).where(self._is_live()).drop("cleared")
+
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        latest = F.max("batch").over(Window.partitionBy(*reversed(self.keys)))
+        return changes.withColumn("latest", latest).where("batch = latest")
 
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        latest = F.max("batch").over(Window.partitionBy(*self.keys))
-        current = (F.col("batch") == latest) & ~F.col("cleared")
-        return changes.withColumn("current", current).where("current")
+    def _is_live(self) -> Column:
+        return ~F.col("cleared")

@@ -19,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None =
     Files whose headers disagree are an error; Spark's default would silently read them all by
     the first file's column order.
     """
-    return spark.read.options(**{"header": True, "enforceSchema": False, **(options or {})}).csv(path)
+    return spark.read.options(header=True, enforceSchema=False).options(**options or {}).csv(path)
 
 
 def read_comments_csv(

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlex.sources.paths import create_temporary_folder
 
@@ -28,6 +29,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number, stored so that no repeated task can change it."""
+    return materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
     context = spark.sparkContext

@@ -9,21 +9,20 @@ from forumlex.functions.dates import week_start
 from forumlex.incremental.deliveries import HISTORY_BATCH, as_delivery
 from forumlex.incremental.revisions import RevisedActivity
 from forumlex.operators.cleaning import kept_comments
+from forumlex.schema import UPDATE_SCHEMA
 from forumlex.sources.batch_tables import KeyedTable
-from forumlex.streaming.base import StreamJob
+from forumlex.streaming.base import StatefulJob, StreamJob
 
 LATE_AFTER = timedelta(days=7)
 
 
-class WeeklyActivity(StreamJob):
+class WeeklyActivity(StatefulJob):
     """Figures per week of writing and subreddit, with each fetch of a comment counted once.
 
     A fetch made long after the writing counts only in ``late_comments``. That depends on the row
     alone, so the figures are the same in whatever order the rows arrive.
     """
 
-    output_mode = "update"
-
     _KEYS = ("week_start", "subreddit")
     _SCHEMA = (
         "week_start date, subreddit string, comments bigint, total_tokens bigint, "
@@ -70,6 +69,8 @@ class CurrentActivity(StreamJob):
     loaded when the job is first set up under its path.
     """
 
+    input_schema = UPDATE_SCHEMA
+
     def __init__(self, spark: SparkSession, path: str, history: DataFrame):
         super().__init__(spark, path)
         self._activity = RevisedActivity(spark, path)

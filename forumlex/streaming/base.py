@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forumlex.plans.partitioning import cached
 from forumlex.schema import COMMENT_SCHEMA
+from forumlex.sources.scratch import scratch_path
 
 # Used unless the session says otherwise. State grows with the vocabulary or with the number of
 # comments, so it belongs on disk rather than on the executors' heaps.
@@ -21,18 +21,6 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def arriving_files(
-    spark: SparkSession, path: str, schema: str = COMMENT_SCHEMA, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses a single file, but takes a pattern that matches a file or a folder.
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
-
-
 class StreamJob(ABC):
     """Keeps a result under ``path`` current from a stream of raw comments.
 
@@ -41,12 +29,23 @@ class StreamJob(ABC):
     no watermark: comments can be fetched years after they were written, and none is too late.
     """
 
+    input_schema = COMMENT_SCHEMA
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def arrivals(self, source: str, files_per_batch: int | None = None) -> DataFrame:
+        """The Parquet files at ``source``, present and future, as a stream of raw rows."""
+        reader = self.spark.readStream.schema(self.input_schema)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # The file source refuses a single file, but takes a pattern that matches file or folder.
+        folder, slash, name = source.rstrip("/").rpartition("/")
+        # By default it would also skip files whose time stamp is a week older than the newest.
+        return reader.option("maxFileAge", "36500d").parquet(f"{folder}{slash}{{{name}}}")
+
     @abstractmethod
     def transform(self, raw: DataFrame) -> DataFrame:
         """The streaming part of the work."""
@@ -72,17 +71,34 @@ class StreamJob(ABC):
         with _session_defaults(raw.sparkSession, STATE_STORE_DEFAULTS):
             return writer.start()
 
-    def catch_up(self, raw: DataFrame) -> DataFrame:
-        """Process all that has arrived and return the stored result."""
-        self.start(raw).awaitTermination()
+    def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process all files that have arrived at ``source`` and return the stored result."""
+        self.start(self.arrivals(source, files_per_batch)).awaitTermination()
         return self.read()
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # Counting runs every partition, which Spark needs in order to save the batch's state even
-        # if the tables already hold it. The cache keeps that from happening again for each use.
-        with cached(rows):
-            if rows.count():
-                self.store(rows, batch)
+        self.store(rows, batch)
+
+
+class StatefulJob(StreamJob):
+    """A job whose streaming part keeps state in Spark and passes on the rows that changed."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._staging = scratch_path(spark, "batch")
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """The part of a batch's changed rows that :meth:`store` needs."""
+        return rows
+
+    def _take_batch(self, rows: DataFrame, batch: int) -> None:
+        # Writing runs every partition once. Spark needs that to save the batch's state even if the
+        # tables already hold the batch, and later steps then do not touch the state again.
+        needed = self.condense(rows)
+        needed.write.mode("overwrite").parquet(self._staging)
+        self.store(self.spark.read.schema(needed.schema).parquet(self._staging), batch)
 
 
 @contextmanager

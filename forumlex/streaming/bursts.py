@@ -60,9 +60,8 @@ def find_bursts(counts: DataFrame) -> DataFrame:
         .agg(F.sum(now).alias("word_comments"), F.sum(before).alias("previous_word_comments"))
     )
     is_total = F.isnull("word")
-    totalled = with_group_totals(
-        paired, ["month_start"], "word", all_now=F.when(is_total, now), all_before=F.when(is_total, before)
-    )
+    totals = {"all_now": F.when(is_total, now), "all_before": F.when(is_total, before)}
+    totalled = with_group_totals(paired, ["month_start"], "word", **totals)
     observed = exact_product(now, F.col("all_before"))
     expected = exact_product(before + 1, F.col("all_now"))
     bursting = totalled.where(

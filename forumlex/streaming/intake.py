@@ -7,7 +7,7 @@ from forumlex.operators.counting import mentions_of
 from forumlex.schema import INPUT_COLUMNS, KEPT_SCHEMA, REJECTED_SCHEMA
 from forumlex.sources.batch_tables import BatchTable
 from forumlex.sources.scratch import materialize
-from forumlex.streaming.base import StreamJob
+from forumlex.streaming.base import StatefulJob, StreamJob
 
 
 class CleanComments(StreamJob):
@@ -33,7 +33,7 @@ class CleanComments(StreamJob):
         return self._rejected.read()
 
 
-class WatchAlerts(StreamJob):
+class WatchAlerts(StatefulJob):
     """Appends one alert per comment, subreddit and watched word, however often it is delivered.
 
     Only matches are remembered, so the state grows with the alerts and not with the stream.

@@ -5,54 +5,54 @@ With ``state``, a job resumes from the progress saved there and reads only files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.schema import UPDATE_SCHEMA
 from forumlex.sources.scratch import scratch_path
 from forumlex.sources.tables import read_comments, read_word_list, table_path
 from forumlex.streaming.activity import CurrentActivity, WeeklyActivity
-from forumlex.streaming.base import arriving_files
 from forumlex.streaming.bursts import WordBursts
 from forumlex.streaming.intake import CleanComments, WatchAlerts
 from forumlex.streaming.rankings import HeavyWords, SlidingTopWords, TopWords
 
 
-def stream_clean_comments(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+def stream_clean_comments(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The table of kept comments, appended to as they arrive; the rest is quarantined."""
-    return CleanComments(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return CleanComments(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_top_words(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The top-word ranking of every year and subreddit, kept current."""
-    return TopWords(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return TopWords(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_sliding_top_words(
     spark: SparkSession, data_dir: str, state: str | None = None
 ) -> DataFrame:
     """The forum's top words over four weeks, advanced week by week."""
-    return SlidingTopWords(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return SlidingTopWords(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_heavy_words(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each year's dominant words, from state that does not grow with the vocabulary."""
-    return HeavyWords(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return HeavyWords(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_word_bursts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The words whose use jumped from one month to the next."""
-    return WordBursts(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return WordBursts(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_watch_alerts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """One alert for each comment that uses a word on the analyst's watch list."""
     job = WatchAlerts(spark, _folder(spark, state), read_word_list(spark, data_dir, "watch"))
-    return job.catch_up(_comments(spark, data_dir))
+    return job.catch_up(_comments(data_dir))
 
 
 def stream_weekly_activity(
     spark: SparkSession, data_dir: str, state: str | None = None
 ) -> DataFrame:
     """Weekly figures per subreddit, without redelivered rows and with late ones set apart."""
-    return WeeklyActivity(spark, _folder(spark, state)).catch_up(_comments(spark, data_dir))
+    return WeeklyActivity(spark, _folder(spark, state)).catch_up(_comments(data_dir))
 
 
 def stream_current_activity(
@@ -60,12 +60,12 @@ def stream_current_activity(
 ) -> DataFrame:
     """Figures per year and subreddit that follow new, edited, moved and deleted comments."""
     job = CurrentActivity(spark, _folder(spark, state), read_comments(spark, data_dir))
-    return job.catch_up(arriving_files(spark, table_path(data_dir, "comment_updates"), UPDATE_SCHEMA))
+    return job.catch_up(table_path(data_dir, "comment_updates"))
 
 
 def _folder(spark: SparkSession, state: str | None) -> str:
     return state or scratch_path(spark, "stream")
 
 
-def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arriving_files(spark, table_path(data_dir, "forum_comments"))
+def _comments(data_dir: str) -> str:
+    return table_path(data_dir, "forum_comments")

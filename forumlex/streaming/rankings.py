@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from forumlex.functions.dates import week_start
 from forumlex.operators.cleaning import kept_comments
 from forumlex.operators.counting import tally_comments, tally_words
-from forumlex.operators.ranking import ranking_from_tallies, top_of_tallies
+from forumlex.operators.ranking import leading_tallies, ranking_from_tallies, top_of_tallies
 from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_SCHEMA
 from forumlex.sketches.frequent import frequent_words
 from forumlex.sources.batch_tables import KeyedTable
-from forumlex.streaming.base import StreamJob
+from forumlex.streaming.base import StatefulJob
 
 
-class TopWords(StreamJob):
+class TopWords(StatefulJob):
     """The ranking of every year and subreddit over all comments so far."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str, top_n: int = DEFAULT_TOP_N):
         super().__init__(spark, path)
         self._top_n = top_n
@@ -28,6 +26,9 @@ class TopWords(StreamJob):
     def transform(self, raw: DataFrame) -> DataFrame:
         return tally_comments(kept_comments(raw))
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return leading_tallies(rows, self._top_n, GROUP).drop("rank")
+
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = _contenders(rows, self._ranking, GROUP)
         self._ranking.write(batch, ranking_from_tallies(contenders, self._top_n))
@@ -36,11 +37,9 @@ class TopWords(StreamJob):
         return self._ranking.read()
 
 
-class SlidingTopWords(StreamJob):
+class SlidingTopWords(StatefulJob):
     """The forum's top words in windows of a few weeks, one starting every Monday."""
 
-    output_mode = "update"
-
     _KEYS = ("window_start",)
     _SCHEMA = "window_start date, word string, occurrences bigint, total_tokens bigint, rank int"
 
@@ -53,7 +52,11 @@ class SlidingTopWords(StreamJob):
     def transform(self, raw: DataFrame) -> DataFrame:
         starts = [F.date_sub(week_start("created_at"), 7 * back) for back in range(self._weeks)]
         dated = kept_comments(raw.where(F.isnotnull("created_at")))
-        return tally_words(dated.withColumn("window_start", F.explode(F.array(*starts))), self._KEYS)
+        windowed = dated.withColumn("window_start", F.explode(F.array(*starts)))
+        return tally_words(windowed, self._KEYS)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return leading_tallies(rows, self._top_n, self._KEYS).drop("rank")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         contenders = _contenders(rows, self._ranking, self._KEYS)
@@ -63,15 +66,13 @@ class SlidingTopWords(StreamJob):
         return self._ranking.read()
 
 
-class HeavyWords(StreamJob):
+class HeavyWords(StatefulJob):
     """Each year's words above a share of its tokens, from one sketch of fixed size per year.
 
     Estimates are never too low, so no such word is missed. They are too high by less than a
     thousandth of the year's tokens, so a word slightly below the share may be listed too.
     """
 
-    output_mode = "update"
-
     _SCHEMA = "year int, word string, estimated_occurrences bigint, total_tokens bigint"
 
     def __init__(self, spark: SparkSession, path: str, min_share: float = 0.002):
@@ -94,8 +95,8 @@ class HeavyWords(StreamJob):
 def _contenders(updated: DataFrame, ranking: KeyedTable, keys: Sequence[str]) -> DataFrame:
     """Tallies from which the changed groups' new lists follow.
 
-    ``updated`` has the running totals of just the words in this batch. Counts only rise, so a
-    word that is neither among them nor on the old list cannot be on the new one.
+    ``updated`` has the highest running totals among the words in this batch. Counts only rise, so
+    a word that is neither among them nor on the old list cannot be on the new one.
     """
     changed = updated.where(F.isnull("word")).select(*keys)
     listed = ranking.read(only=changed).select(*keys, "word", "occurrences")
