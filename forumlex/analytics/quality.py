@@ -1,12 +1,13 @@
-"""Where the cleaning rules lose text or split communities, and which words they should drop."""
+"""What can distort a ranking: lost text, split communities, wrong years, fillers and bots."""
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlex.functions.text import empty_as_null, trim
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, LINK_PATTERN, Tokenizer, letter_runs
-from forumlex.operators.counting import word_counts
+from forumlex.operators.counting import word_counts, words_of
 from forumlex.operators.ranking import by_frequency
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import DEFAULT_TOP_N, GROUP
@@ -68,3 +69,37 @@ def stop_word_candidates(
     return crowding.join(usage, "word").select(
         "word", "groups_listing", "groups_using", "listed_share", "occurrences"
     )
+
+
+def year_mismatches(comments: DataFrame) -> DataFrame:
+    """The comments that are ranked under another ``year`` than their ``created_year``.
+
+    ``share`` is their part of all dated comments of ``year``.
+    """
+    pairs = (
+        comments.where(F.isnotnull("created_at"))
+        .groupBy("year", F.year("created_at").alias("created_year"))
+        .agg(F.count("*").alias("comments"), F.count_distinct("subreddit").alias("subreddits"))
+    )
+    share = F.col("comments") / F.sum("comments").over(Window.partitionBy("year"))
+    return pairs.withColumn("share", share).where("year != created_year")
+
+
+def top_word_concentration(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Each top word with the author who wrote it most often there, and that author's share of it.
+
+    Ties go to the lowest name. Both are null if none of the word's authors is known.
+    """
+    uses = words_of(comments, *GROUP, empty_as_null(trim("author")).alias("author"))
+    by_author = materialize(uses.groupBy(*GROUP, "word", "author").count(), "uses")
+    signed = F.when(F.isnotnull("author"), F.col("count"))
+    words = by_author.groupBy(*GROUP, "word").agg(
+        F.sum("count").alias("occurrences"), F.max(signed).alias("count")
+    )
+    leaders = materialize(top_per_group(words, GROUP, by_frequency(), top_n), "leaders")
+    heaviest = by_author.join(leaders, [*GROUP, "word", "count"], "left_semi")
+    authors = heaviest.groupBy(*GROUP, "word").agg(F.min("author").alias("leading_author"))
+    share = F.col("count") / F.col("occurrences")
+    return leaders.join(authors, [*GROUP, "word"], "left").select(
+        *GROUP, "word", "occurrences", "rank", "leading_author", share.alias("author_share")
+    )

@@ -12,7 +12,7 @@ from forumlex.analytics import (
     trends,
     vocabulary,
 )
-from forumlex.corpus import read_kept, read_valid
+from forumlex.corpus import read_kept, read_untokenized, read_valid
 from forumlex.sources.tables import read_word_list
 
 
@@ -23,7 +23,7 @@ def tokenizer_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subreddit_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities that the ranking splits because their name is spelled in several ways."""
-    return quality.spelling_variants(read_kept(spark, data_dir))
+    return quality.spelling_variants(read_untokenized(spark, data_dir))
 
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,16 @@ def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stop_word_candidates(read_kept(spark, data_dir))
 
 
+def year_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many comments are ranked under another year than the one they were written in."""
+    return quality.year_mismatches(read_untokenized(spark, data_dir))
+
+
+def top_word_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each top word's count comes from a single account."""
+    return quality.top_word_concentration(read_kept(spark, data_dir))
+
+
 def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that set each subreddit apart in a year."""
     return keywords.distinctive_words(read_kept(spark, data_dir))
@@ -86,6 +96,11 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.vocabulary_drift(read_kept(spark, data_dir))
 
 
+def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each subreddit adds to its vocabulary year by year."""
+    return vocabulary.vocabulary_growth(read_kept(spark, data_dir))
+
+
 def most_active_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten subreddits with most comments in each year."""
     return activity.most_active_subreddits(read_kept(spark, data_dir))
@@ -93,7 +108,7 @@ def most_active_subreddits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subreddit_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subreddits as they appear, grow, fall silent and return."""
-    return activity.yearly_change(read_kept(spark, data_dir))
+    return activity.yearly_change(read_untokenized(spark, data_dir))
 
 
 def top_word_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +134,7 @@ def watch_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail scores per year and subreddit."""
-    return scores.score_quantiles(read_kept(spark, data_dir))
+    return scores.score_quantiles(read_untokenized(spark, data_dir))
 
 
 def word_scores(spark: SparkSession, data_dir: str) -> DataFrame:

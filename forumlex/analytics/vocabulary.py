@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlex.analytics.years import beside_previous_year
-from forumlex.operators.counting import word_counts
+from forumlex.operators.counting import word_counts, words_of
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import GROUP
 from forumlex.sources.scratch import materialize
@@ -62,3 +62,16 @@ def vocabulary_drift(comments: DataFrame) -> DataFrame:
     )
     active_in_both_years = F.col("shared_words") + F.least("new_words", "lost_words") > 0
     return drift.where(active_in_both_years)
+
+
+def vocabulary_growth(comments: DataFrame) -> DataFrame:
+    """Per group: its words, those the subreddit never used before, and all it has used so far."""
+    years_of_word = Window.partitionBy("word", "subreddit")
+    used = words_of(comments, *GROUP).distinct()
+    groups = (
+        used.withColumn("is_debut", F.col("year") == F.min("year").over(years_of_word))
+        .groupBy(*GROUP)
+        .agg(F.count("*").alias("distinct_words"), F.count_if("is_debut").alias("first_time_words"))
+    )
+    so_far = Window.partitionBy("subreddit").orderBy("year")
+    return groups.withColumn("words_so_far", F.sum("first_time_words").over(so_far))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.operators.cleaning import kept_comments, valid_comments
+from forumlex.operators.cleaning import kept_comments, kept_untokenized, valid_comments
 from forumlex.sources.tables import read_comments
 
 
@@ -14,3 +14,8 @@ def read_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept comments with all their columns and their ``tokens``."""
     return kept_comments(read_comments(spark, data_dir))
+
+
+def read_untokenized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept comments without their tokens."""
+    return kept_untokenized(read_comments(spark, data_dir))

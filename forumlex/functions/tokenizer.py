@@ -1,5 +1,6 @@
 """Turns free text into the words that are counted."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -22,8 +23,7 @@ STOP_WORDS = frozenset(
 
 def letter_runs(text: Column | str, min_length: int = 1) -> Column:
     """The runs of at least ``min_length`` letters a-z in the lower-cased text, outside links."""
-    without_links = F.regexp_replace(F.lower(text), LINK_PATTERN, " ")
-    return F.regexp_extract_all(without_links, F.lit(f"[a-z]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(_lower_without_links(text), F.lit(f"[a-z]{{{min_length},}}"), 0)
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,25 @@ class Tokenizer:
         """The tokens in text order, with repeats; null for null text."""
         return self.without_stop_words(letter_runs(text, self.min_length))
 
+    def has_token(self, text: Column | str) -> Column:
+        """Whether there is any token. The search ends at the first one and builds no list."""
+        stopped = "|".join(self._effective_stop_words)
+        token_start = f"(?<![a-z])(?=[a-z]{{{self.min_length}}})(?!(?:{stopped})(?![a-z]))"
+        return _lower_without_links(text).rlike(token_start)
+
     def without_stop_words(self, runs: Column) -> Column:
         """Remove the stop words from a list of runs that are all long enough."""
-        reachable = sorted(word for word in self.stop_words if len(word) >= self.min_length)
-        return F.filter(runs, lambda run: ~run.isin(reachable)) if reachable else runs
+        stopped = self._effective_stop_words
+        return F.filter(runs, lambda run: ~run.isin(stopped)) if stopped else runs
+
+    @property
+    def _effective_stop_words(self) -> list[str]:
+        """Those that could otherwise be tokens."""
+        return sorted(filter(re.compile(f"[a-z]{{{self.min_length},}}").fullmatch, self.stop_words))
 
 
 DEFAULT_TOKENIZER = Tokenizer()
+
+
+def _lower_without_links(text: Column | str) -> Column:
+    return F.regexp_replace(F.lower(text), LINK_PATTERN, " ")

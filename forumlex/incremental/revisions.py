@@ -22,6 +22,9 @@ from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS, UPDATE_SCHEMA
 from forumlex.sources.batch_tables import CountTable, KeyedTable
 from forumlex.sources.scratch import materialize
 
+# In a ledger below this size, recounting all affected groups is quicker than sorting them out.
+SMALL_LEDGER_BYTES = 32 * 2**20
+
 _ACTIVITY = "year int, subreddit string, comments bigint, avg_score double, total_tokens bigint"
 
 
@@ -45,7 +48,7 @@ class RevisedResult(ABC):
         self._versions.apply(batch, self._as_versions(rows))
         self._ledger.write(batch, self._entries(self._versions.changes(batch)))
         entries = self._ledger.read_batch(batch)
-        affected = entries.select(*GROUP).distinct()
+        affected = entries.where(F.isnotnull("score")).select(*GROUP)
         self._result.write(batch, self._refreshed(affected, entries), clear=affected)
 
     def read(self) -> DataFrame:
@@ -62,15 +65,15 @@ class RevisedResult(ABC):
 
     @abstractmethod
     def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
-        """The result rows of ``groups``, now that the ledger has taken ``entries``."""
+        """The result rows of ``groups``, which may repeat, once the ledger has ``entries``."""
 
 
 class RevisedRanking(RevisedResult):
     """The top-word ranking.
 
-    Only the versions that a batch adds or replaces are tokenized, and a group's whole vocabulary
-    is summed up again only if its shortlist no longer settles the top words. ``top_n`` must
-    stay the same for the life of the tables under ``path``.
+    Only the versions that a batch adds or replaces are tokenized. In a large ledger, a group's
+    whole vocabulary is summed up again only if its shortlist no longer settles the top words.
+    ``top_n`` must stay the same for the life of the tables under ``path``.
     """
 
     version_schema = UPDATE_SCHEMA
@@ -86,10 +89,12 @@ class RevisedRanking(RevisedResult):
         path: str,
         top_n: int = DEFAULT_TOP_N,
         runners_up: int = shortlists.RUNNERS_UP,
+        small_ledger_bytes: int = SMALL_LEDGER_BYTES,
     ):
         super().__init__(spark, path)
         self._top_n = top_n
         self._runners_up = runners_up
+        self._small_ledger_bytes = small_ledger_bytes
 
     def read(self) -> DataFrame:
         words = shortlists.top_entries(super().read(), self._top_n)
@@ -104,19 +109,24 @@ class RevisedRanking(RevisedResult):
         )
 
     def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        if self._ledger.size_in_bytes() < self._small_ledger_bytes:
+            lists = shortlists.draw_up(self._word_counts(groups), self._top_n, runners_up=0)
+        elif self._result.is_new():
+            lists = shortlists.draw_up(self._word_counts(), self._top_n, self._runners_up)
+        else:
+            lists = self._advanced(groups, entries)
         by_score = self._ledger.read(only=groups).where(F.isnull("word"))
-        lists = self._recounted() if self._result.is_new() else self._advanced(groups, entries)
         return _activity(by_score).join(lists, list(GROUP))
 
     def _advanced(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
         listed, changes = self._result.read(only=groups), entries.dropna(subset="word")
         lists = materialize(shortlists.advance(listed, changes, self._top_n), "shortlists")
         unsettled = materialize(lists.where("NOT settled").select(*GROUP), "groups")
-        return lists.where("settled").drop("settled").unionByName(self._recounted(unsettled))
+        recounted = shortlists.draw_up(self._word_counts(unsettled), self._top_n, self._runners_up)
+        return lists.where("settled").drop("settled").unionByName(recounted)
 
-    def _recounted(self, groups: DataFrame | None = None) -> DataFrame:
-        counts = self._ledger.read(only=groups).dropna(subset="word")
-        return shortlists.draw_up(counts, self._top_n, self._runners_up)
+    def _word_counts(self, groups: DataFrame | None = None) -> DataFrame:
+        return self._ledger.read(only=groups).dropna(subset="word")
 
 
 class RevisedActivity(RevisedResult):

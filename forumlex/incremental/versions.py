@@ -26,7 +26,7 @@ class CommentVersions:
             return
         rivals = rows.withColumn("stored", F.lit(False))
         if not self._table.is_new():
-            known = self._table.read(only=rows.select("comment_id").distinct())
+            known = self._table.read_unfolded(only=rows.select("comment_id").distinct())
             stored = known.select("comment_id", *_VERSION, F.lit(True).alias("stored"))
             rivals = rivals.unionByName(stored, allowMissingColumns=True)
         newest_first = [F.desc(name) for name in (*_VERSION, "stored")]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forumlex.incremental.deliveries import HISTORY_BATCH
 from forumlex.operators.cleaning import kept_comments
 from forumlex.operators.counting import word_counts
+from forumlex.plans.joins import lookup
 from forumlex.schema import GROUP
 from forumlex.sources.batch_tables import CountTable, KeyedTable
 
@@ -32,7 +33,7 @@ class StoredWordCounts:
             self._known.write(batch, ids)
             added = F.lit(0).cast("bigint")
         else:
-            rows = rows.join(self._known.read(only=ids), "comment_id", "left_anti")
+            rows = lookup(rows, self._known.read(only=ids), ["comment_id"], "left_anti")
             added = F.col("occurrences")
         self._counts.write(batch, word_counts(kept_comments(rows)).withColumn("added", added))
 

@@ -39,9 +39,12 @@ def run(
 
 
 def publish_years(ranking: DataFrame, output_path: str) -> None:
-    """Replace the folders of the years in ``ranking``, and only then record them as finished."""
+    """Replace the folders of the years in ``ranking``, and only then record them as finished.
+
+    A large year is written by several tasks; its files follow each other in order of their names.
+    """
     stored = materialize(ranking, "ranking").withColumn("for_year", F.col("year"))
-    by_year = stored.repartition("for_year").sortWithinPartitions("for_year", "subreddit", "rank")
+    by_year = stored.orderBy("for_year", "subreddit", "rank")
     writer = csv_writer(by_year).partitionBy("for_year").option("partitionOverwriteMode", "dynamic")
     writer.csv(f"{output_path}/years")
     stored.select("for_year").distinct().write.mode("append").parquet(f"{output_path}/finished")

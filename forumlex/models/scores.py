@@ -11,7 +11,7 @@ from forumlex.functions.numbers import is_finite, signed_log
 from forumlex.sources.scratch import materialize
 
 # Features are hashed, so the model has this size whatever the vocabulary.
-FEATURES = 2**18
+FEATURES = 2**16
 
 # A word's effect is halved if it rests on this many comments, and shrunk less the more there are.
 PRIOR_COMMENTS = 50

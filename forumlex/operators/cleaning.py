@@ -32,9 +32,14 @@ def kept_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> D
     return with_tokens(valid_comments(raw), "body", tokenizer)
 
 
+def kept_untokenized(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
+    """The rows of :func:`kept_comments` at less cost, for figures that do not need the tokens."""
+    return valid_comments(raw).where(tokenizer.has_token("body"))
+
+
 def rejected_comments(raw: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
     """The rows that :func:`kept_comments` drops, unchanged, with the first ``reason`` that fits."""
-    no_tokens = F.when(F.size(tokenizer.tokens("body")) == 0, "no_tokens")
+    no_tokens = F.when(~tokenizer.has_token("body"), "no_tokens")
     parsed = _parse(raw.select(F.struct("*").alias("original"), *INPUT_COLUMNS))
     judged = with_columns_once(parsed, {"reason": F.coalesce(_fault(), no_tokens)})
     return judged.where(F.isnotnull("reason")).select("original.*", "reason")

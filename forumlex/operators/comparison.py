@@ -7,7 +7,7 @@ through one aggregation, so each is read once and many copies of a row collapse
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.functions.numbers import is_close, parse_double
+from forumlex.functions.numbers import is_close, parse_double, parse_int
 from forumlex.functions.text import empty_as_null
 from forumlex.schema import GROUP, RANKING_COLUMNS
 
@@ -72,6 +72,34 @@ def differing_words(
     return flagged.select(*_KEY, "status", "rows_in_a", "rows_in_b", changed_columns)
 
 
+def list_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per group, how far the two lists name the same words, whatever their figures.
+
+    ``overlap`` is the shared words' part of all listed words. ``moved_words`` are shared ones whose
+    best readable rank differs. Rows without a word are ignored.
+    """
+    in_a, rank = F.col("in_a"), parse_int(F.col("rank"))
+    rank_in_a, rank_in_b = F.min(F.when(in_a, rank)), F.min(F.when(~in_a, rank))
+    words = (
+        _both_sides(a, b)
+        .dropna(subset="word")
+        .groupBy(*_KEY)
+        .agg(
+            F.bool_or(in_a).alias("in_a"),
+            F.bool_or(~in_a).alias("in_b"),
+            rank_in_a.eqNullSafe(rank_in_b).alias("stayed"),
+        )
+    )
+    shared = in_a & F.col("in_b")
+    return words.groupBy(*GROUP).agg(
+        F.count_if("in_a").alias("words_in_a"),
+        F.count_if("in_b").alias("words_in_b"),
+        F.count_if(shared).alias("shared_words"),
+        F.count_if(shared & ~F.col("stayed")).alias("moved_words"),
+        (F.count_if(shared) / F.count("*")).alias("overlap"),
+    )
+
+
 def _both_sides(a: DataFrame, b: DataFrame) -> DataFrame:
     text = [empty_as_null(F.col(name).cast("string")).alias(name) for name in RANKING_COLUMNS]
     return a.select(*text, F.lit(True).alias("in_a")).union(b.select(*text, F.lit(False)))

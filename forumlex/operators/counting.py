@@ -38,21 +38,17 @@ def word_counts(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
 
 def token_totals(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """The ``total_tokens`` of every group."""
-    return group_activity(comments, keys).select(*keys, "total_tokens")
+    return comments.groupBy(*keys).agg(_token_total())
 
 
 def comment_stats(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """The number of ``comments`` and their ``avg_score`` in every group."""
-    return group_activity(comments, keys).select(*keys, "comments", "avg_score")
+    return comments.groupBy(*keys).agg(*_count_and_mean())
 
 
 def group_activity(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Comment count, mean score and token total per group. NaN and infinite scores propagate."""
-    return comments.groupBy(*keys).agg(
-        F.count("*").alias("comments"),
-        F.avg("score").alias("avg_score"),
-        F.sum(F.size("tokens")).alias("total_tokens"),
-    )
+    return comments.groupBy(*keys).agg(*_count_and_mean(), _token_total())
 
 
 def tally_words(comments: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
@@ -83,3 +79,11 @@ def tally_comments(comments: DataFrame, keys: Sequence[str] = GROUP) -> DataFram
 def words_and_total(words: Column) -> Column:
     """Generates a ``word`` for each list entry, and a null one that stands for the whole list."""
     return F.explode(F.concat(words, F.array(F.lit(None).cast("string")))).alias("word")
+
+
+def _count_and_mean() -> list[Column]:
+    return [F.count("*").alias("comments"), F.avg("score").alias("avg_score")]
+
+
+def _token_total() -> Column:
+    return F.sum(F.size("tokens")).alias("total_tokens")

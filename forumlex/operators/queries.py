@@ -92,6 +92,11 @@ def compare_with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.differing_words(*_saved_runs(spark, data_dir))
 
 
+def compare_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each group's list has the same words, in the same places, in the two saved runs."""
+    return comparison.list_overlap(*_saved_runs(spark, data_dir))
+
+
 def saved_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of the second saved run that cannot be right, and why."""
     return audit.audit_ranking(read_table(spark, data_dir, "saved_run_b"))

@@ -1,4 +1,14 @@
-"""Column names and table layouts shared by the whole package."""
+"""Column names and table layouts shared by the whole package.
+
+A data folder holds these Parquet tables, each as ``<name>.parquet``:
+
+* ``forum_comments``: one row per fetch of a comment, in ``COMMENT_SCHEMA``.
+* ``comment_updates``: later deliveries of new and revised comments, in ``UPDATE_SCHEMA``.
+* ``word_lists``: ``list_name`` (``stop`` or ``watch``) and ``word``, kept by hand.
+* ``dump_lines``: raw CSV files as ``file_name``, ``line_no`` and ``line``.
+* ``saved_run_a``, ``saved_run_b``: two archived rankings, with ``RANKING_COLUMNS`` as text.
+* ``documents``: other texts to rank, as ``lang``, ``source`` and ``text``.
+"""
 
 GROUP = ("year", "subreddit")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.corpus import read_kept
+from forumlex.corpus import read_kept, read_untokenized
 from forumlex.sketches import count_min, frequent, quantiles, vocabulary
 from forumlex.sources.scratch import materialize
 from forumlex.sources.tables import read_word_list
@@ -21,7 +21,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score percentiles per year, without sorting the year's scores."""
-    return quantiles.approx_score_quantiles(read_kept(spark, data_dir))
+    return quantiles.approx_score_quantiles(read_untokenized(spark, data_dir))
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ class BatchTable:
         """Whether the table has yet to take its first batch."""
         return not self._batches
 
+    def size_in_bytes(self) -> int:
+        """The size of all the table's files."""
+        return paths.size_in_bytes(self.spark, self.path)
+
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless the table already holds it."""
         if self.holds(batch):
@@ -110,6 +114,11 @@ class FoldedTable(BatchTable, ABC):
         """
         return self._fold(only, before)
 
+    def read_unfolded(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The rows that :meth:`read` would combine, each with its ``batch``."""
+        rows = self._scan(self._folders_before(before))
+        return rows if only is None else rows.join(only, only.columns, "left_semi")
+
     @abstractmethod
     def _combine(self, changes: DataFrame) -> DataFrame:
         """The rows of several batches as if they had come in one."""
@@ -119,11 +128,8 @@ class FoldedTable(BatchTable, ABC):
         """Whether a combined row is part of the content."""
 
     def _fold(self, only: DataFrame | None, before: float) -> DataFrame:
-        folders = self._folders_before(before)
-        rows = self._scan(folders)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if len(folders) > 1:
+        rows = self.read_unfolded(only, before)
+        if len(self._folders_before(before)) > 1:
             rows = self._combine(rows)
         return rows.where(self._is_live()).select(*self.columns)
 

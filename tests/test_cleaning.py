@@ -63,7 +63,15 @@ def test_tokens_of_random_text_match_a_plain_python_tokenizer(spark, min_length)
     rng = random.Random(min_length)
     parts = [*"ab Zé İK_'1\n\x0b\x1c\x85\xa0 ", "http", "HTTP", "about", "the", "words"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(1000)]
-    assert_maps(spark, Tokenizer(min_length).tokens, {text: tokens(text) for text in texts})
+    tokenizer = Tokenizer(min_length).also_stopping(["not a (token"])
+    assert_maps(spark, tokenizer.tokens, {text: tokens(text) for text in texts})
+    assert_maps(spark, tokenizer.has_token, {text: bool(tokens(text)) for text in texts})
+
+
+def test_a_tokenizer_can_do_without_stop_words(spark):
+    tokenizer = Tokenizer(stop_words=frozenset())
+    assert_maps(spark, tokenizer.tokens, {"about it": ["about"], "it": []})
+    assert_maps(spark, tokenizer.has_token, {"about it": True, "it": False})
 
 
 def test_a_long_text_is_tokenized_to_its_end(spark):

@@ -7,13 +7,17 @@ from datetime import date, datetime
 import pytest
 
 from forumlex.incremental import queries, shortlists
+from forumlex.incremental.deliveries import catch_up
 from forumlex.incremental.revisions import RevisedActivity, RevisedRanking
 from forumlex.incremental.versions import CommentVersions
 from forumlex.schema import UPDATE_SCHEMA
+from forumlex.sources.tables import read_table
 from tests.awkward_forum import WORDS
 from tests.interruptions import stop_before_commit
 from tests.support import assert_matches_statement, assert_same_rows
 
+HISTORY_AND_UPDATES = ("forum_comments", "comment_updates")
+
 
 def version(comment_id, body, fetched=1, delivered=1, score="1", subreddit="garden"):
     times = datetime(2024, 1, fetched), date(2024, 2, delivered)
@@ -74,7 +78,7 @@ def test_replaced_scores_and_emptied_groups_leave_no_trace(spark, tmp_path):
 def test_words_from_below_the_cut_take_over(spark, tmp_path, runners_up):
     ranking = deliver(
         spark,
-        RevisedRanking(spark, str(tmp_path), top_n=1, runners_up=runners_up),
+        RevisedRanking(spark, str(tmp_path), top_n=1, runners_up=runners_up, small_ledger_bytes=0),
         [version(1, "roses " * 5), version(2, "tulip " * 4 + "aster aster weeds")],
         [version(1, "[removed]", fetched=2)],
         [version(3, "weeds " * 4)],
@@ -82,6 +86,12 @@ def test_words_from_below_the_cut_take_over(spark, tmp_path, runners_up):
     assert_same_rows(ranking, [(2020, "garden", 2, 1.0, "weeds", 5, 11, 5 / 11, 1)])
 
 
+def test_advancing_shortlists_gives_the_ranking_made_afresh(spark, tmp_path, awkward_tables):
+    tables = [read_table(spark, awkward_tables, name) for name in HISTORY_AND_UPDATES]
+    ranking = catch_up(RevisedRanking(spark, str(tmp_path), small_ledger_bytes=0), *tables)
+    assert_matches_statement(ranking, "top_words_after_revisions", awkward_tables)
+
+
 def test_a_settled_shortlist_has_the_true_top_words(spark):
     def frame(groups):
         rows = [(2020, name, *entry) for name, words in groups.items() for entry in words.items()]
