@@ -1,4 +1,11 @@
-"""Families of subreddits that are connected by shared signature words."""
+"""Families of subreddits that are connected by shared signature words.
+
+One bot notice can link a third of all subreddits with each other, so links are counted in bulk
+rather than listed. With its words ordered commonest first, a signature has a number of *openings*:
+its first five words, its first six, and so on. Two signatures are linked exactly if one pair of
+their openings ends in their fifth shared word. Whether two openings do so does not depend on the
+words behind them, so each distinct opening is compared once for all the signatures that have it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +13,7 @@ from pyspark.sql import functions as F
 from forumlex.plans.joins import join_in_tiles, lookup
 from forumlex.similarity.components import lowest_connected
 from forumlex.similarity.vectors import with_holders
-from forumlex.sources.scratch import materialize
+from forumlex.sources.scratch import materialize, with_row_ids
 
 MIN_SHARED_WORDS = 5
 
@@ -17,69 +24,73 @@ def families(
     """Every ``name`` with its ``family``, the ``family_size`` and its own direct ``links``.
 
     Two names are linked if their signatures share ``min_shared`` words, and a family, called
-    after its lowest name, is all that chains of links connect. Names with the same shared words
-    are *twins*: they have the same links, so one of them stands in for all.
+    after its lowest name, is all that chains of links connect.
     """
     if min_shared < 2:
         raise ValueError(f"min_shared must be at least 2, not {min_shared}")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "word_id")))["word_id"]
-    word_sets = materialize(
+    owned = materialize(_openings(signatures, min_shared), "openings")
+    openings = with_row_ids(
+        owned.groupBy("words").agg(F.min("name").alias("first"), F.count("*").alias("owners")), "id"
+    )
+    matches = materialize(_matches(openings, min_shared), "matches")
+    linked = lookup(owned, _with_partners(openings, matches, min_shared), ["words"])
+    degrees = linked.groupBy("name").agg(F.sum("partners").alias("links"))
+
+    # The owners of an opening that has partners are all connected, so its first stands in for them.
+    ties = linked.select("name", "first").union(matches.select("one.first", "other.first"))
+    ends = F.greatest("name", "first").alias("high"), F.least("name", "first").alias("low")
+    roots = lowest_connected(ties.where("name != first").select(*ends)).toDF("name", "family")
+    sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
+
+    placed = names.join(degrees, "name", "left").join(roots, "name", "left")
+    named = placed.withColumn("family", F.coalesce("family", "name"))
+    sized = lookup(named, sizes, ["family"], "left").fillna({"family_size": 1, "links": 0})
+    return sized.select("name", "family", "family_size", "links")
+
+
+def _openings(signatures: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``name`` with the ``words`` of each of its openings. Unshared words are left out."""
+    entries = F.sort_array(F.collect_list(F.struct("holders", "word_id")), asc=False)
+    lengths = F.sequence(F.lit(min_shared), F.size("words"))
+    return (
         with_holders(signatures)
         .where(F.col("holders") > 1)
         .groupBy("name")
-        .agg(rarest_first.alias("words"))
-        .where(F.size("words") >= min_shared),
-        "word-sets",
-    )
-    stand_ins = materialize(
-        word_sets.groupBy("words").agg(F.min("name").alias("node"), F.count("*").alias("twins")),
-        "stand-ins",
-    )
-    links = materialize(_links(stand_ins, min_shared), "links")
-
-    ends = links.select("high", "low_twins").union(links.select("low", "high_twins"))
-    degrees = ends.toDF("node", "partners").groupBy("node").agg(F.sum("partners").alias("partners"))
-    placed = materialize(
-        stand_ins.join(lowest_connected(links), "node", "left")
-        .join(degrees, "node", "left")
-        .select(
-            "words",
-            "twins",
-            F.coalesce("root", "node").alias("family"),
-            (F.coalesce("partners", F.lit(0)) + F.col("twins") - 1).alias("links"),
-        ),
-        "families",
-    )
-    sizes = placed.groupBy("family").agg(F.sum("twins").alias("family_size"))
-    members = lookup(word_sets, lookup(placed, sizes, ["family"]), ["words"])
-    return names.join(members, "name", "left").select(
-        "name",
-        F.coalesce("family", "name").alias("family"),
-        F.coalesce("family_size", F.lit(1)).alias("family_size"),
-        F.coalesce("links", F.lit(0)).alias("links"),
+        .agg(entries["word_id"].alias("words"))
+        .where(F.size("words") >= min_shared)
+        .withColumn("length", F.explode(lengths))
+        .select("name", F.slice("words", 1, F.col("length")).alias("words"))
     )
 
 
-def _links(stand_ins: DataFrame, min_shared: int) -> DataFrame:
-    """All linked stand-ins, as ``high`` and ``low``, with their numbers of twins.
+def _matches(openings: DataFrame, min_shared: int) -> DataFrame:
+    """Different openings, ``one`` and ``other``, whose last word is their ``min_shared``-th shared.
 
-    Words are listed rarest first. The two rarest words that linked sets share must leave room for
-    the others behind them, so sets need only meet on two-word keys that avoid their commonest
-    words. Such a key is far rarer than either word, and no link is lost.
+    They meet on a key of that word and the shared one before it, which is far rarer than either.
     """
-    rarer = F.slice("words", 1, F.size("words") - (min_shared - 2))
-    keyed = (
-        stand_ins.select("node", "words", F.posexplode(rarer).alias("index", "second"))
-        .select("node", "second", F.explode(F.slice("words", 1, F.col("index"))).alias("first"))
-        .select("node", F.xxhash64("first", "second").alias("key"))
+    before_last = F.slice("words", min_shared - 1, F.size("words") - (min_shared - 1))
+    keyed = openings.select(
+        F.struct("id", "first", "owners", "words").alias("one"),
+        F.element_at("words", -1).alias("last"),
+        F.explode(before_last).alias("earlier"),
+    )
+    key = ["last", "earlier"]
+    meeting = lookup(keyed, keyed.groupBy(*key).count().where("count > 1"), key)
+    shared = F.array_intersect("one.words", "other.words")
+    return (
+        join_in_tiles(meeting, meeting.withColumnRenamed("one", "other"), key, "count")
+        .where("one.id < other.id")
+        .where(F.slice(shared, min_shared - 1, 2) == F.array("earlier", "last"))
+        .select(*(F.col(side).dropFields("words").alias(side) for side in ("one", "other")))
+    )
+
+
+def _with_partners(openings: DataFrame, matches: DataFrame, min_shared: int) -> DataFrame:
+    """The openings that link their owners to anyone, with the number of such ``partners``."""
+    fellow_owners = openings.where((F.size("words") == min_shared) & (F.col("owners") > 1))
+    partners = (
+        fellow_owners.selectExpr("id", "owners - 1 AS partners")
+        .union(matches.select("one.id", "other.owners"))
+        .union(matches.select("other.id", "one.owners"))
     )
-    shared_keys = keyed.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    meeting = lookup(keyed, shared_keys, ["key"])
-    high, low = (meeting.withColumnRenamed("node", end) for end in ("high", "low"))
-    pairs = join_in_tiles(high, low, ["key"], "holders").where("high > low")
-    pairs = pairs.select("high", "low").distinct()
-    for end in ("high", "low"):
-        described = stand_ins.select("node", "words", "twins")
-        pairs = pairs.join(described.toDF(end, f"{end}_words", f"{end}_twins"), end)
-    linked = pairs.where(F.size(F.array_intersect("high_words", "low_words")) >= min_shared)
-    return linked.select("high", "low", "high_twins", "low_twins")
+    return openings.join(partners.groupBy("id").agg(F.sum("partners").alias("partners")), "id")

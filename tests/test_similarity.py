@@ -106,6 +106,15 @@ def test_families_equal_the_closure_of_all_links(copied_counts):
     assert_same_rows(families(names, short), expected)
 
 
+def test_links_through_a_common_notice_are_counted_without_listing_them(spark):
+    size = 20_000
+    words = "array('this', 'post', 'was', 'made', 'by', 'a', 'bot', concat('own', id div 3))"
+    short = spark.range(size).selectExpr("string(id) AS name", f"explode({words}) AS word")
+    found = families(short.select("name").distinct(), short)
+    summary = found.groupBy("family", "family_size", "links").count()
+    assert_same_rows(summary, [("0", size, size - 1, size)])
+
+
 @pytest.mark.parametrize("nodes_per_task", [1, 1000])
 def test_a_long_chain_and_a_hub_each_become_one_component(spark, nodes_per_task):
     chain = random.Random(8).sample(range(40), 40)
