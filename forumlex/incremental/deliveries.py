@@ -20,7 +20,10 @@ class Maintained(Protocol):
 
 
 def catch_up(target: Maintained, history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply whatever ``target`` still lacks and return its content. Safe to call after a stop."""
+    """Apply whatever ``target`` still lacks and return its content. Safe to call after a stop.
+
+    A day's delivery is taken once, so it must be complete when it first shows in ``updates``.
+    """
     target.apply(HISTORY_BATCH, as_delivery(history))
     for batch, rows in deliveries(updates):
         target.apply(batch, rows)

@@ -26,6 +26,8 @@ def run(
     They are divided into at most ``steps`` ranges of similar size. A stop loses the work of one
     step; each step scans the input again, though it tokenizes only its own years.
     """
+    if steps < 1:
+        raise ValueError(f"steps must be at least 1, not {steps}")
     spark = raw.sparkSession
     pending = raw.withColumn("for_year", parse_int(F.col("year"))).join(
         finished_years(spark, output_path), "for_year", "left_anti"

@@ -68,13 +68,13 @@ class TopicModel:
         """
         labels = [" ".join(words) for words in self.leading_words()]
         if self.lda is None:
-            mixtures = comments.withColumn("mixture", F.array().cast("array<double>"))
+            inferred, mixture = comments, F.array().cast("array<double>")
         else:
             inferred = self.lda.transform(_with_features(comments, self.vocabulary))
-            mixtures = inferred.withColumn("mixture", vector_to_array("topicDistribution"))
+            mixture = vector_to_array("topicDistribution")
         share = F.when(F.col("part") > 0, F.col("part")).otherwise(1 / max(len(labels), 1))
         return (
-            mixtures.select(*GROUP, F.posexplode("mixture").alias("index", "part"))
+            inferred.select(*GROUP, F.posexplode(mixture).alias("index", "part"))
             .groupBy(*GROUP, "index")
             .agg(F.avg(share).alias("share"))
             .select(

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlex.corpus import read_kept, read_valid
 from forumlex.functions.tokenizer import Tokenizer
 from forumlex.operators import audit, cleaning, comparison, counting, ranking
-from forumlex.plans.partitioning import spread
 from forumlex.schema import INPUT_COLUMNS, KEPT_COLUMNS
-from forumlex.sources.tables import read_comments, read_table, read_word_list
+from forumlex.sources.tables import read_comments, read_documents, read_table, read_word_list
 
 
 def valid_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def top_words_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top words of the document collection, per language and source."""
-    documents = spread(read_table(spark, data_dir, "documents"))
+    documents = read_documents(spark, data_dir)
     return ranking.top_words_of_texts(documents, keys=["lang", "source"], text="text")
 
 

@@ -25,14 +25,14 @@ def salt(spark: SparkSession, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salt_count(spark)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Redistribute a file scan that would leave at least half of the cores idle.
+def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
+    """Redistribute a file scan that has no more than ``tasks_per_core``, to keep all cores busy.
 
     That happens with small input and with a few files that cannot be split, such as gzip or
     multi-line CSV. Large splittable input is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan if scan.rdd.getNumPartitions() > tasks_per_core * cores else scan.repartition(cores)
 
 
 @contextmanager

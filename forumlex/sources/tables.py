@@ -27,6 +27,11 @@ def read_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "dump_lines"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, evenly spread. They are long, so one row group can span many splits."""
+    return spread(read_table(spark, data_dir, "documents"), tasks_per_core=1)
+
+
 def read_word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """The words of one of the analyst's lists, in a column ``word``."""
     lists = read_table(spark, data_dir, "word_lists")

@@ -10,8 +10,9 @@ from forumlex.incremental.deliveries import HISTORY_BATCH, as_delivery
 from forumlex.incremental.revisions import RevisedActivity
 from forumlex.operators.cleaning import kept_comments
 from forumlex.schema import UPDATE_SCHEMA
-from forumlex.sources.batch_tables import KeyedTable
+from forumlex.sources.batch_tables import CountTable
 from forumlex.streaming.base import StatefulJob, StreamJob
+from forumlex.streaming.repeats import first_arrivals
 
 LATE_AFTER = timedelta(days=7)
 
@@ -26,12 +27,12 @@ class WeeklyActivity(StatefulJob):
     _KEYS = ("week_start", "subreddit")
     _SCHEMA = (
         "week_start date, subreddit string, comments bigint, total_tokens bigint, "
-        "avg_score double, late_comments bigint"
+        "score_sum double, late_comments bigint"
     )
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._weeks = KeyedTable(spark, f"{path}/weeks", self._SCHEMA, self._KEYS)
+        self._weeks = CountTable(spark, f"{path}/weeks", self._SCHEMA, self._KEYS)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         fetches = kept_comments(raw.where(F.isnotnull("created_at"))).select(
@@ -43,23 +44,24 @@ class WeeklyActivity(StatefulJob):
             F.size("tokens").alias("token_count"),
             (F.col("fetched_at") <= F.col("created_at") + F.lit(LATE_AFTER)).alias("on_time"),
         )
+        return first_arrivals(fetches)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
         on_time = F.col("on_time")
-        return (
-            fetches.dropDuplicates(["comment_id", "fetched_at"])
-            .groupBy(*self._KEYS)
-            .agg(
-                F.count_if(on_time).alias("comments"),
-                F.sum(F.when(on_time, F.col("token_count")).otherwise(0)).alias("total_tokens"),
-                F.avg(F.when(on_time, F.col("score"))).alias("avg_score"),
-                F.count_if(~on_time).alias("late_comments"),
-            )
+        return rows.groupBy(*self._KEYS).agg(
+            F.count_if(on_time).alias("comments"),
+            F.sum(F.when(on_time, F.col("token_count")).otherwise(0)).alias("total_tokens"),
+            F.sum(F.when(on_time, F.col("score"))).alias("score_sum"),
+            F.count_if(~on_time).alias("late_comments"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._weeks.write(batch, rows)
 
     def read(self) -> DataFrame:
-        return self._weeks.read()
+        mean = F.try_divide("score_sum", "comments").alias("avg_score")
+        figures = ["comments", "total_tokens", mean, "late_comments"]
+        return self._weeks.read().select(*self._KEYS, *figures)
 
 
 class CurrentActivity(StreamJob):

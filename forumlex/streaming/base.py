@@ -90,7 +90,7 @@ class StatefulJob(StreamJob):
         self._staging = scratch_path(spark, "batch")
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        """The part of a batch's changed rows that :meth:`store` needs."""
+        """A batch's changed rows, cut or summed up to what :meth:`store` needs."""
         return rows
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:

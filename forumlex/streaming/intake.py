@@ -8,6 +8,7 @@ from forumlex.schema import INPUT_COLUMNS, KEPT_SCHEMA, REJECTED_SCHEMA
 from forumlex.sources.batch_tables import BatchTable
 from forumlex.sources.scratch import materialize
 from forumlex.streaming.base import StatefulJob, StreamJob
+from forumlex.streaming.repeats import first_arrivals
 
 
 class CleanComments(StreamJob):
@@ -47,7 +48,7 @@ class WatchAlerts(StatefulJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         mentions = mentions_of(kept_comments(raw), "comment_id", "subreddit")
-        return mentions.join(self._watch_words, "word", "left_semi").dropDuplicates()
+        return first_arrivals(mentions.join(self._watch_words, "word", "left_semi"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._alerts.write(batch, rows)
