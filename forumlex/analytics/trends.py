@@ -20,10 +20,9 @@ def top_word_turnover(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFr
     Both ranks are given even when they lie far beyond the list; an unused word has none.
     """
     ranked = with_rank(word_counts(comments), GROUP, by_frequency())
-    now, before = F.col("rank"), F.col("previous_rank")
-    listed = beside_previous_year(ranked, ["subreddit", "word"], "rank").where(
-        F.least(now, before) <= top_n
-    )
+    now, before, keys = F.col("rank"), F.col("previous_rank"), ["subreddit", "word"]
+    ever_listed = lookup(ranked, ranked.where(now <= top_n).select(*keys).distinct(), keys)
+    listed = beside_previous_year(ever_listed, keys, "rank").where(F.least(now, before) <= top_n)
     both_lists = Window.partitionBy(*GROUP)
     comparable = (F.count(now).over(both_lists) > 0) & (F.count(before).over(both_lists) > 0)
     movement = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forumlex.functions.csv_fields import BACKSLASH_QUOTES, DOUBLED_QUOTES, Dialect
 from forumlex.functions.text import empty_as_null, has_content
 from forumlex.plans.barrier import with_columns_once
+from forumlex.plans.joins import lookup
 from forumlex.plans.top_k import first_per_group
 from forumlex.plans.windows import with_group_totals, with_sum_before
 from forumlex.schema import INPUT_COLUMNS
@@ -45,7 +46,7 @@ def multiline_records(lines: DataFrame, lines_per_slice: int = LINES_PER_SLICE)
 
 def lenient_records(lines: DataFrame) -> DataFrame:
     """One record per line, with whatever Spark's forgiving CSV parser salvages from it."""
-    headers = _headers(lines)
+    headers = materialize(_headers(lines, F.col("line")), "headers")
     widest = headers.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0] or 0
     names = [f"field_{index}" for index in range(widest + 1)]
 
@@ -54,7 +55,7 @@ def lenient_records(lines: DataFrame) -> DataFrame:
         return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
 
     layouts = headers.withColumn("header", split(F.col("header")))
-    records = lines.join(materialize(layouts, "headers"), "file_name").where(_is_data())
+    records = lookup(lines, layouts, ["file_name"]).where(_is_data())
     fields = records.withColumn("fields", split(F.col("line")))
     values = with_columns_once(fields, {name: _field(name) for name in INPUT_COLUMNS})
     return values.select("file_name", "line_no", *INPUT_COLUMNS)
@@ -67,22 +68,17 @@ def parse_records(records: DataFrame, dialect: Dialect) -> DataFrame:
     ``is_data`` and ``well_formed``, and the four text columns.
     """
     names = F.transform(dialect.split(F.col("line")), dialect.unquote)
-    split = records.join(_headers(records, names), "file_name", "left").withColumns(
+    split = lookup(records, _headers(records, names), ["file_name"], "left").withColumns(
         {"is_data": _is_data(), "fields": dialect.split(F.col("line"))}
     )
     values = {name: empty_as_null(dialect.unquote(_field(name))) for name in INPUT_COLUMNS}
     return with_columns_once(split, {"well_formed": F.isnotnull("fields"), **values})
 
 
-def _headers(records: DataFrame, header: Column | None = None) -> DataFrame:
-    """One stored row per file, so that Spark can broadcast them if they are few."""
+def _headers(records: DataFrame, header: Column) -> DataFrame:
+    """One row per file, with ``header`` evaluated on its first record that is not blank."""
     first = first_per_group(records.where(has_content(F.col("line"))), ["file_name"], ["line_no"])
-    headers = first.select(
-        "file_name",
-        F.col("line_no").alias("header_line"),
-        (F.col("line") if header is None else header).alias("header"),
-    )
-    return materialize(headers, "headers")
+    return first.select("file_name", F.col("line_no").alias("header_line"), header.alias("header"))
 
 
 def _is_data() -> Column:

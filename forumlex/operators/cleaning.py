@@ -11,6 +11,7 @@ from forumlex.functions.numbers import parse_double, parse_int
 from forumlex.functions.text import trim
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, Tokenizer
 from forumlex.plans.barrier import with_columns_once
+from forumlex.plans.joins import lookup
 from forumlex.schema import INPUT_COLUMNS
 from forumlex.sources.scratch import with_row_ids
 
@@ -73,9 +74,9 @@ def with_tokens_except(
         return with_tokens(frame, text, tokenizer.also_stopping(listed))
 
     numbered = with_row_ids(with_tokens(frame, text, tokenizer), "_row")
+    words = numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
     remaining = (
-        numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
-        .join(stop_words, "word", "left_anti")
+        lookup(words, stop_words, ["word"], "left_anti")
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("tokens"))
     )

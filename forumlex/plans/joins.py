@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.plans.partitioning import salt, salt_count
-from forumlex.sources.scratch import materialize
+from forumlex.plans.partitioning import broadcast_limit, salt, salt_count, shuffle_partitions
+from forumlex.sources.scratch import materialize, stored_bytes
 
 ROWS_PER_TILE = 1_000
 _FILED_ROWS_PER_TILE = 10_000
 _MAX_TILES_PER_SIDE = 64
+_STRIPES_PER_TASK = 8
 
 
 def lookup(
@@ -18,11 +19,21 @@ def lookup(
 ) -> DataFrame:
     """Join any number of rows per key with one or a few rows per key.
 
-    The summary is stored first, so that Spark plans by its real size. If that is under the
-    broadcast threshold, ``detail`` is not shuffled at all. Otherwise both sides are plain
-    shuffles, the only shape in which adaptive execution splits a hot key among tasks.
+    The summary is stored and measured. If it is within the session's broadcast limit, ``detail``
+    is not shuffled at all. Otherwise a further pass over ``detail`` finds its hot keys, and each of
+    them is divided into stripes that get their own copy of its summary. Rows that are equal
+    throughout share a stripe; adaptive execution splits that if it is large.
     """
-    return detail.join(materialize(summary, "lookup"), list(keys), how)
+    keys, stored = list(keys), materialize(summary, "lookup")
+    if stored_bytes(stored) <= broadcast_limit(detail.sparkSession):
+        return detail.join(F.broadcast(stored), keys, how)
+
+    hot = F.broadcast(_hot_keys(detail, keys))
+    stripes = F.coalesce("_stripes", F.lit(1))
+    striped = detail.join(hot, keys, "left").withColumn("_stripe", _own_stripe(detail, stripes))
+    copies = stored.join(hot, keys, "left").withColumn("_stripe", _every_stripe(stripes))
+    joined = striped.join(copies.drop("_stripes").hint("merge"), [*keys, "_stripe"], how)
+    return joined.drop("_stripe", "_stripes")
 
 
 def series_for(words: DataFrame, periods: DataFrame) -> DataFrame:
@@ -32,7 +43,7 @@ def series_for(words: DataFrame, periods: DataFrame) -> DataFrame:
     words, so neither side is broadcast or has to fit in one task.
     """
     spark = words.sparkSession
-    every_slice = F.explode(F.sequence(F.lit(0), F.lit(salt_count(spark) - 1)))
+    every_slice = _every_stripe(F.lit(salt_count(spark)))
     sliced = words.withColumn("_slice", salt(spark, "word"))
     return sliced.join(periods.withColumn("_slice", every_slice), "_slice").drop("_slice")
 
@@ -51,13 +62,10 @@ def join_in_tiles(
     have one tile, so their rows are not copied.
     """
     stripes = F.least(F.ceil(F.col(key_rows) / rows_per_tile), F.lit(_MAX_TILES_PER_SIDE))
-    every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1))
-
-    def own_stripe(side: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(*side.columns), stripes)
-
-    rows = left.withColumn("_row", own_stripe(left)).withColumn("_column", every_stripe)
-    columns = right.withColumn("_column", own_stripe(right)).withColumn("_row", every_stripe)
+    rows = left.withColumn("_row", _own_stripe(left, stripes))
+    rows = rows.withColumn("_column", _every_stripe(stripes))
+    columns = right.withColumn("_column", _own_stripe(right, stripes))
+    columns = columns.withColumn("_row", _every_stripe(stripes))
     # Spark's size estimates ignore exploded rows, so it must not be left to choose a broadcast.
     tiles = rows.join(columns.hint("merge"), [*keys, key_rows, "_row", "_column"])
     return tiles.drop("_row", "_column")
@@ -85,3 +93,22 @@ def threshold_join(
     visits = lookup(left, cells, [key]).where(condition).drop(*measures)
     matches = join_in_tiles(visits, filed, [key, "_cell"], key_rows, _FILED_ROWS_PER_TILE)
     return matches.where(condition).drop("_cell")
+
+
+def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose rows fill several ``_stripes``.
+
+    All rows together fill a few stripes per shuffle partition, so there cannot be more such keys.
+    """
+    all_stripes = _STRIPES_PER_TASK * shuffle_partitions(frame.sparkSession)
+    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    stripes = F.ceil(all_stripes * (F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()))
+    return materialize(sizes.select(*keys, stripes.alias("_stripes")).where("_stripes > 1"), "hot")
+
+
+def _own_stripe(frame: DataFrame, stripes: Column) -> Column:
+    return F.pmod(F.xxhash64(*frame.columns), stripes)
+
+
+def _every_stripe(stripes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), stripes - 1))

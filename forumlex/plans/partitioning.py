@@ -1,5 +1,6 @@
 """Control over how rows are divided among tasks."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Up to how many bytes the session lets a table be broadcast; negative if it lets none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts a hot group is split: more than a shuffle has tasks would not help."""
     return min(shuffle_partitions(spark), _MAX_SALTS)

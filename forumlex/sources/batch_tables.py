@@ -144,7 +144,9 @@ class CountTable(FoldedTable):
     """Counts per key. A batch has one row per key, with positive or negative changes."""
 
     def _combine(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self._counts))
+        # A join on some of the keys must not pass its partitioning on: a group can be hot.
+        by_key = changes.repartition(*self.keys).groupBy(*self.keys)
+        return by_key.agg(*(F.sum(name).alias(name) for name in self._counts))
 
     def _is_live(self) -> Column:
         return F.expr(" OR ".join(f"{name} != 0" for name in self._counts))

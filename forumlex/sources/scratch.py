@@ -4,13 +4,15 @@ What is written there outlives any executor, unlike a cache or a file on a local
 """
 
 import functools
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlex.sources.paths import create_temporary_folder
+from forumlex.sources.paths import create_temporary_folder, size_in_bytes
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -29,6 +31,12 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a table that :func:`materialize` returned."""
+    folders = {posixpath.dirname(name) for name in table.inputFiles()}
+    return sum(size_in_bytes(table.sparkSession, unquote(folder)) for folder in folders)
+
+
 def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number, stored so that no repeated task can change it."""
     return materialize(frame.withColumn(name, F.monotonically_increasing_id()), "numbered")

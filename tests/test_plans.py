@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forumlex.plans.joins import join_in_tiles, series_for, threshold_join
-from forumlex.plans.partitioning import cached, spread
+from forumlex.plans.joins import join_in_tiles, lookup, series_for, threshold_join
+from forumlex.plans.partitioning import broadcast_limit, cached, spread
 from forumlex.plans.top_k import top_per_group
 from forumlex.plans.windows import with_group_totals, with_rank, with_sum_before
 from tests.support import assert_same_rows, configured, rows_of
@@ -68,6 +68,22 @@ def test_running_sums_run_on_across_slices(skewed):
     assert_same_rows(sliced, rows_of(skewed.select("*", before, total.over(group))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_beyond_the_broadcast_limit_splits_the_hot_key(skewed, how):
+    absent = "hot" if how == "left_anti" else "cold0"
+    summary = skewed.where(F.col("key") != absent).groupBy("key").count()
+    found = lookup(skewed, summary, ["key"], how)
+    assert_same_rows(found, rows_of(skewed.join(summary, "key", how)))
+    assert largest_task_share(found) < 0.3
+
+
+def test_a_lookup_within_the_broadcast_limit_shuffles_nothing(spark, skewed, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2MB"}):
+        assert broadcast_limit(spark) == 2 * 2**20
+        lookup(skewed, skewed.groupBy("key").count(), ["key"]).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_join_in_tiles_forms_each_match_once(skewed):
     sized = skewed.where("item < 100").withColumn("rows", F.lit(75))
     left, right = sized.drop("value"), sized.selectExpr("key", "rows", "item AS other")
