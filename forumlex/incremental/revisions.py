@@ -18,7 +18,7 @@ from forumlex.incremental.versions import CommentVersions
 from forumlex.operators.cleaning import kept_comments, measured_comments
 from forumlex.operators.counting import words_and_total
 from forumlex.operators.ranking import relative_frequency
-from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS, UPDATE_SCHEMA
+from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS
 from forumlex.sources.batch_tables import CountTable, KeyedTable
 from forumlex.sources.scratch import materialize
 
@@ -76,7 +76,10 @@ class RevisedRanking(RevisedResult):
     ``top_n`` must stay the same for the life of the tables under ``path``.
     """
 
-    version_schema = UPDATE_SCHEMA
+    version_schema = (
+        "comment_id bigint, subreddit string, body string, score string, year string, "
+        "fetched_at timestamp_ntz, delivered_on date"
+    )
     ledger_schema = (
         "year int, subreddit string, word string, score double, occurrences bigint, comments bigint"
     )

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on sample tables, awkward tables and empty ones."""
 
+from pathlib import Path
+
 import pytest
 
 from forumlex.incremental import queries as incremental
@@ -61,3 +63,9 @@ def test_query_matches_its_statement(spark, request, name, tables):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("document", ["README.md", "docs/results.md"])
+def test_every_report_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in text] == []
