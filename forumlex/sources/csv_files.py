@@ -19,7 +19,15 @@ def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None =
     Files whose headers disagree are an error; Spark's default would silently read them all by
     the first file's column order.
     """
-    return spark.read.options(header=True, enforceSchema=False).options(**options or {}).csv(path)
+    options = {name.lower(): value for name, value in (options or {}).items()}
+    reader = spark.read.options(header=True, enforceSchema=False).options(**options)
+    checked = reader.csv(path)
+    # Spark appends its position to an empty or repeated column name. In multi-line mode it would
+    # take that for a disagreement, so there such headers have to go unchecked.
+    renamed = any(name.endswith(str(position)) for position, name in enumerate(checked.columns))
+    if renamed and str(options.get("multiline")).lower() == "true":
+        return reader.csv(path, schema=checked.schema, enforceSchema=True)
+    return checked
 
 
 def read_comments_csv(

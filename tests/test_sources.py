@@ -5,10 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from forumlex.sources import paths
 from forumlex.sources.batch_tables import BatchTable, CountTable, KeyedTable
-from forumlex.sources.csv_files import MULTILINE, csv_writer, read_csv
+from forumlex.sources.csv_files import MULTILINE, csv_writer, read_comments_csv, read_csv
 from forumlex.sources.lines import read_lines
 from forumlex.sources.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, configured
@@ -40,6 +41,30 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), MULTILINE), rows)
 
 
+@pytest.mark.parametrize("options", [{}, MULTILINE])
+@pytest.mark.parametrize(
+    "text",
+    [
+        ",subreddit,body,score,year\n0,garden,roses,1,2020",
+        "id,id,subreddit,body,score,year\n7,7,garden,roses,1,2020",
+        "\ufeffsubreddit,body,score,year\r\ngarden,roses,1,2020\r\n",
+        "\n\nyear,score,body,subreddit\n2020,1,roses,garden",
+    ],
+)
+def test_columns_are_found_under_unusual_headers(spark, tmp_path, text, options):
+    (tmp_path / "comments.csv").write_bytes(text.encode())
+    comments = read_comments_csv(spark, str(tmp_path), options)
+    assert_same_rows(comments, [("garden", "roses", "1", "2020")])
+
+
+@pytest.mark.parametrize("options", [{}, MULTILINE])
+def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path, options):
+    (tmp_path / "a.csv").write_text("subreddit,body,score,year\ngarden,roses,1,2020")
+    (tmp_path / "b.csv").write_text("body,subreddit,score,year\nroses,garden,1,2020")
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_comments_csv(spark, str(tmp_path), options).collect()
+
+
 def test_lines_are_numbered_across_the_tasks_that_read_a_file(spark, tmp_path):
     files = {"long.csv": [f"line {n}" if n % 7 else "" for n in range(2000)], "short.csv": ["only"]}
     for name, lines in files.items():
