@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from forumlex.operators.counting import adjacent_words_of, tally_words
 from forumlex.operators.ranking import top_of_tallies
+from forumlex.plans.joins import lookup
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import DEFAULT_TOP_N, GROUP
-from forumlex.sources.scratch import materialize
+from forumlex.sources.scratch import materialize, with_row_ids
 
 
 def top_phrases(
@@ -34,13 +35,13 @@ def top_phrases(
 
 def collocations(comments: DataFrame, min_occurrences: int = 5) -> DataFrame:
     """Pairs of consecutive tokens with their pointwise mutual information, ``pmi``, in bits."""
-    pair = ("first_word", "second_word")
+    first, second = pair = ("first_word", "second_word")
     counts = materialize(
         adjacent_words_of(comments).groupBy(*pair).agg(F.count("*").alias("occurrences")), "pairs"
     )
     frequent = counts.where(F.col("occurrences") >= min_occurrences)
-    for side, word, other in (("left", *pair), ("right", *reversed(pair))):
-        frequent = with_group_totals(frequent, [word], other, counts, **{side: "occurrences"})
+    frequent = with_group_totals(frequent, [first], second, of=counts, left="occurrences")
+    frequent = with_group_totals(frequent, [second], first, of=counts, right="occurrences")
     all_pairs = counts.agg(F.sum("occurrences")).scalar()
     observed = F.col("occurrences").cast("double") * all_pairs
     by_chance = F.col("left").cast("double") * F.col("right")
@@ -54,34 +55,16 @@ def word_cooccurrence(comments: DataFrame, min_comments: int = 3, one_in: int =
     paired. There are at most ``one_in`` times as many as an average comment has, however large
     the corpus. Comments with the same words, such as bot notices, are paired up only once.
     """
-    word_sets = comments.groupBy(F.array_distinct("tokens").alias("words")).count()
-    word_sets = materialize(word_sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    distinct_words = F.array_distinct("tokens").alias("words")
+    word_sets = with_row_ids(comments.groupBy(distinct_words).count(), "set_id")
     total = word_sets.agg(F.sum("count")).first()[0] or 0
     threshold = max(min_comments, -(-total // one_in))
 
-    frequent = materialize(
-        word_sets.select(F.explode("words").alias("word"), "count")
-        .groupBy("word")
-        .agg(F.sum("count").alias("comments"))
-        .where(F.col("comments") >= threshold)
-        .withColumn("id", F.monotonically_increasing_id()),
-        "frequent-words",
-    )
-    baskets = (
-        word_sets.select("set_id", "count", F.explode("words").alias("word"))
-        .join(frequent.select("word", "id"), "word")
-        .groupBy("set_id", "count")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .groupBy("ids")
-        .agg(F.sum("count").alias("count"))
-    )
-    pairs = (
-        baskets.select("ids", "count", F.posexplode("ids").alias("index", "id_b"))
-        .select("id_b", "count", F.explode(F.slice("ids", 1, F.col("index"))).alias("id_a"))
-        .groupBy("id_a", "id_b")
-        .agg(F.sum("count").alias("together"))
-        .where(F.col("together") >= threshold)
-    )
+    mentions = word_sets.select("set_id", "count", F.explode("words").alias("word"))
+    usage = mentions.groupBy("word").agg(F.sum("count").alias("comments"))
+    frequent = with_row_ids(usage.where(F.col("comments") >= threshold), "id")
+    counted = _count_pairs(lookup(mentions, frequent.select("word", "id"), ["word"]))
+    pairs = counted.where(F.col("together") >= threshold)
     for side in "ab":
         entry = F.struct("word", "comments").alias(side)
         pairs = pairs.join(frequent.select(F.col("id").alias(f"id_{side}"), entry), f"id_{side}")
@@ -95,3 +78,19 @@ def word_cooccurrence(comments: DataFrame, min_comments: int = 3, one_in: int =
         b.comments.alias("comments_b"),
         lift.alias("lift"),
     )
+
+
+def _count_pairs(mentions: DataFrame) -> DataFrame:
+    """In how many comments two word ids are ``together``. A set stands for ``count`` of them."""
+    baskets = (
+        mentions.groupBy("set_id", "count")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .groupBy("ids")
+        .agg(F.sum("count").alias("count"))
+    )
+    return (
+        baskets.select("ids", "count", F.posexplode("ids").alias("index", "id_b"))
+        .select("id_b", "count", F.explode(F.slice("ids", 1, F.col("index"))).alias("id_a"))
+        .groupBy("id_a", "id_b")
+        .agg(F.sum("count").alias("together"))
+    )

@@ -23,7 +23,7 @@ from forumlex.sources.batch_tables import CountTable, KeyedTable
 from forumlex.sources.scratch import materialize
 
 # In a ledger below this size, recounting all affected groups is quicker than sorting them out.
-SMALL_LEDGER_BYTES = 32 * 2**20
+SMALL_LEDGER_BYTES = 16 * 2**20
 
 _ACTIVITY = "year int, subreddit string, comments bigint, avg_score double, total_tokens bigint"
 

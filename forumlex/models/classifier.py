@@ -55,8 +55,7 @@ class SubredditClassifier:
         numbered = with_row_ids(comments, "_row")
         # A comment's words come together before their votes are unpacked, not after.
         totals = (
-            numbered.select("_row", _distinct_words())
-            .join(self.evidence, "word")
+            lookup(numbered.select("_row", _distinct_words()), self.evidence, ["word"])
             .repartition("_row")
             .select("_row", F.inline("votes"))
             .groupBy("_row", "predicted_subreddit")

@@ -40,7 +40,7 @@ def series_for(words: DataFrame, periods: DataFrame) -> DataFrame:
     """The frame of a gap-free report: a row for each listed ``word`` in each period.
 
     Every row formed here is a row of the report. The periods are sent to every slice of the
-    words, so neither side is broadcast or has to fit in one task.
+    words, so neither side has to be broadcast or to fit in one task.
     """
     spark = words.sparkSession
     every_slice = _every_stripe(F.lit(salt_count(spark)))

@@ -86,6 +86,17 @@ def test_words_from_below_the_cut_take_over(spark, tmp_path, runners_up):
     assert_same_rows(ranking, [(2020, "garden", 2, 1.0, "weeds", 5, 11, 5 / 11, 1)])
 
 
+def test_a_ledger_can_outgrow_recounting(spark, tmp_path):
+    batches = [
+        [version(1, "roses roses tulip tulip aster"), version(2, "weeds " * 3, subreddit="yard")],
+        [version(3, "roses tulip tulip"), version(4, "weeds weeds aster", subreddit="yard")],
+    ]
+    deliver(spark, RevisedRanking(spark, str(tmp_path), top_n=1), batches[0])
+    grown = RevisedRanking(spark, str(tmp_path), top_n=1, small_ledger_bytes=0)
+    leaders = deliver(spark, grown, *batches).select("subreddit", "word", "occurrences")
+    assert_same_rows(leaders, [("garden", "tulip", 4), ("yard", "weeds", 5)])
+
+
 def test_advancing_shortlists_gives_the_ranking_made_afresh(spark, tmp_path, awkward_tables):
     tables = [read_table(spark, awkward_tables, name) for name in HISTORY_AND_UPDATES]
     ranking = catch_up(RevisedRanking(spark, str(tmp_path), small_ledger_bytes=0), *tables)
