@@ -10,22 +10,49 @@ from forumlex.sources.scratch import materialize, stored_bytes
 
 ROWS_PER_TILE = 1_000
 _FILED_ROWS_PER_TILE = 10_000
-_MAX_TILES_PER_SIDE = 64
 _STRIPES_PER_TASK = 8
+# A row counts as at least this large, however well it compresses.
+_LEAST_ROW_BYTES = 16
+
+
+def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a stored table's bytes and rows are within ``max_bytes`` or the session's limit.
+
+    A session that has turned broadcasts off gets none.
+    """
+    limit = broadcast_limit(stored.sparkSession)
+    if limit >= 0 and max_bytes is not None:
+        limit = max_bytes
+    return stored_bytes(stored) <= limit and stored.count() * _LEAST_ROW_BYTES <= limit
 
 
 def lookup(
-    detail: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    detail: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join any number of rows per key with one or a few rows per key.
 
-    The summary is stored and measured. If it is within the session's broadcast limit, ``detail``
-    is not shuffled at all. Otherwise a further pass over ``detail`` finds its hot keys, and each of
-    them is divided into stripes that get their own copy of its summary. Rows that are equal
-    throughout share a stripe; adaptive execution splits that if it is large.
+    The summary is stored and measured. If it :func:`fits_broadcast`, ``detail`` is not shuffled at
+    all. Otherwise a further pass over the keys of ``detail`` finds the hot ones, and each of them
+    is divided into stripes that get their own copy of its summary. Rows that are equal throughout
+    share a stripe; adaptive execution splits that if it is large.
     """
-    keys, stored = list(keys), materialize(summary, "lookup")
-    if stored_bytes(stored) <= broadcast_limit(detail.sparkSession):
+    return lookup_stored(detail, materialize(summary, "lookup"), keys, how, max_bytes)
+
+
+def lookup_stored(
+    detail: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_bytes: int | None = None,
+) -> DataFrame:
+    """Like :func:`lookup`, for a summary that is stored already."""
+    keys = list(keys)
+    if fits_broadcast(stored, max_bytes):
         return detail.join(F.broadcast(stored), keys, how)
 
     hot = F.broadcast(_hot_keys(detail, keys))
@@ -61,7 +88,7 @@ def join_in_tiles(
     such a key is cut into stripes, and every two stripes meet in a tile of their own. Rare keys
     have one tile, so their rows are not copied.
     """
-    stripes = F.least(F.ceil(F.col(key_rows) / rows_per_tile), F.lit(_MAX_TILES_PER_SIDE))
+    stripes = F.ceil(F.col(key_rows) / rows_per_tile)
     rows = left.withColumn("_row", _own_stripe(left, stripes))
     rows = rows.withColumn("_column", _every_stripe(stripes))
     columns = right.withColumn("_column", _own_stripe(right, stripes))

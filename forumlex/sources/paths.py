@@ -2,6 +2,8 @@
 
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,23 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that does not exist yet and remove it at the end of the block."""
+    create_temporary_folder(spark, path)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    return _locate(spark, path)[1].toUri().toString()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system for ``path`` and the fully qualified path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,31 +4,45 @@ What is written there outlives any executor, unlike a cache or a file on a local
 """
 
 import functools
+import os
 import posixpath
-import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlex.sources.paths import create_temporary_folder, size_in_bytes
+from forumlex.sources.paths import create_temporary_folder, size_in_bytes, temporary_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage that lasts as long as the application."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in shared storage that lasts as long as the application or the step."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
-    This cuts the lineage, and later plans get column pruning and the table's real size.
+    This cuts the lineage, and later plans get column pruning and the table's real size. The
+    shuffle files behind the table are released as soon as it is complete.
     """
-    spark = frame.sparkSession
+    return _store(frame, scratch_path(frame.sparkSession, label))
+
+
+def materialize_step(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, then remove the scratch tables that it made on the way."""
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with temporary_folder(spark, f"{path}-work") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            return _store(build(), path)
+        finally:
+            _step_folder.reset(outer)
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -43,15 +57,28 @@ def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder. Only a single-machine session may go without one.
+
+    That uses the folder in the environment variable ``FORUMLEX_SCRATCH``, or else its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="forumlex-"))
-    return context.getCheckpointDir()
+    return os.environ.get("FORUMLEX_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @functools.cache
