@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlex.llm.bpe import BytePairCodec
+from forumlex.llm.embedding_dedup import embedding_classes
 from forumlex.llm.encoding import tokenizer_file
+from forumlex.llm.jaccard import near_duplicate_classes
 from forumlex.llm.packing import checksums, pack_documents
+from forumlex.llm.repeats import repeated_spans
+from forumlex.llm.site_styles import main_texts
+from forumlex.llm.subword_model import SubwordClassifier
 from forumlex.llm.token_shards import Shard, write_token_shards
+from forumlex.llm.toxicity import is_held_out, toxicity_scores, train_toxicity
+from forumlex.plans.partitioning import spread
 from forumlex.sources.scratch import scratch_path
 from forumlex.sources.tables import read_documents, read_table
 
@@ -47,3 +54,43 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on shingles of four words."""
+    return near_duplicate_classes(read_documents(spark, data_dir), width=4, similarity=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in repeats of 400 bytes or more, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return repeated_spans(read_documents(spark, data_dir), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and class, at a cosine of 0.93 within its label."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, and its length."""
+    texts = main_texts(spread(read_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of the training."""
+    scores = toxicity_scores(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier | None:
+    """The classifier of a data folder, from the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
