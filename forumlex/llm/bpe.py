@@ -229,6 +229,7 @@ def _require_plain_byte_level(definition: dict) -> None:
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_extras))
+        or any(set(token["content"]) & set(" \n.,") for token in definition["added_tokens"])
         or any(token[name] for token in definition["added_tokens"] for name in token_extras)
     ):
         raise ValueError("only plain byte-level BPE vocabularies are supported")

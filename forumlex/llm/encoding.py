@@ -1,12 +1,15 @@
 """Encodes batches of texts at the cost of their distinct words.
 
-Subword tokenizers never let a token reach from a visible character into the white space after it.
-Texts are cut at those places, each distinct word is encoded once, and the ids are gathered.
+The usual subword tokenizers never let a token reach from a visible character into the white space
+after it, nor from a letter into punctuation. Texts are cut at such places, each distinct word is
+encoded once, and the ids are gathered.
 """
 
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +21,8 @@ from forumlex.llm.batches import as_binary, bytes_of, offsets_of
 
 REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 2_000
-_PROBE = "It's  a test,\n\nwith 12 small words.\tOK "
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "It's  a Test,\n\nwith 12 small words, déjà vu.\nÜbung.\tOK "
 
 # The ids of many texts in a row, and the offsets at which the texts begin and end.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -72,7 +75,7 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of whole texts, to which no special tokens are added."""
         if self._memory is None:
-            return self._encode_apart(texts.to_pylist())
+            return _in_a_row([self._encode_text(text) for text in texts.to_pylist()])
         return self._memory.encode(texts)
 
     @cached_property
@@ -84,18 +87,43 @@ class LibraryEncoder:
 
     @cached_property
     def _memory(self) -> WordMemory | None:
-        memory = WordMemory(self._encode_apart)
-        by_word, whole = memory.encode(pa.array([_PROBE]))[0], self._encode_apart([_PROBE])[0]
-        return memory if np.array_equal(by_word, whole) else None
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe, memory = _PROBE + " ".join(added), WordMemory(self._encode_words)
+        by_word = memory.encode(pa.array([probe]))[0].tolist()
+        return memory if by_word == self._encode_text(probe) else None
 
-    def _encode_apart(self, texts: list[str]) -> Encoded:
-        ids, sizes = [], []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            sizes += np.bincount(np.array(found.word_ids, int), minlength=len(some)).tolist()
-        return np.array(ids, "<u4"), offsets_of(np.array(sizes, int))
+    @cached_property
+    def _spellings(self) -> list[str]:
+        """By code point, what the steps before the model make of a letter and a leading space."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def spelled(text: str) -> str:
+            text = normalizer.normalize_str(text) if normalizer else text
+            parts = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
+            return "".join(part for part, _ in parts)
+
+        table = [spelled(chr(point)) for point in range(256)]
+        table[ord(" ")] = spelled(" a").removesuffix(spelled("a"))
+        return table
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """Plain words go straight to the model, which saves two thirds of the library's time."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+
+        def ids_of(word: str) -> list[int]:
+            if _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in tokenize(word.translate(spellings))]
+            return self._encode_text(word)
+
+        return _in_a_row(list(map(ids_of, words)))
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _in_a_row(lists: list[list[int]]) -> Encoded:
+    ids = np.fromiter(chain.from_iterable(lists), "<u4")
+    return ids, offsets_of(np.fromiter(map(len, lists), int))
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -107,6 +135,18 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII begins with one of these bytes. Leaving a cut out is always safe.
     cuts[np.flatnonzero(data == 0xC2) + 2] = False
     cuts[np.flatnonzero((data >= 0xE1) & (data <= 0xE3)) + 3] = False
+    spaces = np.flatnonzero(cuts)
+    stops = spaces[np.isin(data[spaces - 1], list(b".,"))] - 1
+    cuts[stops[_ends_letter(data, stops - 1)]] = True
+    lines = spaces[data[spaces] == 0x0A] + 1
+    cuts[lines[_ends_letter(data, lines)]] = True
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return as_binary(data, bounds), np.searchsorted(bounds, offsets)
+
+
+def _ends_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bytes at ``places`` are the last of a Latin letter."""
+    byte, before = data.take(places, mode="clip"), data.take(places - 1, mode="clip")
+    accented = (before == 0xC3) & (byte | 0x20 != 0xB7)
+    return accented | ((byte | 0x20) - np.uint8(ord("a")) < 26)
