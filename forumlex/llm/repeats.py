@@ -124,20 +124,22 @@ def _with_kept_runs(docs: DataFrame, min_length: int, shard_bytes: int) -> DataF
 def _unique_windows(pieces: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
     """Ranges of the windows that occur once. A window picks its anchor among ``choices`` places.
 
-    A piece or segment that is not ``single`` stands for several copies.
+    A piece or segment that is not ``single`` stands for several copies. A ``periodic`` segment may
+    repeat within itself.
     """
-    schema = f"anchor long, digest long, single boolean, {_RANGE}"
+    schema = f"anchor long, digest long, periodic boolean, single boolean, {_RANGE}"
     segments = pieces.mapInArrow(lambda batches: _segments(batches, length, choices), schema)
     single = ((F.count("*") == 1) & F.min("single")).alias("single")
     example = [F.first(name).alias(name) for name in _RANGE_COLUMNS]
-    merged = segments.groupBy("anchor", "digest").agg(single, *example)
+    merged = segments.groupBy("anchor", "digest", "periodic").agg(single, *example)
     kinds = materialize(merged.drop("digest"), "segments")
 
     size = F.col("windows") + (length - 1)
     anchors = kinds.groupBy("anchor").agg(
-        F.count("*").alias("kinds"), F.max("single").alias("open"), F.sum(size).alias("load")
+        (((F.count("*") > 1) | F.max("periodic")) & F.max("single")).alias("undecided"),
+        F.sum(size).alias("load"),
     )
-    shared = materialize(anchors.where("kinds > 1 AND open").select("anchor", "load"), "anchors")
+    shared = materialize(anchors.where("undecided").select("anchor", "load"), "anchors")
     tagged = lookup_stored(kinds, shared, ["anchor"], "left", BROADCAST_BYTES)
     unique = tagged.where("load IS NULL AND single").select(*_RANGE_COLUMNS)
 
@@ -193,10 +195,16 @@ def _segments_of(pieces: pa.RecordBatch, length: int, choices: int) -> pa.Record
     run = owners_of(first_parts)
     starts = cuts[run] + choices * (np.arange(len(run)) - first_parts[run])
     windows = np.minimum(cuts[run + 1] - starts, choices)
-    content, spans = memoryview(data), zip(starts.tolist(), (windows + length - 1).tolist())
-    digests = np.array([xxh3_64_intdigest(content[a : a + n]) for a, n in spans], np.uint64)
-    keys = {"anchor": anchors[starts].view(np.int64), "digest": digests.view(np.int64)}
-    keys["single"] = pieces["single"].take(owner[run])
+    content, counts = data.tobytes(), windows.tolist()
+    parts = [content[start : start + n + length - 1] for start, n in zip(starts.tolist(), counts)]
+    # If two of a segment's windows are equal, the bytes that all of them cover come again later.
+    periodic = [part.find(part[n - 1 : length], n) >= 0 for part, n in zip(parts, counts)]
+    keys = {
+        "anchor": anchors[starts].view(np.int64),
+        "digest": np.fromiter(map(xxh3_64_intdigest, parts), np.uint64).view(np.int64),
+        "periodic": np.array(periodic, bool),
+        "single": pieces["single"].take(owner[run]),
+    }
     return pa.record_batch(keys | _ranges_in(pieces, offsets, owner[run], starts, windows))
 
 
