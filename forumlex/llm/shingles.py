@@ -1,4 +1,4 @@
-"""Words and word shingles of a batch of texts, as 64-bit hashes."""
+"""The word shingles of a batch of texts, as 64-bit hashes."""
 
 from itertools import pairwise
 
@@ -6,19 +6,11 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from forumlex.llm.batches import as_binary, bytes_of, mixed, offsets_of, ranges
+from forumlex.llm.batches import bytes_of, mixed, offsets_of, ranges
 
-
-def words_of(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple:
-    """The maximal runs of bytes marked ``in_word``, dictionary-encoded, and each text's first."""
-    begins = np.append(in_word, False)
-    begins[1:-1] &= ~in_word[:-1]
-    firsts = offsets[offsets < len(data)]
-    begins[firsts] = in_word[firsts]
-    letters = data[in_word]
-    bounds = np.append(np.flatnonzero(begins[:-1][in_word]), len(letters))
-    first_words = np.searchsorted(np.flatnonzero(begins), offsets)
-    return as_binary(letters, bounds).dictionary_encode(), first_words
+# Words up to this length are hashed together, eight bytes at a time; longer ones one by one.
+_SHORT_WORD = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -27,12 +19,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer than ``width``
     words has them all as its one shingle, and a text without words has none.
     """
-    data, offsets = bytes_of(texts)
-    lowered = data + (data - np.uint8(ord("A")) < 26) * np.uint8(32)
-    words, first_words = words_of(lowered, offsets, (data != 0x20) & (data - np.uint8(0x09) > 4))
-    distinct = np.fromiter(map(xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    words, first_words = _word_hashes(*bytes_of(texts))
     # Zeros after each text complete the shingle of a short one.
-    padded = np.insert(distinct[words.indices.to_numpy()], np.repeat(first_words[1:], width), 0)
+    padded = np.insert(words, np.repeat(first_words[1:], width), 0)
     hashes = padded[: len(padded) - width]
     for place in range(1, width):
         hashes = mixed(hashes, padded[place : place + len(hashes)])
@@ -46,3 +35,24 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     new[1:-1] = hashes[1:] != hashes[:-1]
     new[bounds] = True
     return hashes[new[:-1]], offsets_of(new[:-1])[bounds]
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of each text's first word."""
+    gaps = np.concatenate([offsets, np.full(8, len(data))])
+    text = np.insert(data, gaps, ord(" "))
+    text += (text - np.uint8(ord("A")) < 26).view(np.uint8) << 5
+    in_word = (text != ord(" ")) & (text - np.uint8(ord("\t")) > 4)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    hashes = mixed(sizes.view(np.uint64), eights[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        rest = eights[starts[longer] + done] & _FIRST_BYTES.take(sizes[longer] - done, mode="clip")
+        hashes[longer] = mixed(mixed(hashes[longer], 0), rest)
+        longer = longer[sizes[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(text[starts[word] :][: sizes[word]])
+    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return mixed(mixed(hashes, 0), 0), first_words

@@ -12,18 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forumlex.llm.batches import bytes_of, mixed, offsets_of, owners_of, run_bounds
-from forumlex.llm.shingles import words_of
+from forumlex.llm.batches import as_binary, bytes_of, mixed, offsets_of, owners_of, run_bounds
 
 GRAM_SIZES = range(3, 7)
-BUCKET_BITS = 19
+BUCKET_BITS = 18
 DIMENSIONS = 4
 STEPS = 60
-_EMBEDDING_RATE = 30.0
+_EMBEDDING_RATE = 1000.0
 _OUTPUT_RATE = 0.1
 # An n-gram starts out as if this many texts had used it, in the proportion of the classes.
 _PRIOR_USES = 10
-_POWER = 2
 
 
 @dataclass(frozen=True)
@@ -50,8 +48,7 @@ class Bags:
     """The words of some texts, and the n-gram buckets of their distinct words."""
 
     def __init__(self, texts: pa.Array):
-        data, offsets = bytes_of(texts)
-        spelled, first_words = words_of(data, offsets, data > 0x20)
+        spelled, first_words = _words_of(texts)
         lowered = pc.utf8_lower(spelled.dictionary.cast(pa.string()))
         words = pc.utf8_trim(lowered, ".,;:!?\"'()").dictionary_encode()
         used = words.indices.to_numpy().take(spelled.indices.to_numpy())
@@ -101,7 +98,7 @@ class SubwordClassifier:
         expected = uses.sum(axis=0) * uses[1].sum() / max(uses.sum(), 1)
         leaning = ((uses[1] - expected) / (uses.sum(axis=0) + _PRIOR_USES)).astype(np.float32)
         optimisers = (
-            _Adam(self.embeddings, _EMBEDDING_RATE * np.abs(leaning[:, None]) ** _POWER),
+            _Adam(self.embeddings, _EMBEDDING_RATE * leaning[:, None] ** 4),
             _Adam(self.output, _OUTPUT_RATE),
             _Adam(self.bias, _OUTPUT_RATE),
         )
@@ -136,6 +133,20 @@ class _Adam:
         self._weights -= pace * self._rate * self._mean / (np.sqrt(self._square) + 1e-12)
 
 
+def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What lies between white space, and the number of each text's first word."""
+    data, offsets = bytes_of(texts)
+    in_word = data > 0x20
+    begins = np.append(in_word, False)
+    begins[1:-1] &= ~in_word[:-1]
+    firsts = offsets[offsets < len(data)]
+    begins[firsts] = in_word[firsts]
+    letters = data[in_word]
+    bounds = np.append(np.flatnonzero(begins[:-1][in_word]), len(letters))
+    first_words = np.searchsorted(np.flatnonzero(begins), offsets)
+    return as_binary(letters, bounds).dictionary_encode(), first_words
+
+
 def _grams_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word's n-grams, with a space to mark its beginning and its end."""
     text = " " + " ".join(words.to_pylist()) + " " * (GRAM_SIZES[-1] + 1)
