@@ -15,7 +15,7 @@ import numpy as np
 from forumlex.llm.batches import owners_of
 from forumlex.llm.forest import united
 
-FAN_OUT = 8
+FAN_OUT = 4
 # The more varied the sets, the wider their bitmaps must be for an OR of several to say anything.
 _BITS_PER_TOKEN = (4, 32)
 _WORDS_PER_STEP = 2**18
@@ -107,7 +107,7 @@ class SignatureJoin:
         count, listed = len(self._sizes), self._codes < shared_tokens
         codes, owners = self._codes[listed], owners_of(self._offsets)[listed]
         least, most = (bits * len(codes) // count for bits in _BITS_PER_TOKEN)
-        self._words = 2 * (min(max(shared_tokens // FAN_OUT, least), most) // 128 + 1)
+        self._words = 2 * (min(max(shared_tokens // 8, least), most) // 128 + 1)
         half = 32 * self._words
         bits = np.zeros((count, 2 * half), bool)
         bits[owners, np.where(codes < half, codes, half + codes % half)] = True
