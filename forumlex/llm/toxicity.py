@@ -1,7 +1,5 @@
 """Learns from labelled documents what toxic text looks like, and scores a whole corpus."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

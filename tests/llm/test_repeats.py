@@ -3,7 +3,6 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
-import pytest
 
 from forumlex.llm.batches import bytes_of
 from forumlex.llm.burrows_wheeler import repeated_starts
@@ -40,7 +39,8 @@ def test_the_transform_finds_exactly_the_repeated_windows():
     rng = random.Random(6)
     for _ in range(400):
         alphabet, length = rng.choice([b"a", b"ab", b"\x00\x01\xff"]), rng.randint(1, 9)
-        texts = [bytes(rng.choices(alphabet, k=rng.randint(0, 40))) for _ in range(rng.randint(1, 5))]
+        sizes = rng.choices(range(41), k=rng.randint(1, 5))
+        texts = [bytes(rng.choices(alphabet, k=size)) for size in sizes]
         expected = [flag for flags in brute_force_starts(texts, length) for flag in flags]
         assert repeated_starts(*bytes_of(pa.array(texts)), length).tolist() == expected
 
