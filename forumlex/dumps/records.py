@@ -14,6 +14,7 @@ from forumlex.plans.joins import lookup
 from forumlex.plans.top_k import first_per_group
 from forumlex.plans.windows import with_group_totals, with_sum_before
 from forumlex.schema import INPUT_COLUMNS
+from forumlex.sources.csv_files import WIDE_LINES
 from forumlex.sources.scratch import materialize
 
 # Quotes are counted in stretches of this many lines, so that no task needs a whole file.
@@ -51,7 +52,7 @@ def lenient_records(lines: DataFrame) -> DataFrame:
     names = [f"field_{index}" for index in range(widest + 1)]
 
     def split(line: Column) -> Column:
-        parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names))
+        parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names), WIDE_LINES)
         return F.transform(F.array(parsed), lambda row: F.array(*(row[name] for name in names)))[0]
 
     layouts = headers.withColumn("header", split(F.col("header")))

@@ -6,16 +6,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlex.functions.numbers import parse_int
 from forumlex.jobs.launch import JobParser, job_session
 from forumlex.operators.cleaning import kept_comments
 from forumlex.operators.ranking import top_words
 from forumlex.schema import DEFAULT_TOP_N, RANKING_COLUMNS, RANKING_SCHEMA
 from forumlex.sources.csv_files import MULTILINE, csv_writer, read_comments_csv
-from forumlex.sources.paths import exists, require_outside
-from forumlex.sources.scratch import materialize
+from forumlex.sources.paths import exists, require_outside, touch
+from forumlex.sources.settings import require_settings
 
-DEFAULT_STEPS = 3
+DEFAULT_STEPS = 20
 
 
 def run(
@@ -23,20 +22,20 @@ def run(
 ) -> DataFrame:
     """Write the years that are not yet recorded as finished, and return the :func:`summary`.
 
-    They are divided into at most ``steps`` ranges of similar size. A stop loses the work of one
-    step; each step scans the input again, though it tokenizes only its own years.
+    The input is scanned once, and its ranking is kept under ``output_path``; a restart goes on from
+    there and refuses another ``top_n``. Years are then published one after another, small ones
+    together, in at most ``steps`` steps.
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     spark = raw.sparkSession
-    pending = raw.withColumn("for_year", parse_int(F.col("year"))).join(
-        finished_years(spark, output_path), "for_year", "left_anti"
-    )
+    require_settings(spark, output_path, top_n=top_n)
+    finished = finished_years(spark, output_path).toDF("year")
+    pending = _stored_ranking(raw, f"{output_path}/ranking", top_n).join(finished, "year", "anti")
     shares = [step / steps for step in range(1, steps + 1)]
-    last_years = sorted(set(pending.approxQuantile("for_year", shares, 0.001)))
-    for after, last in pairwise([float("-inf"), *last_years]):
-        in_step = pending.where((F.col("for_year") > after) & (F.col("for_year") <= last))
-        publish_years(top_words(kept_comments(in_step), top_n), output_path)
+    last_years = sorted(set(map(int, pending.approxQuantile("year", shares, 0.001))))
+    for after, last in pairwise([-(2**32), *last_years]):
+        publish_years(pending.where(F.col("year").between(after + 1, last)), output_path)
     return summary(spark, output_path)
 
 
@@ -45,11 +44,11 @@ def publish_years(ranking: DataFrame, output_path: str) -> None:
 
     A large year is written by several tasks; its files follow each other in order of their names.
     """
-    stored = materialize(ranking, "ranking").withColumn("for_year", F.col("year"))
-    by_year = stored.orderBy("for_year", "subreddit", "rank")
+    labelled = ranking.withColumn("for_year", F.col("year"))
+    by_year = labelled.orderBy("for_year", "subreddit", "rank")
     writer = csv_writer(by_year).partitionBy("for_year").option("partitionOverwriteMode", "dynamic")
     writer.csv(f"{output_path}/years")
-    stored.select("for_year").distinct().write.mode("append").parquet(f"{output_path}/finished")
+    labelled.select("for_year").distinct().write.mode("append").parquet(f"{output_path}/finished")
 
 
 def finished_years(spark: SparkSession, output_path: str) -> DataFrame:
@@ -95,6 +94,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _stored_ranking(raw: DataFrame, folder: str, top_n: int) -> DataFrame:
+    spark, marker = raw.sparkSession, f"{folder}/_COMMITTED"
+    if not exists(spark, marker):
+        ranking = top_words(kept_comments(raw), top_n)
+        ranking.sortWithinPartitions("year").write.mode("overwrite").parquet(folder)
+        touch(spark, marker)
+    return spark.read.schema(RANKING_SCHEMA).parquet(folder)
+
+
 def _if_present(spark: SparkSession, path: str) -> list[str]:
     return [path] if exists(spark, path) else []
 

@@ -11,10 +11,14 @@ from forumlex.sources.paths import exists
 
 
 def run(
-    spark: SparkSession, folder_a: str, folder_b: str, score_tolerance: float | None = None
+    spark: SparkSession,
+    folder_a: str,
+    folder_b: str,
+    score_tolerance: float | None = None,
+    by_line: bool = False,
 ) -> DataFrame:
     """One row with ``only_in_a``, ``only_in_b`` and ``identical``."""
-    a, b = (read_ranking_text(spark, folder) for folder in (folder_a, folder_b))
+    a, b = (read_ranking_text(spark, folder, by_line) for folder in (folder_a, folder_b))
     return compare_rankings(a, b, score_tolerance)
 
 
@@ -24,12 +28,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_path("folder_a", "the first result folder")
     parser.add_path("folder_b", "the second result folder")
     parser.add_argument("--score-tolerance", type=float, help="relative slack for mean scores")
+    parser.add_argument(
+        "--by-line", action="store_true", help="split large files; no value may hold a line break"
+    )
     args = parser.parse_args(argv)
     with job_session(parser.prog) as spark:
-        for folder in (args.folder_a, args.folder_b):
+        folders = (args.folder_a, args.folder_b)
+        for folder in folders:
             if not exists(spark, folder):
                 parser.error(f"no such folder: {folder}")
-        verdict = run(spark, args.folder_a, args.folder_b, args.score_tolerance).first()
+        verdict = run(spark, *folders, args.score_tolerance, args.by_line).first()
     if verdict.identical:
         print("The two results are identical.")
         return 0

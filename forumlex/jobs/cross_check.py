@@ -36,9 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_path("output", "folder for both results", "output/cross-check")
     parser.add_top_n()
     parser.add_csv_options()
+    parser.add_many_files()
     args = parser.parse_args(argv)
     with job_session(parser.prog) as spark:
-        settings = Settings(args.top_n, dict(args.csv_options))
+        settings = Settings(args.top_n, dict(args.csv_options), single_file=args.single_file)
         verdict = run(spark, args.input, args.output, settings).first()
     if verdict.identical:
         print(f"Both jobs wrote the same {verdict.main_rows} rows.")

@@ -15,16 +15,22 @@ from forumlex.sources.paths import require_outside
 
 
 def run(
-    lines: DataFrame, output_path: str, quarantine_path: str, top_n: int = DEFAULT_TOP_N
+    lines: DataFrame,
+    output_path: str,
+    quarantine_path: str,
+    top_n: int = DEFAULT_TOP_N,
+    single_file: bool = True,
 ) -> None:
     """Rank the well-formed lines and set the others aside with their file name and number."""
     malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    write_ranking(top_words(kept_comments(line_records(lines)), top_n), output_path)
+    write_ranking(top_words(kept_comments(line_records(lines)), top_n), output_path, single_file)
 
 
-def run_lenient(lines: DataFrame, output_path: str, top_n: int = DEFAULT_TOP_N) -> None:
+def run_lenient(
+    lines: DataFrame, output_path: str, top_n: int = DEFAULT_TOP_N, single_file: bool = True
+) -> None:
     """Rank all lines as the main job would read them: what is salvaged from damage counts too."""
-    write_ranking(top_words(kept_comments(lenient_records(lines)), top_n), output_path)
+    write_ranking(top_words(kept_comments(lenient_records(lines)), top_n), output_path, single_file)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -35,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_top_n()
     parser.add_path("--quarantine", "folder for malformed lines (default: OUTPUT-quarantine)")
     parser.add_argument("--lenient", action="store_true", help="salvage malformed lines instead")
+    parser.add_many_files()
     args = parser.parse_args(argv)
     quarantine = args.quarantine or f"{args.output.rstrip('/')}-quarantine"
     with job_session(parser.prog) as spark:
@@ -42,9 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             require_outside(spark, args.input, target)
         lines = read_lines(spark, args.input)
         if args.lenient:
-            run_lenient(lines, args.output, args.top_n)
+            run_lenient(lines, args.output, args.top_n, args.single_file)
         else:
-            run(lines, args.output, quarantine, args.top_n)
+            run(lines, args.output, quarantine, args.top_n, args.single_file)
     return 0
 
 

@@ -37,6 +37,15 @@ class JobParser(argparse.ArgumentParser):
         """Add the option to copy a maintained table's content into a plain one."""
         self.add_path("--export", "new folder for the current content as a plain Parquet table")
 
+    def add_many_files(self) -> None:
+        """Add the option to do without a ``single_file``, which one task would have to write."""
+        self.add_argument(
+            "--many-files",
+            dest="single_file",
+            action="store_false",
+            help="let all tasks write the result",
+        )
+
     def add_top_n(self) -> None:
         """Add the length of each group's list as an optional positional argument."""
         self.add_argument(

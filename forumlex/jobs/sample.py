@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from forumlex.jobs.launch import JobParser, job_session
 from forumlex.operators.sampling import sample_comments
 from forumlex.schema import INPUT_COLUMNS
-from forumlex.sources.csv_files import csv_writer
+from forumlex.sources.csv_files import MULTILINE, csv_writer
 from forumlex.sources.paths import require_outside
+from forumlex.sources.settings import require_settings
 
 DEFAULT_FRACTION = 0.05
 DEFAULT_SEED = 1
@@ -19,10 +20,11 @@ def run(
 ) -> DataFrame:
     """Write the sample, dirt included, and return it.
 
-    Line breaks inside values stay, so the ranking job should read it with ``--multiline``.
+    Line breaks inside values stay. The folder records that, so the jobs read it accordingly.
     """
     sample = sample_comments(raw, fraction, seed).select("comment_id", *INPUT_COLUMNS)
     csv_writer(sample).csv(output_path)
+    require_settings(raw.sparkSession, output_path, **MULTILINE)
     return sample
 
 

@@ -63,7 +63,7 @@ def main(
     parser.add_argument("--strategy", choices=STRATEGIES, default=default_strategy)
     parser.add_argument("--partitions", type=int, help="redistribute the cleaned comments")
     parser.add_argument("--cache", action="store_true", help="clean once for a multi-pass strategy")
-    parser.add_argument("--many-files", action="store_true", help="let all tasks write the result")
+    parser.add_many_files()
     args = parser.parse_args(argv)
     settings = Settings(
         top_n=args.top_n,
@@ -73,7 +73,7 @@ def main(
         strategy=args.strategy,
         partitions=args.partitions,
         cache=args.cache,
-        single_file=not args.many_files,
+        single_file=args.single_file,
     )
     with job_session(parser.prog) as spark:
         run(spark, args.input, args.output, settings)
@@ -85,7 +85,7 @@ def _read_kept(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     if settings.stop_word_file is None:
         return with_tokens(valid, "body", settings.tokenizer).drop("body")
     stop_words = read_word_file(spark, settings.stop_word_file)
-    return with_tokens_except(valid, "body", stop_words, settings.tokenizer).drop("body")
+    return with_tokens_except(valid, "body", stop_words, settings.tokenizer)
 
 
 if __name__ == "__main__":

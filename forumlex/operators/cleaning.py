@@ -68,12 +68,15 @@ def with_tokens_except(
     tokenizer: Tokenizer = DEFAULT_TOKENIZER,
     max_inline: int = MAX_INLINE_STOP_WORDS,
 ) -> DataFrame:
-    """Like :func:`with_tokens`, with further stop words in column ``word`` of a table."""
+    """Like :func:`with_tokens`, with further stop words in column ``word`` of a table.
+
+    The column ``text`` is dropped, so that it is never stored or shuffled.
+    """
     listed = [row.word for row in stop_words.take(max_inline + 1)]
     if len(listed) <= max_inline:
-        return with_tokens(frame, text, tokenizer.also_stopping(listed))
+        return with_tokens(frame, text, tokenizer.also_stopping(listed)).drop(text)
 
-    numbered = with_row_ids(with_tokens(frame, text, tokenizer), "_row")
+    numbered = with_row_ids(with_tokens(frame, text, tokenizer).drop(text), "_row")
     words = numbered.select("_row", F.posexplode("tokens").alias("position", "word"))
     remaining = (
         lookup(words, stop_words, ["word"], "left_anti")

@@ -7,27 +7,44 @@ from pyspark.sql import functions as F
 
 from forumlex.plans.partitioning import spread
 from forumlex.schema import INPUT_COLUMNS, RANKING_COLUMNS, RANKING_ORDER, RANKING_TYPES
+from forumlex.sources.settings import recorded_settings
 
 # Reader options for files whose quoted values hold line breaks. Spark cannot split such a file
 # among tasks, so input is read one record per line unless the caller asks for this.
 MULTILINE = {"multiLine": "true"}
 
+# Spark gives up on a whole run at a line with more fields than this; its default is 20,480.
+WIDE_LINES = {"maxColumns": str(2**20)}
+
 
 def read_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """All columns of headered CSV files, as text.
 
     Files whose headers disagree are an error; Spark's default would silently read them all by
-    the first file's column order.
+    the first file's column order. Options that are recorded in the folder apply unless overridden.
     """
-    options = {name.lower(): value for name, value in (options or {}).items()}
+    given = [*recorded_settings(spark, path).items(), *(options or {}).items()]
+    options = {name.lower(): value for name, value in [*WIDE_LINES.items(), *given]}
     reader = spark.read.options(header=True, enforceSchema=False).options(**options)
     checked = reader.csv(path)
-    # Spark appends its position to an empty or repeated column name. In multi-line mode it would
-    # take that for a disagreement, so there such headers have to go unchecked.
-    renamed = any(name.endswith(str(position)) for position, name in enumerate(checked.columns))
-    if renamed and str(options.get("multiline")).lower() == "true":
-        return reader.csv(path, schema=checked.schema, enforceSchema=True)
-    return checked
+    if str(options.get("multiline")).lower() != "true":
+        return checked
+    # Spark renames empty and repeated columns, and in multi-line mode then takes its own names for
+    # a disagreement. For such files the headers are compared here.
+    records = spark.read.options(**options).csv(path, header=False)
+    if list(records.first() or []) == checked.columns:
+        return checked
+    if _headers_of(records).limit(2).count() > 1:
+        raise ValueError(f"the files in {path} do not all have the same header")
+    return reader.csv(path, schema=checked.schema, enforceSchema=True)
+
+
+def _headers_of(records: DataFrame) -> DataFrame:
+    """The distinct first records of files that are each read by one task."""
+    place = F.monotonically_increasing_id().alias("place")
+    fields = F.array(*records.columns).alias("fields")
+    by_file = records.select("_metadata.file_path", place, fields).groupBy("file_path")
+    return by_file.agg(F.min_by("fields", "place")).drop("file_path").distinct()
 
 
 def read_comments_csv(
@@ -37,15 +54,18 @@ def read_comments_csv(
     return spread(read_csv(spark, path, options).select(*INPUT_COLUMNS))
 
 
-def read_ranking_text(spark: SparkSession, path: str) -> DataFrame:
-    """A written ranking exactly as it is spelled in its files."""
-    return read_csv(spark, path, MULTILINE).select(*RANKING_COLUMNS)
+def read_ranking_text(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
+    """A written ranking exactly as it is spelled in its files.
+
+    ``by_line`` lets many tasks read one file, but is right only if no value holds a line break.
+    """
+    return read_csv(spark, path, {} if by_line else MULTILINE).select(*RANKING_COLUMNS)
 
 
-def read_ranking(spark: SparkSession, path: str) -> DataFrame:
+def read_ranking(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """A written ranking with its column types restored."""
     typed = [F.col(name).cast(kind) for name, kind in RANKING_TYPES.items()]
-    return read_ranking_text(spark, path).select(*typed)
+    return read_ranking_text(spark, path, by_line).select(*typed)
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:

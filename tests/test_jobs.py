@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from forumlex.__main__ import main
 from forumlex.jobs import backfill, sample, store
 from forumlex.operators import ranking
+from forumlex.operators.cleaning import kept_comments
 from forumlex.operators.sampling import sample_comments
 from forumlex.schema import RANKING_COLUMNS
 from forumlex.sources.csv_files import MULTILINE, csv_writer, read_csv, read_ranking
 from forumlex.sources.tables import read_table
-from tests.support import assert_matches_statement, assert_same_rows, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, configured, rows_of
 
 COMMENTS = """\
 year,id,body,subreddit,score
@@ -156,6 +157,21 @@ def test_building_the_store_twice_doubles_nothing(spark, run, tmp_path, awkward_
     assert (tmp_path / "store" / "comments" / "year=2020").is_dir()
 
 
+@pytest.mark.parametrize("job", [["top-words"], ["baseline"], ["dump-top-words", "--lenient"]])
+def test_a_line_with_very_many_fields_stops_no_job(run, tmp_path, job):
+    (tmp_path / "datasets" / "sample.csv").write_text(COMMENTS + "x," * 21_000)
+    assert run(*job, "datasets", "result") == 0
+    assert only_file(tmp_path / "result") == RANKING
+
+
+def test_results_can_be_written_by_many_tasks_and_compared_by_line(spark, run, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert run("dump-top-words", "datasets", "dumped", "--many-files") == 0
+        assert run("cross-check", "datasets", "checked", "--many-files") == 0
+    assert all(len([*tmp_path.glob(f"{name}/*.csv")]) > 1 for name in ("dumped", "checked/main"))
+    assert run("compare", "dumped", "checked/main", "--by-line") == 0
+
+
 def test_the_backfill_writes_a_sorted_folder_per_year(run, tmp_path):
     run("backfill", "datasets", "by-year")
     assert only_file(tmp_path / "by-year/years/for_year=2021") == [RANKING[0], *RANKING[2:]]
@@ -177,7 +193,9 @@ def test_a_stopped_backfill_resumes(spark, tmp_path, awkward_tables, monkeypatch
     half_written.parent.mkdir()
     half_written.write_text("year,subreddit\n2021,gar")
 
-    summary = backfill.run(raw, str(tmp_path))
+    with pytest.raises(ValueError, match="top_n = 10"):
+        backfill.run(raw, str(tmp_path), top_n=1)
+    summary = backfill.run(raw.where("boolean(raise_error('read again'))"), str(tmp_path))
     assert_matches_statement(summary, "top_words_yearly_backfill", awkward_tables)
     assert finished and all(part.stat().st_mtime_ns == time for part, time in finished.items())
     assert not half_written.exists()
@@ -204,7 +222,9 @@ def test_a_sample_has_all_rows_of_its_ids_and_can_be_ranked(spark, run, tmp_path
     run("sample", table, "second", "--fraction", "0.3", "--seed", "4")
     written = read_csv(spark, str(tmp_path / "second"), MULTILINE)
     assert sorted(int(row.comment_id) for row in written.collect()) == sorted(ids)
-    assert run("top-words", "second", "result", "--multiline") == 0
+    assert run("top-words", "second", "result") == 0
+    expected = rows_of(ranking.top_words(kept_comments(drawn)))
+    assert_same_rows(read_ranking(spark, str(tmp_path / "result")), expected)
 
 
 def test_a_report_is_written_as_parquet(spark, run, tmp_path, awkward_tables):

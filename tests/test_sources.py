@@ -11,7 +11,7 @@ from forumlex.sources import paths
 from forumlex.sources.batch_tables import BatchTable, CountTable, KeyedTable
 from forumlex.sources.csv_files import MULTILINE, csv_writer, read_comments_csv, read_csv
 from forumlex.sources.lines import read_lines
-from forumlex.sources.scratch import materialize, shared_folder
+from forumlex.sources.scratch import materialize, materialize_step, shared_folder
 from tests.support import assert_same_rows, configured
 
 SCHEMA = "key string, value bigint"
@@ -58,10 +58,11 @@ def test_columns_are_found_under_unusual_headers(spark, tmp_path, text, options)
 
 
 @pytest.mark.parametrize("options", [{}, MULTILINE])
-def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path, options):
-    (tmp_path / "a.csv").write_text("subreddit,body,score,year\ngarden,roses,1,2020")
-    (tmp_path / "b.csv").write_text("body,subreddit,score,year\nroses,garden,1,2020")
-    with pytest.raises(Py4JJavaError, match="header"):
+@pytest.mark.parametrize("extra", ["", ",", ",extra4"])
+def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path, options, extra):
+    (tmp_path / "a.csv").write_text(f"subreddit,body,score,year{extra}\ngarden,roses,1,2020")
+    (tmp_path / "b.csv").write_text(f"body,subreddit,score,year{extra}\nroses,garden,1,2020")
+    with pytest.raises((Py4JJavaError, ValueError), match="header"):
         read_comments_csv(spark, str(tmp_path), options).collect()
 
 
@@ -81,6 +82,25 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_a_step_keeps_its_result_and_removes_its_other_tables(spark):
+    files = []
+
+    def doubled():
+        numbers = materialize(spark.range(3), "numbers")
+        files.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS twice")
+
+    assert_same_rows(materialize_step(spark, "doubled", doubled), [(0,), (2,), (4,)])
+    assert files and not any(paths.exists(spark, name) for name in files)
+
+
+def test_a_single_machine_falls_back_on_its_warehouse(monkeypatch):
+    monkeypatch.delenv("FORUMLEX_SCRATCH", raising=False)
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"}, sparkContext=context)
+    assert shared_folder(session) == "/tables"
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
