@@ -7,6 +7,7 @@ from forumlex.jobs import (
     backfill,
     baseline,
     compare,
+    concordance,
     cross_check,
     dump_top_words,
     report,
@@ -27,6 +28,7 @@ JOBS = {
     "store": store,
     "backfill": backfill,
     "sample": sample,
+    "concordance": concordance,
     "update": update,
     "stream": stream,
     "report": report,

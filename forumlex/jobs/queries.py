@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlex.jobs import backfill, dump_top_words, sample, store
+from forumlex.jobs import backfill, concordance, dump_top_words, sample, store
 from forumlex.sources.csv_files import read_ranking
 from forumlex.sources.scratch import scratch_path
-from forumlex.sources.tables import read_comments, read_dump_lines, read_table
+from forumlex.sources.tables import read_comments, read_dump_lines, read_table, read_word_list
 
 
 def dump_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,16 @@ def clean_comment_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ranking year by year and describe what each year's folder holds."""
-    return backfill.run(read_table(spark, data_dir, "forum_comments"), scratch_path(spark, "years"))
+    return backfill.run(read_comments(spark, data_dir), scratch_path(spark, "years"))
 
 
 def development_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return all rows of one comment in twenty."""
     return sample.run(read_table(spark, data_dir, "forum_comments"), scratch_path(spark, "sample"))
+
+
+def word_concordance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the comments, then list every use of the watched terms with its context."""
+    index = scratch_path(spark, "concordance")
+    concordance.build_index(read_comments(spark, data_dir), index)
+    return concordance.search(index, read_word_list(spark, data_dir, "watch"))
