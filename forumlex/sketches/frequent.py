@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.operators.counting import tally_words, words_of
-from forumlex.operators.ranking import top_of_tallies
+from forumlex.operators.counting import words_of
+from forumlex.plans.joins import lookup
+from forumlex.plans.top_k import group_window, top_per_group
 from forumlex.schema import DEFAULT_TOP_N, GROUP
 from forumlex.sources.scratch import materialize
 
@@ -31,7 +32,8 @@ def approx_top_words(
     """Each group's top words by ``estimated_occurrences``.
 
     In a large group where hardly any word stands out, the sketch cannot name enough of them.
-    Such groups, if there are any, are counted exactly in a second pass.
+    Every other word is then rarer than the sketch's error, so any will do: the list is filled up
+    with the group's first words in the alphabet, at an estimate of 1.
     """
     entries = F.transform(
         "frequent", lambda entry: F.struct((-entry["count"]).alias("rarity"), entry["item"])
@@ -44,17 +46,16 @@ def approx_top_words(
     )
     named_tokens = F.aggregate("frequent.rarity", F.lit(0).cast("bigint"), lambda n, x: n - x)
     is_full = (F.size("frequent") >= top_n) | (named_tokens == F.col("total_tokens"))
-    listed = sketched.where(is_full).select("*", F.posexplode("frequent").alias("index", "entry"))
-    ranking = listed.select(
-        *GROUP,
-        F.col("entry.item").alias("word"),
-        (-F.col("entry.rarity")).alias("estimated_occurrences"),
-        "total_tokens",
-        (F.col("index") + 1).alias("rank"),
+    named = sketched.select("*", F.inline("frequent")).selectExpr(
+        *GROUP, "total_tokens", "item AS word", "-rarity AS estimate"
     )
-    flat = sketched.where(~is_full)
-    if flat.isEmpty():
-        return ranking
-    tallies = tally_words(comments.join(flat, list(GROUP), "left_semi"), GROUP)
-    exact = top_of_tallies(tallies, top_n, GROUP)
-    return ranking.union(exact.select(*GROUP, "word", "occurrences", "total_tokens", "rank"))
+    flat = sketched.where(~is_full).select(*GROUP, "total_tokens")
+    if not flat.isEmpty():
+        words = words_of(lookup(comments, flat, GROUP), *flat.columns)
+        placed = words.withColumn("place", F.dense_rank().over(group_window(GROUP, ["word"])))
+        spare = placed.where(F.col("place") <= top_n).select(*flat.columns, "word", F.lit(1))
+        by_word = named.union(spare).groupBy(*flat.columns, "word")
+        named = by_word.agg(F.max("estimate").alias("estimate"))
+    ranked = top_per_group(named, GROUP, [F.desc("estimate"), "word"], top_n)
+    estimate = F.col("estimate").alias("estimated_occurrences")
+    return ranked.select(*GROUP, "word", estimate, "total_tokens", "rank")
