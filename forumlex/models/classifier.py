@@ -2,69 +2,89 @@
 
 There is a class for every subreddit and a feature for every word, far too many for a dense model
 in one process. So the model is a sparse table: training is an aggregation, predicting a join.
+
+A common word has a count in nearly every subreddit. To spare a comment from meeting them all, the
+subreddits are filed in blocks of similar size, and a block is opened only if the best counts in it
+could beat the leader (after Ding and Suel's block-max indexes, 2011). That cannot change a winner.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.plans.joins import lookup
+from forumlex.plans.joins import lookup, lookup_stored
 from forumlex.plans.top_k import first_per_group
+from forumlex.plans.windows import with_rank
 from forumlex.sources.scratch import materialize, with_row_ids
 
 # A subreddit's word distribution is this much its own; the rest is the forum's (Jelinek-Mercer).
 OWN_WEIGHT = 0.2
 
-# A word is evidence for the subreddits that hold at least this share of its uses, so for at most
-# a hundred. To the others it is an ordinary word of the forum.
-MIN_SHARE = 0.01
-
 
 @dataclass(frozen=True)
 class SubredditClassifier:
-    """``evidence`` has a row per word; ``fallback`` is the guess when no word is known."""
+    """The ``votes`` per word and block, their ``peaks`` per word, and a guess for unknown words."""
 
-    evidence: DataFrame
+    votes: DataFrame
+    peaks: DataFrame
     fallback: str | None
 
     @classmethod
-    def fit(cls, comments: DataFrame, min_share: float = MIN_SHARE) -> "SubredditClassifier":
+    def fit(cls, comments: DataFrame) -> "SubredditClassifier":
         """Learn from kept comments. A word counts once per comment, which blunts spam."""
         counts = materialize(
             comments.select("subreddit", _distinct_words()).groupBy("subreddit", "word").count(),
             "counts",
         )
         sizes = materialize(counts.groupBy("subreddit").agg(F.sum("count").alias("size")), "sizes")
+        by_size = [F.desc("size"), "subreddit"]
+        classes = with_rank(sizes, [], by_size, total="size").select(
+            "subreddit",
+            F.floor((F.col("rank") - 1) / (math.isqrt(sizes.count()) + 1)).alias("block"),
+            (F.col("size") / F.col("total")).alias("prior"),
+        )
         usage = counts.groupBy("word").agg(F.sum("count").alias("uses"))
-        share = F.col("count") / F.col("uses")
-        prior = F.col("size") / sizes.agg(F.sum("size")).scalar()
-        telling = lookup(counts, usage, ["word"]).where(share >= min_share).join(sizes, "subreddit")
+        lift = F.col("count") / F.col("uses") / F.col("prior")
         vote = F.struct(
-            F.col("subreddit").alias("predicted_subreddit"),
-            _points(F.log1p(OWN_WEIGHT / (1 - OWN_WEIGHT) * share / prior)).alias("points"),
-            _points(F.log(prior)).alias("prior_points"),
+            F.col("subreddit").alias("choice"),
+            _points(F.log1p(OWN_WEIGHT / (1 - OWN_WEIGHT) * lift)).alias("points"),
+            _points(F.log("prior")).alias("prior_points"),
         )
-        votes = telling.select("word", vote.alias("vote"))
-        evidence = votes.groupBy("word").agg(F.collect_list("vote").alias("votes"))
-        largest = sizes.orderBy(F.desc("size"), "subreddit").first()
-        return cls(materialize(evidence, "evidence"), largest and largest.subreddit)
+        cells = lookup(lookup(counts, usage, ["word"]), classes, ["subreddit"])
+        votes = cells.groupBy("word", "block").agg(F.collect_list(vote).alias("votes"))
+        votes = materialize(votes, "votes")
+        highest = (F.array_max(f"votes.{name}").alias(name) for name in ("points", "prior_points"))
+        peak = F.struct(F.col("block").alias("choice"), *highest)
+        peaks = votes.groupBy("word").agg(F.collect_list(peak).alias("votes"))
+        largest = sizes.orderBy(*by_size).first()
+        return cls(votes, materialize(peaks, "peaks"), largest and largest.subreddit)
 
     def predict(self, comments: DataFrame) -> DataFrame:
-        """Add ``predicted_subreddit``, which depends on nothing but the row's ``tokens``."""
+        """Add ``predicted_subreddit``: the likeliest of those that use any of the ``tokens``."""
         numbered = with_row_ids(comments, "_row")
-        # A comment's words come together before their votes are unpacked, not after.
-        totals = (
-            lookup(numbered.select("_row", _distinct_words()), self.evidence, ["word"])
-            .repartition("_row")
-            .select("_row", F.inline("votes"))
-            .groupBy("_row", "predicted_subreddit")
-            .agg((F.sum("points") + F.max("prior_points")).alias("_points"))
-        )
-        best = first_per_group(totals, ["_row"], [F.desc("_points"), "predicted_subreddit"])
-        guess = F.coalesce("predicted_subreddit", F.lit(self.fallback))
-        predicted = numbered.join(best, "_row", "left").withColumn("predicted_subreddit", guess)
-        return predicted.drop("_row", "_points")
+        words = lookup_stored(numbered.select("_row", _distinct_words()), self.peaks, ["word"])
+        bounds = materialize(_totals(words).toDF("_row", "block", "bound"), "bounds")
+        promising = first_per_group(bounds, ["_row"], [F.desc("bound"), "block"])
+        leaders = self._winners(numbered, promising.union(bounds.where("block = 0")).distinct())
+        contenders = bounds.join(leaders, "_row").where("bound >= _points")
+        guess = F.coalesce("choice", F.lit(self.fallback)).alias("predicted_subreddit")
+        winners = numbered.select("_row").join(self._winners(numbered, contenders), "_row", "left")
+        return numbered.join(winners.select("_row", guess), "_row").drop("_row")
+
+    def _winners(self, numbered: DataFrame, visits: DataFrame) -> DataFrame:
+        """Each comment's best subreddit within the blocks that it visits."""
+        asking = visits.select("_row", "block").join(numbered.select("_row", "tokens"), "_row")
+        words = materialize(asking, "visits").select("_row", "block", _distinct_words())
+        totals = _totals(lookup_stored(words, self.votes, ["word", "block"]))
+        return first_per_group(totals, ["_row"], [F.desc("_points"), "choice"])
+
+
+def _totals(words: DataFrame) -> DataFrame:
+    # A comment's words come together before their votes are unpacked, not after.
+    votes = words.repartition("_row").select("_row", F.inline("votes")).groupBy("_row", "choice")
+    return votes.agg((F.sum("points") + F.max("prior_points")).alias("_points"))
 
 
 def _distinct_words() -> Column:

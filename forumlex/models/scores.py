@@ -1,21 +1,24 @@
-"""Predicts how a comment will score, by ridge regression on its words, subreddit and year."""
+"""Predicts how a comment will score, by ridge regression on its words, subreddit and year.
+
+Every feature has its own row in a table of weights, so none collide and no process holds them all.
+The normal equations are solved by preconditioned conjugate gradients, with one join per step.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.functions.numbers import is_finite, signed_log
-from forumlex.sources.scratch import materialize
-
-# Features are hashed, so the model has this size whatever the vocabulary.
-FEATURES = 2**16
+from forumlex.plans.joins import lookup, repeated_lookups
+from forumlex.sources.scratch import materialize, with_row_ids
 
 # A word's effect is halved if it rests on this many comments, and shrunk less the more there are.
 PRIOR_COMMENTS = 50
 
+# The search ends when a step gains less than this share of what all steps have gained.
+_LEAST_GAIN = 0.002
+
 
 def with_log_score(comments: DataFrame) -> DataFrame:
     """The comments with a finite score, and that score on a signed logarithmic scale."""
@@ -24,40 +27,74 @@ def with_log_score(comments: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ScoreModel:
-    """``regression`` is None if there was nothing to learn from; every prediction is then 0."""
+    """The ``mean`` score and a ``weight`` per ``feature``; all 0 if there was nothing to learn."""
 
-    regression: LinearRegressionModel | None
+    mean: float
+    weights: DataFrame
 
     @classmethod
     def fit(cls, comments: DataFrame, iterations: int = 20) -> "ScoreModel":
         """Learn ``log_score`` from kept comments."""
-        examples = materialize(_with_features(comments).select("features", "log_score"), "examples")
-        count = examples.count()
-        if not count:
-            return cls(None)
-        ridge = LinearRegression(
-            labelCol="log_score",
-            predictionCol="predicted_log_score",
-            solver="l-bfgs",
-            maxIter=iterations,
-            regParam=PRIOR_COMMENTS / count,
-            standardization=False,
+        examples = with_row_ids(comments.select("log_score", _features()), "_row")
+        mean = examples.agg(F.avg("log_score")).first()[0] or 0.0
+        entries = examples.select("_row", "log_score", F.explode("features").alias("feature"))
+        sums = entries.groupBy("feature").agg(
+            (F.count("*") + PRIOR_COMMENTS).alias("scale"),
+            F.sum(F.col("log_score") - mean).alias("residual"),
         )
-        return cls(ridge.fit(examples))
+        start = {"weight": F.lit(0.0), "direction": F.col("residual") / F.col("scale")}
+        state, gained = materialize(sums.withColumns(start), "weights"), 0.0
+        with repeated_lookups(entries.drop("log_score"), "feature") as entries_with:
+            for _ in range(iterations):
+                state, gain = _step(state, entries_with(state.select("feature", "direction")))
+                gained += gain
+                if gain <= _LEAST_GAIN * gained:
+                    break
+        return cls(mean, state.select("feature", "weight"))
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``predicted_log_score``."""
-        if self.regression is None:
-            return comments.withColumn("predicted_log_score", F.lit(0.0))
-        return self.regression.transform(_with_features(comments)).drop("terms", "features")
+        numbered = with_row_ids(comments, "_row")
+        entries = numbered.select("_row", F.explode(_features()).alias("feature"))
+        # Whole billionths, whose sum does not depend on the order of adding.
+        effect = F.sum((F.col("weight") * 1e9).cast("bigint")) / 1e9
+        known = lookup(entries, self.weights, ["feature"]).groupBy("_row").agg(effect.alias("_sum"))
+        predicted = self.mean + F.coalesce("_sum", F.lit(0.0))
+        joined = numbered.join(known, "_row", "left").withColumn("predicted_log_score", predicted)
+        return joined.drop("_row", "_sum")
+
+
+def _step(state: DataFrame, entries: DataFrame) -> tuple[DataFrame, float]:
+    """Move the weights along their direction; return the new state and the fall in the loss."""
+    moves = entries.groupBy("_row").agg(
+        F.sum("direction").alias("move"), F.collect_list("feature").alias("features")
+    )
+    echoes = moves.select(F.explode("features").alias("feature"), "move").groupBy("feature").sum()
+    response = F.col("sum(move)") + PRIOR_COMMENTS * F.col("direction")
+    joined = state.join(echoes, "feature").select(*state.columns, response.alias("response"))
+    stored = materialize(joined, "weights")
+    products = ("residual * residual", "residual * response", "response * response")
+    sums = [*(f"sum({product} / scale)" for product in products), "sum(direction * response)"]
+    before, mixed, responses, curvature = stored.selectExpr(*sums).first()
+    if not curvature:
+        return state, 0.0
+    length = before / curvature
+    after = before - 2 * length * mixed + length**2 * responses
+    residual = F.col("residual") - length * F.col("response")
+    moved = {
+        "weight": F.col("weight") + length * F.col("direction"),
+        "residual": residual,
+        "direction": residual / F.col("scale") + after / before * F.col("direction"),
+    }
+    return stored.withColumns(moved).drop("response"), length * before
 
 
-def _with_features(comments: DataFrame) -> DataFrame:
+def _features() -> Column:
+    """A comment's distinct words, and labels that no word can equal for what else is known."""
     context = {
         "subreddit": F.col("subreddit"),
         "year": F.col("year"),
         "length": F.floor(F.log2(F.size("tokens"))),
     }
     labels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in context.items()]
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    return hashing.transform(comments.withColumn("terms", F.concat("tokens", F.array(*labels))))
+    return F.concat(F.array_distinct("tokens"), F.array(*labels)).alias("features")

@@ -1,100 +1,108 @@
-"""Topics by latent Dirichlet allocation, with Spark ML's online optimizer."""
+"""Topics as a mixture of unigrams (Nigam et al., 2000), fitted by tempered EM.
+
+That model suits texts as short as comments. Its weights are a table with a row per word, updated
+by joins over all comments, so no process holds the vocabulary and no word or comment is left out.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.operators.counting import mentions_of
+from forumlex.plans.barrier import with_columns_once
+from forumlex.plans.joins import lookup, repeated_lookups
+from forumlex.plans.top_k import top_per_group
 from forumlex.schema import GROUP
+from forumlex.sources.scratch import materialize, with_row_ids
 
-# Every task receives the model, a dense matrix of topics by words, so its width is fixed.
-VOCABULARY_SIZE = 10_000
-
-# A word in more than this share of all comments, and in more than this many, belongs to no topic.
-COMMON_SHARE = 0.02
-COMMON_COMMENTS = 100
-
-# The iterations add up to one pass over a large corpus, and to more over a small one.
-MIN_COMMENTS_PER_ITERATION = 10_000
+# The evidence of a comment is scaled down to that of so many words, so that it commits slowly.
+EVIDENCE_WORDS = 8
+# Each topic is credited with this many uses of every word, which keeps rare words from deciding.
+PRIOR_USES = 0.5
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``vocabulary`` lists the words that ``lda`` knows. Without any, there are no topics."""
+    """``uses`` has each ``word``'s expected uses in columns ``t0``, ``t1``, ... per topic."""
 
-    vocabulary: Sequence[str]
-    lda: LDAModel | None
+    uses: DataFrame
+    sizes: list[float]
 
     @classmethod
     def fit(
         cls,
         comments: DataFrame,
         topics: int = 12,
-        vocabulary_size: int = VOCABULARY_SIZE,
-        iterations: int = 20,
+        iterations: int = 12,
         seed: int = 1,
     ) -> "TopicModel":
-        """Learn from kept comments. They are read several times: pass a stored table."""
-        total = comments.count()
-        vocabulary = _topical_words(comments, total, vocabulary_size)
-        if not vocabulary:
-            return cls([], None)
-        lda = LDA(
-            k=topics,
-            maxIter=iterations,
-            subsamplingRate=min(1.0, max(1 / iterations, MIN_COMMENTS_PER_ITERATION / total)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        )
-        return cls(vocabulary, lda.fit(_with_features(comments, vocabulary)))
+        """Learn from kept comments. A word counts once per comment, which blunts spam."""
+        mentions, names = _mentions(comments), [f"t{number}" for number in range(topics)]
+        noise = [f"count * (1 + hash(word, '{name}', {seed}) / 1e10) AS {name}" for name in names]
+        model = cls._of(mentions.groupBy("word").count().selectExpr("word", *noise))
+        with repeated_lookups(mentions.select("_row", "word"), "word") as mentions_with:
+            for _ in range(iterations if all(model.sizes) else 0):
+                rated = mentions_with(model._evidence())
+                mixtures = model._mixtures(rated, words=F.collect_list("word"))
+                shared_out = mixtures.select(F.explode("words").alias("word"), *names)
+                model = cls._of(shared_out.groupBy("word").sum().toDF("word", *names))
+        return model
 
     def leading_words(self, count: int = 10) -> list[list[str]]:
-        """The most probable words of each topic."""
-        if self.lda is None:
-            return []
-        by_topic = self.lda.topicsMatrix().toArray().T
-        return [[self.vocabulary[word] for word in (-row).argsort()[:count]] for row in by_topic]
+        """The words that do most to set each topic apart from the forum as a whole."""
+        gains = F.array(*(F.col(name) * lift for name, lift in self._log_lifts().items()))
+        rated = self.uses.select("word", F.posexplode(gains).alias("topic", "gain"))
+        leaders = top_per_group(rated, ["topic"], [F.round("gain", 6).desc(), "word"], count)
+        rows = sorted(leaders.collect(), key=lambda row: row.rank)
+        return [[row.word for row in rows if row.topic == n] for n in range(len(self.sizes))]
 
     def shares(self, comments: DataFrame) -> DataFrame:
         """Per group and ``topic``: its ``leading_words`` and its mean ``share`` of a comment.
 
-        A group's shares add up to 1. A comment without a known word is spread evenly.
+        A group's shares add up to 1. A new comment without any known word has no say.
         """
-        labels = [" ".join(words) for words in self.leading_words()]
-        if self.lda is None:
-            inferred, mixture = comments, F.array().cast("array<double>")
-        else:
-            inferred = self.lda.transform(_with_features(comments, self.vocabulary))
-            mixture = vector_to_array("topicDistribution")
-        share = F.when(F.col("part") > 0, F.col("part")).otherwise(1 / max(len(labels), 1))
-        return (
-            inferred.select(*GROUP, F.posexplode(mixture).alias("index", "part"))
-            .groupBy(*GROUP, "index")
-            .agg(F.avg(share).alias("share"))
-            .select(
-                *GROUP,
-                (F.col("index") + 1).alias("topic"),
-                F.get(F.lit(labels).cast("array<string>"), "index").alias("leading_words"),
-                "share",
-            )
+        labels = F.lit([" ".join(words) for words in self.leading_words()])
+        rated = lookup(_mentions(comments), self._evidence(), ["word"])
+        mixtures = self._mixtures(rated, **{name: F.first(name) for name in GROUP})
+        means = mixtures.groupBy(*GROUP).agg(F.array(*map(F.avg, self._names)).alias("shares"))
+        return means.select(*GROUP, F.posexplode("shares").alias("index", "share")).select(
+            *GROUP,
+            (F.col("index") + 1).alias("topic"),
+            F.get(labels, "index").alias("leading_words"),
+            "share",
         )
 
-
-def _topical_words(comments: DataFrame, total: int, size: int) -> list[str]:
-    usage = mentions_of(comments).dropna().groupBy("word").count()
-    topical = usage.where(F.col("count") <= max(COMMON_SHARE * total, COMMON_COMMENTS))
-    return [row.word for row in topical.orderBy(F.desc("count"), "word").take(size)]
-
-
-def _with_features(comments: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """A word counts once per comment, which blunts spam."""
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        list(vocabulary), inputCol="tokens", outputCol="features", binary=True
-    )
-    return vectorizer.transform(comments)
+    @classmethod
+    def _of(cls, uses: DataFrame) -> "TopicModel":
+        stored = materialize(uses, "topics")
+        return cls(stored, [size or 0.0 for size in stored.groupBy().sum().first()])
+
+    @property
+    def _names(self) -> list[str]:
+        return self.uses.columns[1:]
+
+    def _log_lifts(self) -> dict[str, Column]:
+        """How much likelier a word is in each topic than in the forum."""
+        prior, uses = PRIOR_USES * len(self.sizes), " + ".join(self._names)
+        scales = (sum(self.sizes) / (size or 1) for size in self.sizes)
+        return {
+            name: F.expr(f"ln(({name} * {scale}D + {prior}D) / ({uses} + {prior}D))")
+            for name, scale in zip(self._names, scales)
+        }
+
+    def _evidence(self) -> DataFrame:
+        return self.uses.withColumns(self._log_lifts())
+
+    def _mixtures(self, rated: DataFrame, **carried: Column) -> DataFrame:
+        """Per comment, the probability of each topic and the ``carried`` aggregates."""
+        tempered = f"least(count(*), {EVIDENCE_WORDS})"
+        odds = (F.expr(f"exp(avg({name}) * {tempered}) AS {name}") for name in self._names)
+        others = (value.alias(name) for name, value in carried.items())
+        summed = rated.groupBy("_row").agg(*odds, *others)
+        totalled = with_columns_once(summed, {"total": F.expr(" + ".join(self._names))})
+        return totalled.selectExpr(*carried, *(f"{name} / total AS {name}" for name in self._names))
+
+
+def _mentions(comments: DataFrame) -> DataFrame:
+    numbered = with_row_ids(comments.select(*GROUP, "tokens"), "_row")
+    return numbered.select("_row", *GROUP, F.explode(F.array_distinct("tokens")).alias("word"))

@@ -1,11 +1,18 @@
 """Joins that assume nothing about the size of either side or of any key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.plans.partitioning import broadcast_limit, salt, salt_count, shuffle_partitions
+from forumlex.plans.partitioning import (
+    broadcast_limit,
+    cached,
+    salt,
+    salt_count,
+    shuffle_partitions,
+)
 from forumlex.sources.scratch import materialize, stored_bytes
 
 ROWS_PER_TILE = 1_000
@@ -55,12 +62,25 @@ def lookup_stored(
     if fits_broadcast(stored, max_bytes):
         return detail.join(F.broadcast(stored), keys, how)
 
-    hot = F.broadcast(_hot_keys(detail, keys))
-    stripes = F.coalesce("_stripes", F.lit(1))
-    striped = detail.join(hot, keys, "left").withColumn("_stripe", _own_stripe(detail, stripes))
-    copies = stored.join(hot, keys, "left").withColumn("_stripe", _every_stripe(stripes))
-    joined = striped.join(copies.drop("_stripes").hint("merge"), [*keys, "_stripe"], how)
-    return joined.drop("_stripe", "_stripes")
+    hot = _hot_keys(detail, keys)
+    copies = _copied_to_stripes(stored, hot, keys).hint("merge")
+    return _striped(detail, hot, keys).join(copies, [*keys, "_stripe"], how).drop("_stripe")
+
+
+@contextmanager
+def repeated_lookups(detail: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins the stored table ``detail`` with one summary after another.
+
+    ``detail`` is striped and shuffled once and then cached, so that only the summaries move.
+    """
+    hot, width = _hot_keys(detail, [key]), shuffle_partitions(detail.sparkSession)
+    with cached(_striped(detail, hot, [key]).repartition(width, key, "_stripe")) as fixed:
+
+        def join(summary: DataFrame) -> DataFrame:
+            copies = _copied_to_stripes(summary, hot, [key]).hint("shuffle_hash")
+            return fixed.join(copies, [key, "_stripe"]).drop("_stripe")
+
+        yield join
 
 
 def series_for(words: DataFrame, periods: DataFrame) -> DataFrame:
@@ -133,6 +153,18 @@ def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(sizes.select(*keys, stripes.alias("_stripes")).where("_stripes > 1"), "hot")
 
 
+def _striped(detail: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    stripe = _own_stripe(detail, F.coalesce("_stripes", F.lit(1)))
+    marked = detail.join(F.broadcast(hot), keys, "left")
+    return marked.withColumn("_stripe", stripe).drop("_stripes")
+
+
+def _copied_to_stripes(summary: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    marked = summary.join(F.broadcast(hot), keys, "left")
+    copies = marked.withColumn("_stripe", _every_stripe(F.coalesce("_stripes", F.lit(1))))
+    return copies.drop("_stripes")
+
+
 def _own_stripe(frame: DataFrame, stripes: Column) -> Column:
     return F.pmod(F.xxhash64(*frame.columns), stripes)
 

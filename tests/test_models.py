@@ -2,11 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
+from forumlex.corpus import read_kept
 from forumlex.models import queries
-from forumlex.models.classifier import SubredditClassifier
+from forumlex.models.classifier import OWN_WEIGHT, SubredditClassifier
 from forumlex.models.held_out import split_held_out
 from forumlex.models.scores import ScoreModel, with_log_score
 from forumlex.models.topics import TopicModel
@@ -59,7 +61,8 @@ def test_the_score_model_finds_the_word_that_scores(spark, themed):
     rows = [(2020, "theme0", 0.0, WORDS[start:][:5]) for start in (0, 1)]
     unseen = kept_frame(spark, [*rows, (-1, "unseen", 0.0, ["unseen"])])
     predicted = ScoreModel.fit(with_log_score(themed)).predict(unseen).collect()
-    with_word, without_word, unknown = (row.predicted_log_score for row in predicted)
+    by_first_word = {row.tokens[0]: row.predicted_log_score for row in predicted}
+    with_word, without_word, unknown = map(by_first_word.get, [*WORDS[:2], "unseen"])
     assert with_word > without_word + 1
     assert math.isfinite(unknown)
 
@@ -74,7 +77,7 @@ def test_models_cope_with_next_to_no_training_data(spark, training_rows, subredd
 
 
 def test_topics_recover_the_planted_themes(themed):
-    model = TopicModel.fit(themed, topics=16, vocabulary_size=len(THEME_OF))
+    model = TopicModel.fit(themed, topics=16)
     shares = model.shares(themed).toPandas()
     assert list(shares.groupby("subreddit")["share"].sum()) == pytest.approx([1] * 9)
     topic_theme = shares["leading_words"].str.split().str[0].map(THEME_OF)
@@ -86,3 +89,58 @@ def test_closest_words_come_from_the_same_theme(themed):
     neighbours = closest_words(word_vectors(themed)).collect()
     assert len(neighbours) == 5 * len(THEME_OF)
     assert all(THEME_OF[row.word] == THEME_OF[row.neighbour] for row in neighbours)
+
+
+def test_skipping_blocks_of_subreddits_never_changes_the_winner(spark):
+    rng = random.Random(10)
+    rows = [(f"forum{n}", ["shared", *rng.sample(WORDS[:80], n % 9)]) for n in [*range(150)] * 3]
+    rows += [("largest", rng.sample(WORDS[:80], 4)) for _ in range(300)]
+    counts = Counter((name, word) for name, words in rows for word in words)
+    sizes, uses = (Counter(cell[side] for cell in counts.elements()) for side in (0, 1))
+
+    def log_odds(name, words):
+        prior, odds = sizes[name] / sizes.total(), OWN_WEIGHT / (1 - OWN_WEIGHT)
+        evidence = sum(math.log1p(odds * counts[name, w] / uses[w] / prior) for w in words)
+        return math.log(prior) + evidence if evidence else -math.inf
+
+    texts = [["shared"], *(rng.sample(WORDS[:80], rng.randint(1, 7)) for _ in range(200))]
+    model = SubredditClassifier.fit(kept_frame(spark, [(0, name, 0.0, own) for name, own in rows]))
+    predicted = model.predict(kept_frame(spark, [(0, "", 0.0, text) for text in texts])).collect()
+    assert len(predicted) == len(texts)
+    for row in predicted:
+        best = max(log_odds(name, row.tokens) for name in sizes)
+        assert log_odds(row.predicted_subreddit, row.tokens) == pytest.approx(best, abs=1e-4)
+
+
+@pytest.fixture(scope="module")
+def long_tailed(spark):
+    """12,000 words that are each used eight times, and a theme of ten that are rarer still."""
+    rng, rows = random.Random(11), []
+    for _ in range(8):
+        words = [f"word{n}" for n in rng.sample(range(12_000), 12_000)]
+        rows += [(0, "general", 0.0, ["everywhere", *words[n::1000]]) for n in range(1000)]
+    rare = [f"rare{n}" for n in range(10)]
+    rows += [(0, "niche", 0.0, rng.sample(rare, 10)) for _ in range(6)]
+    return materialize(kept_frame(spark, rows), "long-tailed")
+
+
+def test_topics_use_every_word_and_find_a_theme_among_the_rarest(long_tailed):
+    model = TopicModel.fit(long_tailed, topics=4, iterations=8)
+    assert model.uses.count() == 12_011
+    assert sum(model.sizes) == pytest.approx(8 * 13_000 + 60)
+    niche = model.shares(long_tailed).where("subreddit = 'niche'")
+    assert max(row.share for row in niche.collect()) > 0.9
+
+
+def test_every_word_has_neighbours_and_the_rarest_find_each_other(long_tailed):
+    neighbours = closest_words(word_vectors(long_tailed)).toPandas()
+    assert list(neighbours["word"].value_counts()) == [5] * 12_011
+    of_rare = neighbours[neighbours["word"].str.startswith("rare")]
+    assert of_rare["neighbour"].str.startswith("rare").all()
+
+
+def test_every_word_of_the_sample_that_has_company_has_neighbours(spark, small_tables):
+    comments = (set(row.tokens) for row in read_kept(spark, small_tables).collect())
+    in_company = set().union(*(words for words in comments if len(words) > 1))
+    neighbours = queries.word_neighbours(spark, small_tables).collect()
+    assert {row.word for row in neighbours} == in_company

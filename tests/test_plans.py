@@ -6,10 +6,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from forumlex.plans.joins import join_in_tiles, lookup, series_for, threshold_join
+from forumlex.plans.joins import (
+    fits_broadcast,
+    join_in_tiles,
+    lookup,
+    repeated_lookups,
+    series_for,
+    threshold_join,
+)
 from forumlex.plans.partitioning import broadcast_limit, cached, spread
 from forumlex.plans.top_k import top_per_group
 from forumlex.plans.windows import with_group_totals, with_rank, with_sum_before
+from forumlex.sources.scratch import materialize
 from tests.support import assert_same_rows, configured, rows_of
 
 
@@ -84,6 +92,29 @@ def test_a_lookup_within_the_broadcast_limit_shuffles_nothing(spark, skewed, cap
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_repeated_lookups_split_a_hub_and_move_only_the_summaries(skewed, capsys):
+    with repeated_lookups(skewed, "key") as joined_with:
+        for summary in (skewed.groupBy("key").count(), skewed.groupBy("key").max("item")):
+            found = joined_with(summary)
+            assert_same_rows(found, rows_of(skewed.join(summary, "key")))
+            assert largest_task_share(found) < 0.3
+        joined_with(summary).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("InMemoryTableScan")[0]
+
+
+def test_a_table_that_compresses_well_is_not_taken_for_small(spark):
+    zeros = materialize(spark.range(1_000_000).select(F.lit(0)), "zeros")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        assert not fits_broadcast(zeros)
+        assert fits_broadcast(zeros, max_bytes=2**25)
+
+
+def test_a_key_is_cut_into_as_many_tiles_as_it_needs(spark):
+    sized = spark.range(100).selectExpr("0 AS key", "100 AS rows", "id")
+    tiled = join_in_tiles(sized, sized.toDF("key", "rows", "other"), ["key"], "rows", 1)
+    assert tiled.distinct().count() == tiled.count() == 100**2
+
+
 def test_a_join_in_tiles_forms_each_match_once(skewed):
     sized = skewed.where("item < 100").withColumn("rows", F.lit(75))
     left, right = sized.drop("value"), sized.selectExpr("key", "rows", "item AS other")
