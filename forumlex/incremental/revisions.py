@@ -21,9 +21,7 @@ from forumlex.operators.ranking import relative_frequency
 from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS
 from forumlex.sources.batch_tables import CountTable, KeyedTable
 from forumlex.sources.scratch import materialize
-
-# In a ledger below this size, recounting all affected groups is quicker than sorting them out.
-SMALL_LEDGER_BYTES = 16 * 2**20
+from forumlex.sources.settings import require_settings
 
 _ACTIVITY = "year int, subreddit string, comments bigint, avg_score double, total_tokens bigint"
 
@@ -38,7 +36,9 @@ class RevisedResult(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self._versions = CommentVersions(spark, f"{path}/versions", self.version_schema)
-        self._ledger = CountTable(spark, f"{path}/ledger", self.ledger_schema, self.ledger_keys)
+        self._ledger = CountTable(
+            spark, f"{path}/ledger", self.ledger_schema, self.ledger_keys, apart=F.isnull("score")
+        )
         self._result = KeyedTable(spark, f"{path}/result", self.result_schema, GROUP)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
@@ -48,8 +48,10 @@ class RevisedResult(ABC):
         self._versions.apply(batch, self._as_versions(rows))
         self._ledger.write(batch, self._entries(self._versions.changes(batch)))
         entries = self._ledger.read_batch(batch)
-        affected = entries.where(F.isnotnull("score")).select(*GROUP)
-        self._result.write(batch, self._refreshed(affected, entries), clear=affected)
+        scored = F.isnotnull("score")
+        affected = materialize(entries.where(scored).select(*GROUP).distinct(), "groups")
+        activity = _activity(self._ledger.read(only=affected).where(scored))
+        self._result.write(batch, self._refreshed(activity, affected, entries), clear=affected)
 
     def read(self) -> DataFrame:
         """The published result. Groups without a kept comment have no rows."""
@@ -63,17 +65,17 @@ class RevisedResult(ABC):
     def _entries(self, changes: DataFrame) -> DataFrame:
         """The ledger entries for added and replaced versions."""
 
-    @abstractmethod
-    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
-        """The result rows of ``groups``, which may repeat, once the ledger has ``entries``."""
+    def _refreshed(self, activity: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        """The result rows of ``groups``, given their ``activity`` and the batch's ``entries``."""
+        return activity
 
 
 class RevisedRanking(RevisedResult):
     """The top-word ranking.
 
-    Only the versions that a batch adds or replaces are tokenized. In a large ledger, a group's
-    whole vocabulary is summed up again only if its shortlist no longer settles the top words.
-    ``top_n`` must stay the same for the life of the tables under ``path``.
+    Only the versions that a batch adds or replaces are tokenized. A group's whole vocabulary is
+    summed up again only if its shortlist no longer settles the top words. Tables that were begun
+    with another ``top_n`` are refused.
     """
 
     version_schema = (
@@ -92,12 +94,11 @@ class RevisedRanking(RevisedResult):
         path: str,
         top_n: int = DEFAULT_TOP_N,
         runners_up: int = shortlists.RUNNERS_UP,
-        small_ledger_bytes: int = SMALL_LEDGER_BYTES,
     ):
+        require_settings(spark, path, top_n=top_n)
         super().__init__(spark, path)
         self._top_n = top_n
         self._runners_up = runners_up
-        self._small_ledger_bytes = small_ledger_bytes
 
     def read(self) -> DataFrame:
         words = shortlists.top_entries(super().read(), self._top_n)
@@ -111,15 +112,12 @@ class RevisedRanking(RevisedResult):
             F.sum(F.when(is_total, sign).otherwise(0)).alias("comments"),
         )
 
-    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
-        if self._ledger.size_in_bytes() < self._small_ledger_bytes:
-            lists = shortlists.draw_up(self._word_counts(groups), self._top_n, runners_up=0)
-        elif self._result.is_new():
+    def _refreshed(self, activity: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame:
+        if self._result.is_new():
             lists = shortlists.draw_up(self._word_counts(), self._top_n, self._runners_up)
         else:
             lists = self._advanced(groups, entries)
-        by_score = self._ledger.read(only=groups).where(F.isnull("word"))
-        return _activity(by_score).join(lists, list(GROUP))
+        return activity.join(lists, list(GROUP))
 
     def _advanced(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
         listed, changes = self._result.read(only=groups), entries.dropna(subset="word")
@@ -153,9 +151,6 @@ class RevisedActivity(RevisedResult):
             F.sum("sign").alias("comments"),
         )
 
-    def _refreshed(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
-        return _activity(self._ledger.read(only=groups))
-
 
 def _activity(by_score: DataFrame) -> DataFrame:
     return by_score.groupBy(*GROUP).agg(

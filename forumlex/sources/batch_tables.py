@@ -4,6 +4,7 @@ A batch goes to a partition of its own and counts only once its marker file exis
 writes no more than what changed, a half-written batch is invisible, and a replayed one is skipped.
 Now and then the batches are folded into a snapshot, which keeps reading cheap. Partitions older
 than the last two snapshots are no longer read; removing their data is left to the storage's owner.
+Files are sorted by key, so that a read of some keys skips the pages of all others.
 
 A table has one writer at a time, and batch numbers must rise.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forumlex.plans.pruning import SMALL_PAGES, narrowed_to
 from forumlex.sources import paths
 
 SNAPSHOT_EVERY = 16
@@ -41,10 +43,6 @@ class BatchTable:
         """Whether the table has yet to take its first batch."""
         return not self._batches
 
-    def size_in_bytes(self) -> int:
-        """The size of all the table's files."""
-        return paths.size_in_bytes(self.spark, self.path)
-
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless the table already holds it."""
         if self.holds(batch):
@@ -63,7 +61,7 @@ class BatchTable:
         return self._scan([self._folder("change", batch)]).drop("batch")
 
     def _commit(self, folder: str, rows: DataFrame) -> None:
-        rows.select(*self.columns).write.mode("overwrite").parquet(folder)
+        rows.select(*self.columns).write.mode("overwrite").options(**SMALL_PAGES).parquet(folder)
         paths.touch(self.spark, f"{folder}/{_MARKER}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -85,7 +83,10 @@ class BatchTable:
 
 
 class FoldedTable(BatchTable, ABC):
-    """A table whose batches are changes, to be combined per key when it is read."""
+    """A table whose batches are changes, to be combined per key when it is read.
+
+    Rows that meet the condition ``apart`` are stored together, to be read without the others.
+    """
 
     def __init__(
         self,
@@ -94,10 +95,12 @@ class FoldedTable(BatchTable, ABC):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
+        apart: Column | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._order = self.keys if apart is None else [apart, *self.keys]
         self._snapshots = self._committed("snapshot")
 
     def write(self, batch: int, rows: DataFrame) -> None:
@@ -117,7 +120,12 @@ class FoldedTable(BatchTable, ABC):
     def read_unfolded(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
         """The rows that :meth:`read` would combine, each with its ``batch``."""
         rows = self._scan(self._folders_before(before))
-        return rows if only is None else rows.join(only, only.columns, "left_semi")
+        if only is None or not self._folders_before(before):
+            return rows
+        return narrowed_to(rows, only).join(only, only.columns, "left_semi")
+
+    def _commit(self, folder: str, rows: DataFrame) -> None:
+        super()._commit(folder, rows.sortWithinPartitions(*self._order))
 
     @abstractmethod
     def _combine(self, changes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from forumlex.operators.ranking import leading_tallies, ranking_from_tallies, to
 from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_SCHEMA
 from forumlex.sketches.frequent import frequent_words
 from forumlex.sources.batch_tables import KeyedTable
+from forumlex.sources.settings import require_settings
 from forumlex.streaming.base import StatefulJob
 
 
@@ -20,6 +21,7 @@ class TopWords(StatefulJob):
 
     def __init__(self, spark: SparkSession, path: str, top_n: int = DEFAULT_TOP_N):
         super().__init__(spark, path)
+        require_settings(spark, path, top_n=top_n)
         self._top_n = top_n
         self._ranking = KeyedTable(spark, f"{path}/ranking", RANKING_SCHEMA, GROUP)
 
@@ -45,6 +47,7 @@ class SlidingTopWords(StatefulJob):
 
     def __init__(self, spark: SparkSession, path: str, top_n: int = DEFAULT_TOP_N, weeks: int = 4):
         super().__init__(spark, path)
+        require_settings(spark, path, top_n=top_n, weeks=weeks)
         self._top_n = top_n
         self._weeks = weeks
         self._ranking = KeyedTable(spark, f"{path}/ranking", self._SCHEMA, self._KEYS)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlex.incremental import queries, shortlists
 from forumlex.incremental.deliveries import catch_up
@@ -78,7 +79,7 @@ def test_replaced_scores_and_emptied_groups_leave_no_trace(spark, tmp_path):
 def test_words_from_below_the_cut_take_over(spark, tmp_path, runners_up):
     ranking = deliver(
         spark,
-        RevisedRanking(spark, str(tmp_path), top_n=1, runners_up=runners_up, small_ledger_bytes=0),
+        RevisedRanking(spark, str(tmp_path), top_n=1, runners_up=runners_up),
         [version(1, "roses " * 5), version(2, "tulip " * 4 + "aster aster weeds")],
         [version(1, "[removed]", fetched=2)],
         [version(3, "weeds " * 4)],
@@ -86,20 +87,43 @@ def test_words_from_below_the_cut_take_over(spark, tmp_path, runners_up):
     assert_same_rows(ranking, [(2020, "garden", 2, 1.0, "weeds", 5, 11, 5 / 11, 1)])
 
 
-def test_a_ledger_can_outgrow_recounting(spark, tmp_path):
+def test_a_ranking_is_taken_up_again_only_with_its_own_length(spark, tmp_path):
     batches = [
         [version(1, "roses roses tulip tulip aster"), version(2, "weeds " * 3, subreddit="yard")],
         [version(3, "roses tulip tulip"), version(4, "weeds weeds aster", subreddit="yard")],
     ]
     deliver(spark, RevisedRanking(spark, str(tmp_path), top_n=1), batches[0])
-    grown = RevisedRanking(spark, str(tmp_path), top_n=1, small_ledger_bytes=0)
-    leaders = deliver(spark, grown, *batches).select("subreddit", "word", "occurrences")
+    with pytest.raises(ValueError, match="top_n = 1"):
+        RevisedRanking(spark, str(tmp_path), top_n=2)
+    reopened = RevisedRanking(spark, str(tmp_path), top_n=1)
+    leaders = deliver(spark, reopened, *batches).select("subreddit", "word", "occurrences")
     assert_same_rows(leaders, [("garden", "tulip", 4), ("yard", "weeds", 5)])
 
 
+def test_a_delivery_to_one_group_reads_a_small_part_of_the_state(spark, tmp_path):
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    own = {
+        "comment_id": F.col("id"),
+        "subreddit": F.expr("string(id % 500)"),
+        "body": F.expr("translate(sha2(string(id), 512), '0123456789', ' ghijklmno')"),
+    }
+    template = spark.createDataFrame([version(0, "")], UPDATE_SCHEMA)
+    history = template.withColumn("id", F.expr("explode(sequence(0L, 149999L))")).withColumns(own)
+    ranking = RevisedRanking(spark, str(tmp_path))
+    ranking.apply(0, history.drop("id"))
+    stored, before = sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")), bytes_read()
+    edit = version(70_007, "roses " * 9, fetched=2, subreddit="7")
+    ranking.apply(1, spark.createDataFrame([edit], UPDATE_SCHEMA))
+    assert bytes_read() - before < 0.1 * stored
+    assert ranking.read().where("subreddit = '7' AND rank = 1").first().word == "roses"
+
+
 def test_advancing_shortlists_gives_the_ranking_made_afresh(spark, tmp_path, awkward_tables):
     tables = [read_table(spark, awkward_tables, name) for name in HISTORY_AND_UPDATES]
-    ranking = catch_up(RevisedRanking(spark, str(tmp_path), small_ledger_bytes=0), *tables)
+    ranking = catch_up(RevisedRanking(spark, str(tmp_path)), *tables)
     assert_matches_statement(ranking, "top_words_after_revisions", awkward_tables)
 
 
