@@ -6,7 +6,7 @@ word, and so most of its vector.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +15,38 @@ import pyarrow.compute as pc
 from forumlex.llm.batches import as_binary, bytes_of, mixed, offsets_of, owners_of, run_bounds
 
 GRAM_SIZES = range(3, 7)
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 DIMENSIONS = 4
-STEPS = 60
+# Each text is averaged with this many zero vectors, so that no stray n-gram tips a short one.
+PADDING_WORDS = 50
+STEPS = 100
 _EMBEDDING_RATE = 1000.0
 _OUTPUT_RATE = 0.1
 # An n-gram starts out as if this many texts had used it, in the proportion of the classes.
 _PRIOR_USES = 10
+# An n-gram whose G statistic is below this may lean by chance, and its embedding stays zero.
+_LEAST_SURPRISE = 10
 
 
 @dataclass(frozen=True)
 class _Means:
-    """A sparse matrix whose row i is the mean over ``columns[offsets[i]:offsets[i + 1]]``."""
+    """A sparse matrix whose row i has ``1 / divisors[i]`` in each of its listed ``columns``."""
 
     columns: np.ndarray
     offsets: np.ndarray
     width: int
+    divisors: np.ndarray
 
     def times(self, values: np.ndarray) -> np.ndarray:
-        sizes = np.diff(self.offsets)
         sums = np.add.reduceat(np.append(values.take(self.columns), 0.0), self.offsets[:-1])
-        return np.where(sizes > 0, sums, 0) / np.maximum(sizes, 1)
+        return np.where(np.diff(self.offsets) > 0, sums, 0) / self.divisors
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        return self.column_sums(values / np.maximum(np.diff(self.offsets), 1))
+        return self.column_sums(values / self.divisors)
+
+    def only(self, wanted: np.ndarray) -> "_Means":
+        kept = wanted[self.columns]
+        return replace(self, columns=self.columns[kept], offsets=offsets_of(kept)[self.offsets])
 
     def column_sums(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, np.repeat(values, np.diff(self.offsets)), self.width)
@@ -52,8 +60,16 @@ class Bags:
         lowered = pc.utf8_lower(spelled.dictionary.cast(pa.string()))
         words = pc.utf8_trim(lowered, ".,;:!?\"'()").dictionary_encode()
         used = words.indices.to_numpy().take(spelled.indices.to_numpy())
-        self._texts = _Means(used, first_words, len(words.dictionary))
-        self._words = _Means(*_grams_of(words.dictionary), 2**BUCKET_BITS)
+        padded = np.diff(first_words) + PADDING_WORDS
+        self._texts = _Means(used, first_words, len(words.dictionary), padded)
+        grams, offsets = _grams_of(words.dictionary)
+        self._words = _Means(grams, offsets, 2**BUCKET_BITS, np.maximum(np.diff(offsets), 1))
+
+    def forget_all_but(self, buckets: np.ndarray) -> "Bags":
+        """Free the memory of the other n-grams, whose embeddings are zero."""
+        self._words = self._words.only(np.bincount(buckets, minlength=2**BUCKET_BITS) > 0)
+        self._texts = self._texts.only(np.diff(self._words.offsets) > 0)
+        return self
 
     def average(self, of_buckets: np.ndarray) -> np.ndarray:
         """Per text, the mean over its words of the mean over their n-grams."""
@@ -73,20 +89,22 @@ class Bags:
 
 
 class SubwordClassifier:
-    """Embeddings and a two-class softmax. Before any training, every text gets one half."""
+    """The ``embeddings`` of some ``buckets``, all others being zero, and a two-class softmax."""
 
     def __init__(self, seed: int = 0):
-        self.embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
+        self.buckets, self.embeddings = np.zeros(0, int), np.zeros((0, DIMENSIONS), np.float32)
         self.output = np.random.default_rng(seed).normal(size=(2, DIMENSIONS)).astype(np.float32)
         self.bias = np.zeros(2, np.float32)
 
     def probabilities(self, bags: Bags) -> np.ndarray:
         """The softmax's probability of class 1 for each text."""
         # Averaging and the output layer are both linear, and projecting first is cheaper.
-        margin = bags.average(self.embeddings @ self._contrast) + self.bias[1] - self.bias[0]
+        projected = np.zeros(2**BUCKET_BITS, np.float32)
+        projected[self.buckets] = self.embeddings @ self._contrast
+        margin = bags.average(projected) + self.bias[1] - self.bias[0]
         return 0.5 + 0.5 * np.tanh(margin / 2)
 
-    def fit(self, batches: Sequence[tuple[Bags, np.ndarray]], steps: int = STEPS) -> None:
+    def fit(self, batches: Sequence[tuple[pa.Array, np.ndarray]], steps: int = STEPS) -> None:
         """Train all weights jointly on the cross-entropy, by Adam over the batches in turn.
 
         An n-gram learns the faster, the more its uses lean to one class. Otherwise the few telling
@@ -94,19 +112,23 @@ class SubwordClassifier:
         """
         labels = np.concatenate([[0, 1], *(labels for _, labels in batches)])
         self.bias[1] = np.log(labels.mean() / (1 - labels.mean()))
-        uses = sum(bags.uses(labels) for bags, labels in batches)
-        expected = uses.sum(axis=0) * uses[1].sum() / max(uses.sum(), 1)
-        leaning = ((uses[1] - expected) / (uses.sum(axis=0) + _PRIOR_USES)).astype(np.float32)
+        uses = sum(Bags(texts).uses(labels) for texts, labels in batches)
+        expected = np.outer(uses.sum(axis=1) / max(uses.sum(), 1), uses.sum(axis=0))
+        surprise = 2 * (uses * np.log((uses + 1e-9) / (expected + 1e-9))).sum(axis=0)
+        leaning = (uses[1] - expected[1]) / (uses.sum(axis=0) + _PRIOR_USES)
+        self.buckets = np.flatnonzero(surprise >= _LEAST_SURPRISE)
+        examples = [(Bags(texts).forget_all_but(self.buckets), labels) for texts, labels in batches]
+        self.embeddings = np.zeros((len(self.buckets), DIMENSIONS), np.float32)
         optimisers = (
-            _Adam(self.embeddings, _EMBEDDING_RATE * leaning[:, None] ** 4),
+            _Adam(self.embeddings, _EMBEDDING_RATE * leaning[self.buckets, None] ** 4),
             _Adam(self.output, _OUTPUT_RATE),
             _Adam(self.bias, _OUTPUT_RATE),
         )
         signs = np.array([-1, 1], np.float32)
         for step in range(steps):
-            bags, labels = batches[step % len(batches)]
+            bags, labels = examples[step % len(examples)]
             error = (self.probabilities(bags) - labels) / len(labels)
-            per_bucket = bags.spread(error).astype(np.float32)
+            per_bucket = bags.spread(error)[self.buckets].astype(np.float32)
             gradients = (
                 np.outer(per_bucket, self._contrast),
                 np.outer(signs, per_bucket @ self.embeddings),

@@ -49,9 +49,9 @@ def train_toxicity(
     sample = stored.where(F.col("draw") <= int(within.max())).toArrow().sort_by("draw")
     total = int(sample["size"].to_numpy().sum())
     even_share = total // (total // _BYTES_PER_BATCH + 1) + 1
-    parts = in_steps(sample.combine_chunks().to_batches(), "text", even_share)
+    parts = in_steps(sample.to_batches(), "text", even_share)
     model = SubwordClassifier()
-    model.fit([(Bags(part["text"]), part["toxic"].to_numpy()) for part in parts])
+    model.fit([(part["text"], part["toxic"].to_numpy()) for part in parts])
     return model
 
 

@@ -23,7 +23,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     odd = [row for row in dict.fromkeys(odd_documents()) if row[0] != 5]
     clean = odd + [(n, prose(rng, 150)) for n in range(100, 300)]
     toxic = [(n, insulting(rng)) for n in range(300, 360)]
-    copies = [clean[-1], (400, clean[-1][1]), (401, clean[-2][1].upper() + " and more")]
+    shouted = clean[-2][1].encode().upper().decode()
+    copies = [clean[-1], (400, clean[-1][1]), (401, f"{shouted} and more")]
     passage, own = prose(rng, 51), [prose(rng, 80), prose(rng, 80)]
     sharing = [(500, f"{own[0]}<{passage}>"), (501, f"{own[1]}[{passage}]"), (502, "x" * 999)]
     labels = [(n, int(n >= 300)) for n in range(100, 360)]
