@@ -1,81 +1,52 @@
 """Keywords by TextRank (Mihalcea and Tarau, 2004): PageRank on a graph of neighbouring words."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.operators.counting import adjacent_words_of
+from forumlex.plans.joins import lookup, repeated_lookups
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import DEFAULT_TOP_N
-from forumlex.sources.scratch import materialize
+from forumlex.sources.scratch import materialize, materialize_step
 
 DAMPING = 0.85
 ITERATIONS = 20
-
-# A graph of this many links needs about 250 MB inside a task.
-MAX_LINKS_PER_TASK = 2_000_000
-
-_ITERATIONS_PER_TABLE = 5
+_ITERATIONS_PER_TABLE = 2
 
 
 def central_keywords(
-    comments: DataFrame,
-    top_n: int = DEFAULT_TOP_N,
-    iterations: int = ITERATIONS,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
+    comments: DataFrame, top_n: int = DEFAULT_TOP_N, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Each subreddit's most central words; a link weighs how often its words are adjacent.
 
-    Every subreddit has its own graph. Those within the size limit are iterated inside a task,
-    after one shuffle for all iterations. Larger ones are iterated by joins across the cluster.
+    Every subreddit has its own graph. The links are shuffled once, those of a hub word in stripes,
+    and each iteration moves only the words' values.
     """
+    spark = comments.sparkSession
+    values = materialize_step(spark, "centrality", lambda: _iterate(_links(comments), iterations))
+    return top_per_group(values, ["subreddit"], [F.round("centrality", 6).desc(), "word"], top_n)
+
+
+def _links(comments: DataFrame) -> DataFrame:
     pair = ("first_word", "second_word")
-    links = materialize(
+    return materialize(
         adjacent_words_of(comments, "subreddit")
         .where(F.col("first_word") != F.col("second_word"))
         .groupBy("subreddit", F.least(*pair).alias("one"), F.greatest(*pair).alias("other"))
         .agg(F.count("*").alias("weight")),
         "links",
     )
-    sizes = links.groupBy("subreddit").count()
-    large = materialize(sizes.where(F.col("count") > max_links_per_task), "large-graphs")
-    values = _iterate_in_tasks(links.join(large, "subreddit", "left_anti"), iterations)
-    if not large.isEmpty():
-        large_links = links.join(large, "subreddit", "left_semi")
-        values = values.unionByName(_iterate_by_joins(large_links, iterations))
-    return top_per_group(values, ["subreddit"], [F.round("centrality", 6).desc(), "word"], top_n)
-
-
-def _iterate_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
-    def solve(graph: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays([*graph["one"].chunks, *graph["other"].chunks]).dictionary_encode()
-        source = ends.indices.to_numpy().astype(np.intp)
-        target = np.roll(source, graph.num_rows)
-        weight = np.tile(graph["weight"].to_numpy(), 2)
-        share = weight / np.bincount(source, weight)[source]
-        value = np.ones(len(ends.dictionary))
-        for _ in range(iterations):
-            value = 1 - DAMPING + DAMPING * np.bincount(target, value[source] * share)
-        subreddit = pa.repeat(graph["subreddit"][0], len(value))
-        return pa.table({"subreddit": subreddit, "word": ends.dictionary, "centrality": value})
 
-    schema = "subreddit string, word string, centrality double"
-    return links.groupBy("subreddit").applyInArrow(solve, schema)
 
-
-def _iterate_by_joins(links: DataFrame, iterations: int) -> DataFrame:
+def _iterate(links: DataFrame, iterations: int) -> DataFrame:
     nodes, edges = _numbered_graph(links)
     values = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("centrality"))
-    for done in range(1, iterations + 1):
-        inflow = F.sum(F.col("centrality") * F.col("share"))
-        values = (
-            edges.join(values.hint("shuffle_hash"), "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg((1 - DAMPING + DAMPING * inflow).alias("centrality"))
-        )
-        if done % _ITERATIONS_PER_TABLE == 0 and done < iterations:
-            values = materialize(values, "centrality")
+    updated = 1 - DAMPING + DAMPING * F.sum(F.col("centrality") * F.col("share"))
+    with repeated_lookups(edges, "source") as edges_with:
+        for done in range(1, iterations + 1):
+            values = edges_with(values).groupBy("target").agg(updated).toDF(*values.columns)
+            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
+                values = materialize(values, "centrality")
     named = nodes.join(values.withColumnRenamed("source", "node"), "node")
     return named.select("subreddit", "word", "centrality")
 
@@ -92,9 +63,7 @@ def _numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     sources = nodes.withColumnsRenamed({"word": "one", "node": "source"})
     targets = nodes.withColumnsRenamed({"word": "other", "node": "target"}).drop("strength")
-    edges = (
-        both_ways.join(sources, ["subreddit", "one"])
-        .join(targets, ["subreddit", "other"])
-        .select("source", "target", (F.col("weight") / F.col("strength")).alias("share"))
-    )
+    numbered = lookup(both_ways, sources, ["subreddit", "one"])
+    numbered = lookup(numbered, targets, ["subreddit", "other"])
+    edges = numbered.selectExpr("source", "target", "weight / strength AS share")
     return nodes, materialize(edges, "edges")

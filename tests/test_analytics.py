@@ -7,12 +7,14 @@ import pytest
 from forumlex.analytics import activity, centrality, keywords, phrases, scores, trends, vocabulary
 from forumlex.corpus import read_kept
 from tests.awkward_forum import WORDS
-from tests.support import assert_matches_statement, assert_same_rows, kept_frame
+from tests.support import assert_matches_statement, assert_same_rows, configured, kept_frame
 
 
-def test_large_word_graphs_are_iterated_by_joins_with_the_same_result(spark, awkward_tables):
-    found = centrality.central_keywords(read_kept(spark, awkward_tables), max_links_per_task=300)
-    assert_matches_statement(found, "keyword_centrality", awkward_tables)
+def test_centrality_is_the_same_with_hub_words_in_stripes(spark, awkward_tables):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}
+    with configured(spark, settings):
+        found = centrality.central_keywords(read_kept(spark, awkward_tables))
+        assert_matches_statement(found, "keyword_centrality", awkward_tables)
 
 
 def test_repetition_gains_no_reach(spark):
