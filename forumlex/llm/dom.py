@@ -60,8 +60,8 @@ class Page:
         self.elements, self.blocks = [Element("body", "", None)], []
         self._current, self._open = self.elements[0], dict.fromkeys(BLOCKS, 0)
         self._texts, self._linked, self._in_link = [], 0, False
-        self._unshown, self._unshown_depth = None, 0
-        parts = iter(_MARKUP.split(html.removeprefix("﻿")))
+        self._unshown, self._unshown_depth, self._unshown_blocks = None, 0, 0
+        parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         self._add_text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
             if tag:
@@ -71,13 +71,12 @@ class Page:
         self._end_block()
 
     def _add_tag(self, tag: str, closing: bool, attributes: str) -> None:
-        if self._unshown_depth:
-            self._unshown_depth += (tag == self._unshown) * (-1 if closing else 1)
+        if self._unshown_depth and self._skips(tag, closing):
             return
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
         if (hidden or tag in _UNSHOWN) and not closing and tag not in BLOCKS:
             has_content = tag not in _VOID and not attributes.endswith("/")
-            self._unshown, self._unshown_depth = tag, int(has_content)
+            self._unshown, self._unshown_depth, self._unshown_blocks = tag, int(has_content), 0
         elif tag in BLOCKS:
             self._end_block()
             if closing:
@@ -89,6 +88,15 @@ class Page:
         elif tag == "br":
             self._texts.append(" ")
 
+    def _skips(self, tag: str, closing: bool) -> bool:
+        """Follow the tags inside an unshown element. If left open, it ends with its block."""
+        step = -1 if closing else 1
+        self._unshown_depth += step * (tag == self._unshown)
+        self._unshown_blocks += step * (tag in BLOCKS)
+        if self._unshown_blocks < 0:
+            self._unshown_depth = 0
+        return self._unshown_blocks >= 0
+
     def _begin(self, tag: str, names: str) -> None:
         while tag in _CLOSED_BY.get(self._current.tag, ()):
             self._close(self._current.tag)

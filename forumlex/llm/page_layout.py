@@ -25,7 +25,10 @@ _FURNITURE_NAMES = re.compile(
     |share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?![a-z])""",
     re.VERBOSE,
 )
-_SUBJECT_CLASSES = re.compile(r"(?<!\S)(?:category|has|no|tag|with)-\S+")
+# Names that only mention such a part, or that mean the article's own heading.
+_HARMLESS_NAMES = re.compile(
+    r"(?<!\S)(?:category|has|no|tag|with)-\S+|(?:article|entry|post|story)[-_]+header"
+)
 _LEAST_ARTICLE_SHARE = 0.25
 _DOMINANT_SHARE = 0.8
 
@@ -48,7 +51,7 @@ class Layout:
         for parent in (element for element in self._elements if element.children):
             seen = {}
             for child in parent.children:
-                label = f"{child.tag} {child.names}"
+                label = _label(child)
                 number = seen[label] = 0 if child.tag in _FLOWING else seen.get(label, 0) + 1
                 self._nodes[child] = hash_of(label, self._nodes[parent] + number)
 
@@ -143,11 +146,15 @@ class Layout:
             return next(ample, marked or title.parent)
         articles = [e for e in self._elements if e.tag == "article" and worth[e] >= enough]
         branch = articles[0] if len(articles) == 1 else self._root
-        while branch.children and branch.tag not in ("article", "main"):
+        while branch.children and worth[branch] and branch.tag not in ("article", "main"):
             best = max(branch.children, key=worth.get)
             beside = (child for child in branch.children if child.tag in _FLOWING)
             has_prose = any(importance[child] >= NOISE_THRESHOLD for child in beside)
-            if has_prose or not best.children or worth[best] < _DOMINANT_SHARE * worth[branch]:
+            # Siblings of the same name may be further sections of the article; others are not.
+            labels = [_label(c) for c in branch.children if importance[c] >= NOISE_THRESHOLD]
+            is_part = labels.count(_label(best)) > 1 and bool(best.names or best.tag == "section")
+            share = 0.5 if best.names else _DOMINANT_SHARE
+            if has_prose or is_part or best.tag in _FLOWING or worth[best] < share * worth[branch]:
                 break
             branch = best
         return branch
@@ -167,13 +174,17 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _label(element: Element) -> str:
+    return f"{element.tag} {element.names}"
+
+
 def _style_of(element: Element) -> int:
     if not element.children:
         return 0
-    labels = groupby(f"{child.tag} {child.names}" for child in element.children)
+    labels = groupby(map(_label, element.children))
     return hash_of(">".join(label for label, _ in labels))
 
 
 @lru_cache(maxsize=4096)
 def _is_furniture(tag: str, names: str) -> bool:
-    return tag in _FURNITURE_TAGS or bool(_FURNITURE_NAMES.search(_SUBJECT_CLASSES.sub("", names)))
+    return tag in _FURNITURE_TAGS or bool(_FURNITURE_NAMES.search(_HARMLESS_NAMES.sub("", names)))

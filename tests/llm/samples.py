@@ -15,7 +15,7 @@ CLASHING_NAMES = """row key start length size count ids tokens score kept root t
     part site tree bytes tie n_bytes position row_id offset a.b""".split()
 # Pieces that sit on the edges of tokenizer rules: odd spaces, marks, contractions, new letters.
 AWKWARD_PIECES = [
-    *"aB.,'éÉß×İΣ中😀1\t\r\n\n   \x00\x1c\x85\xa0 　́࢏\U00011de0",
+    *"aB.,'éÉß×İΣ中😀1\t\r\n\n   \x00\x1c\x85\xa0 \u3000\u0301\u088f\U00011de0",
     *("the", "'s", "23", "<|endoftext|>"),
 ]
 

@@ -41,6 +41,10 @@ def unmarked_page(rng):
         (f"<div>{STORY}<ul><li><a href=/1>Next</a></ul></div><div>Other</div>", STORY_TEXT),
         (f"<div>{STORY}</div><div id=comments><article>{'Me too. ' * 99}</article>", STORY_TEXT),
         ("<article><header><h1>Title</h1></header><p>Body</p></article>", "Title\n\nBody"),
+        (f"<div><button>Never closed</div><div>{STORY}</div>", STORY_TEXT),
+        ("<div><div class=entry-header><h1>Title</h1></div><p>Body</div>", "Title\n\nBody"),
+        ("<div class=q><p>The story itself</div><div class=z><p>A remark", "The story itself"),
+        ("<section>A long first part</section><section>End", "A long first part\n\nEnd"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("<p>word" * 20_000, "\n\n".join(["word"] * 20_000), id="long"),
         pytest.param("text<a " + 'x=" ' * 20_000, "text", id="broken"),
