@@ -16,6 +16,7 @@ STORED_RESULTS = [
     jobs.clean_comment_store,
     jobs.top_words_yearly_backfill,
     jobs.development_sample,
+    jobs.word_concordance_job,
     incremental.comment_upsert,
     incremental.word_count_merge,
     incremental.top_words_after_revisions,
@@ -29,6 +30,8 @@ STORED_RESULTS = [
     streaming.stream_current_activity,
 ]
 QUERIES = {**REPORTS, **{query.__name__: query for query in STORED_RESULTS}}
+_LISTED_COLUMNS = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+COLUMNS = dict(line.split(": ") for line in _LISTED_COLUMNS.splitlines())
 
 # SQL cannot state these. Their own test modules check them by brute force, bounds or accuracy.
 WITHOUT_STATEMENT = {
@@ -61,8 +64,10 @@ def test_query_matches_its_statement(spark, request, name, tables):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_empty_tables_give_no_rows_but_all_columns(spark, empty_tables, name):
+    result = QUERIES[name](spark, empty_tables)
+    assert result.collect() == []
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
 
 
 @pytest.mark.parametrize("document", ["README.md", "docs/results.md"])
