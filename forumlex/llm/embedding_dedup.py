@@ -18,6 +18,7 @@ from forumlex.llm.batches import as_binary, as_lists, bytes_of, in_groups, in_st
 from forumlex.llm.documents import BROADCAST_BYTES
 from forumlex.llm.forest import united
 from forumlex.llm.quantizer import SUBSPACE_WIDTH, ProductQuantizer
+from forumlex.llm.sampling import lowest_draws
 from forumlex.plans.joins import lookup
 from forumlex.similarity.components import lowest_connected
 from forumlex.sources.scratch import materialize
@@ -95,7 +96,7 @@ def _search(
     if not largest:
         return spark.createDataFrame([], _FOUND)
     width += -width % SUBSPACE_WIDTH
-    sample = distinct.orderBy("key").limit(max(max_values // width, 1)).select("embedding")
+    sample = lowest_draws(distinct, F.col("key.upper"), max(max_values // width, 1))
     points = _unit(_matrix(sample.toArrow()["embedding"].combine_chunks(), width))
     index = spark.sparkContext.broadcast(ProductQuantizer(points, lists or math.isqrt(largest)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from forumlex.llm.batches import in_steps
 from forumlex.llm.documents import BROADCAST_BYTES, or_empty, texts_of
+from forumlex.llm.sampling import lowest_draws
 from forumlex.llm.subword_model import Bags, SubwordClassifier
 from forumlex.plans.joins import lookup
 from forumlex.sources.scratch import materialize
@@ -36,7 +37,7 @@ def train_toxicity(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    drawn = lowest_draws(present, F.xxhash64("doc_id"), max_rows)
     labelled = lookup(texts_of(docs), drawn, ["doc_id"], "inner", BROADCAST_BYTES)
     marks = {"draw": F.xxhash64("doc_id", "text"), "size": F.octet_length("text")}
     distinct = labelled.withColumns(marks).where(F.col("size") <= max_bytes).distinct()
