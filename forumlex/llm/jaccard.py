@@ -93,7 +93,9 @@ class _Join:
         if width < 1 or not 0 < similarity <= 1:
             raise ValueError("width must be positive, and similarity above 0 and at most 1")
         self._threshold, self._tile = Fraction(similarity).limit_denominator(10**6), tile
-        found = materialize(candidate_sets(texts, sizes, width, self._threshold), "candidates")
+        # Shingles are merged batch by batch, so a repeated task must see the same batches.
+        in_order = texts.sortWithinPartitions("doc_id", "text")
+        found = materialize(candidate_sets(in_order, sizes, width, self._threshold), "candidates")
         firsts = first_per_group(found, ["digest"], ["doc_id"])
         self._sets = with_row_ids(firsts, "set_id")
         lows = self._sets.select("digest", F.col("doc_id").alias("low"))
