@@ -13,9 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlex.jobs.launch import job_session
 from forumlex.llm.encoding import tokenizer_file
 from forumlex.llm.jaccard import without_near_duplicates
-from forumlex.llm.packing import pack_documents
+from forumlex.llm.packing import pack_documents, sequences_of
 from forumlex.llm.queries import BYTE_TOKENIZER, toxicity_model
 from forumlex.llm.repeats import without_repeats
 from forumlex.llm.toxicity import without_toxic
@@ -45,9 +46,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, with_ids: bool = False) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    return pack_documents(spread(docs), tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    return pack_documents(spread(docs), tokenizer_file(BYTE_TOKENIZER), end_id=0, with_ids=with_ids)
 
 
 STAGES = [
@@ -60,8 +61,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the stored result of the one before."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packing of :func:`run` with the token ids filled in, one row per sequence."""
+    docs = _through(STAGES[:-1], spark, sf_dir)
+    return sequences_of(pack(spark, docs, sf_dir, with_ids=True))
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize_step(spark, name, partial(stage, spark, docs, sf_dir))
     return docs
 
@@ -70,10 +81,10 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with the documents and their labels")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the training sequences")
     arguments = parser.parse_args()
-    with SparkSession.builder.appName("corpus-pipeline").getOrCreate() as spark:
-        run(spark, arguments.data).write.parquet(arguments.output)
+    with job_session("corpus-pipeline") as spark:
+        training_sequences(spark, arguments.data).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
