@@ -166,7 +166,8 @@ def _copied_to_stripes(summary: DataFrame, hot: DataFrame, keys: list[str]) -> D
 
 
 def _own_stripe(frame: DataFrame, stripes: Column) -> Column:
-    return F.pmod(F.xxhash64(*frame.columns), stripes)
+    hashable = [name for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(*hashable), stripes)
 
 
 def _every_stripe(stripes: Column) -> Column:

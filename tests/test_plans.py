@@ -85,6 +85,11 @@ def test_a_lookup_beyond_the_broadcast_limit_splits_the_hot_key(skewed, how):
     assert largest_task_share(found) < 0.3
 
 
+def test_a_salted_lookup_carries_columns_that_cannot_be_hashed(skewed):
+    detail = skewed.withColumn("notes", F.create_map("key", "item"))
+    assert lookup(detail, skewed.select("key").distinct(), ["key"]).count() == skewed.count()
+
+
 def test_a_lookup_within_the_broadcast_limit_shuffles_nothing(spark, skewed, capsys):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2MB"}):
         assert broadcast_limit(spark) == 2 * 2**20
