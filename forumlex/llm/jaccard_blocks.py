@@ -24,6 +24,7 @@ from forumlex.llm.batches import (
     in_groups,
     in_steps,
     items_of,
+    mixed,
     offsets_of,
     owners_of,
     run_bounds,
@@ -47,10 +48,13 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("n_shingles", sizes)
 
     sized = texts.withColumn("n_bytes", F.octet_length("text"))
-    return materialize(sized.mapInArrow(measure, "doc_id long, n_bytes int, n_shingles long"), "sets")
+    measured = sized.mapInArrow(measure, "doc_id long, n_bytes int, n_shingles long")
+    return materialize(measured, "set-sizes")
 
 
-def candidate_sets(texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def candidate_sets(
+    texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """``doc_id``, ``digest`` and ``tokens`` of the documents that might have a similar one."""
     total_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(total_bytes // _TEXT_BYTES_PER_BUCKET, shuffle_partitions(texts.sparkSession))
@@ -58,8 +62,11 @@ def candidate_sets(texts: DataFrame, sizes: DataFrame, width: int, threshold: Fr
         lambda batches: _postings(batches, width, buckets),
         "bucket int, hashes array<int>, docs array<long>, counts array<int>, shared array<int>",
     )
-    by_bucket = postings.repartition("bucket").sortWithinPartitions("bucket")
-    found = by_bucket.mapInArrow(_count_shared, "doc_id long, shared long")
+    replies = _by_bucket(postings).mapInArrow(
+        lambda batches: _count_shared(batches, buckets),
+        "bucket int, docs array<long>, shared array<int>",
+    )
+    found = _by_bucket(replies).mapInArrow(_add_up, "doc_id long, shared long")
     totals = (
         found.unionByName(sizes.where("n_shingles > 0").drop("n_bytes"), allowMissingColumns=True)
         .groupBy("doc_id")
@@ -103,6 +110,14 @@ def block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize_step(sets.sparkSession, "blocks", build)
 
 
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return (mixed(doc_ids.view(np.uint64), 0) >> 32).astype(np.int64) % buckets
+
+
 def _postings(
     batches: Iterator[pa.RecordBatch], width: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -124,7 +139,8 @@ def _postings(
         order = cells.argsort()
         cells, hashes = cells[order], tokens[order].astype(np.int32)
         doc_ids = batch["doc_id"].to_numpy()
-        reports = doc_ids % buckets * (rows + 1) + np.arange(rows)
+        homes = _bucket_of(doc_ids, buckets)
+        reports = homes * (rows + 1) + np.arange(rows)
         entries = np.sort(np.append(cells[cells % (rows + 1) < rows], reports))
         entries = entries[run_bounds(entries)[:-1]]
         entry_bucket, entry_row = np.divmod(entries, rows + 1)
@@ -132,7 +148,7 @@ def _postings(
         reported = shared[entry_row] * (entries == reports[entry_row])
 
         cell_bucket = cells // (rows + 1)
-        used = np.union1d(cell_bucket[run_bounds(cell_bucket)[:-1]], doc_ids % buckets)
+        used = np.union1d(cell_bucket[run_bounds(cell_bucket)[:-1]], homes)
         edges = np.append(used, buckets)
         entry_offsets = np.searchsorted(entry_bucket, edges)
         yield pa.record_batch(
@@ -146,8 +162,11 @@ def _postings(
         )
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, its shingles that occur again. Equal short hashes can only add to them."""
+def _count_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How many of a document's shingles occur again, in a list for the bucket of its id.
+
+    Different shingles with equal short hashes can only add to that number.
+    """
     for bucket in in_groups(batches, ["bucket"]):
         hashes, hash_offsets = items_of(bucket["hashes"])
         (docs, offsets), (counts, _) = items_of(bucket["docs"]), items_of(bucket["counts"])
@@ -158,7 +177,18 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         before, firsts = offsets_of(repeated), offsets_of(counts)
         starts = firsts[:-1] + (hash_offsets - firsts[offsets])[owners_of(offsets)]
         shared = before[starts + counts] - before[starts] + items_of(bucket["shared"])[0]
-        yield pa.record_batch({"doc_id": docs[shared > 0], "shared": shared[shared > 0]})
+        homes = _bucket_of(docs[shared > 0], buckets).astype(np.int32)
+        order, homes = np.flatnonzero(shared)[homes.argsort(kind="stable")], np.sort(homes)
+        bounds = run_bounds(homes)
+        lists = [as_lists(values[order], bounds) for values in (docs, shared.astype(np.int32))]
+        yield pa.record_batch([homes[bounds[:-1]], *lists], ["bucket", "docs", "shared"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket in in_groups(batches, ["bucket"]):
+        doc_ids, owners = np.unique(items_of(bucket["docs"])[0], return_inverse=True)
+        sums = np.bincount(owners, items_of(bucket["shared"])[0]).astype(np.int64)
+        yield pa.record_batch({"doc_id": doc_ids, "shared": sums})
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
