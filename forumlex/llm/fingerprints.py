@@ -56,7 +56,7 @@ def with_fingerprints(
     whole = F.struct("row", F.xxhash64(F.sort_array("terms")).alias("all_terms"))
     # A null before the terms carries the row itself, so that the terms need not.
     entries = F.explode_outer(F.concat(F.array(F.lit(None).cast("long")), "terms")).alias("term")
-    exploded = split.select(*key_names, "identity", whole.alias("whole"), entries)
+    exploded = split.withColumn("whole", whole).select(*key_names, "identity", "whole", entries)
     exploded = exploded.withColumn("whole", F.when(F.col("term").isNull(), F.col("whole")))
     listed = lexicon.withColumn("listed", F.lit(True))
     matched = lookup_stored(exploded, listed, ["term"], "left", BROADCAST_BYTES)

@@ -29,7 +29,9 @@ _FURNITURE_NAMES = re.compile(
 _HARMLESS_NAMES = re.compile(
     r"(?<!\S)(?:category|has|no|tag|with)-\S+|(?:article|entry|post|story)[-_]+header"
 )
+# The text around a title is an article if it has this share of the page, or this many characters.
 _LEAST_ARTICLE_SHARE = 0.25
+_AMPLE_CHARACTERS = 400
 _DOMINANT_SHARE = 0.8
 
 # For a node of the style tree: its presentation's importance, its styles, its content's importance.
@@ -142,7 +144,8 @@ class Layout:
         if marked and worth[marked] > worth[title]:
             return marked
         if title and importance[title] >= NOISE_THRESHOLD:
-            ample = (e for e in around_title if worth[e] - worth[title] >= enough)
+            least = worth[title] + min(enough, _AMPLE_CHARACTERS)
+            ample = (element for element in around_title if worth[element] >= least)
             return next(ample, marked or title.parent)
         articles = [e for e in self._elements if e.tag == "article" and worth[e] >= enough]
         branch = articles[0] if len(articles) == 1 else self._root

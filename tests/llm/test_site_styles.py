@@ -54,6 +54,13 @@ def test_a_lone_page_is_judged_by_its_markup(html, text):
     assert Layout(html).main_text({}) == text
 
 
+def test_an_article_is_found_beside_much_longer_unmarked_comments():
+    rng = random.Random(21)
+    story, remarks = prose(rng, 100), f"<div><p>{prose(rng, 100)}</div>" * 20
+    html = f"<div><h1>Title</h1><p>{story}</div><div>{remarks}</div>"
+    assert Layout(html).main_text({}) == f"Title\n\n{story}"
+
+
 def test_a_site_teaches_which_unmarked_branches_are_template(spark):
     rng = random.Random(16)
     pages = [("https://One.example/", *unmarked_page(rng)) for _ in range(40)]
