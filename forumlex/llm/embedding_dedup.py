@@ -3,11 +3,13 @@
 Each vector is filed in its nearest list and probes a few. Table lookups rule out most members of
 a probed list, with each member's coding error as margin, so quantisation itself loses no link. The
 rest are measured exactly. Equal vectors are indexed once, a crowded list is cut into tiles, and a
-task hands on counts and a spanning forest instead of the pairs.
+task hands on counts and a spanning forest instead of the pairs. The lists are searched in waves, so
+that the disks need not hold a copy of every vector for every probe at once.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ COSINE = 0.93
 PROBES = 8
 MAX_SAMPLE_VALUES = 2**23
 ROWS_PER_TILE = 4096
+_COPIES_PER_WAVE = 2
 _QUERIES_PER_STEP = 256
 _CELL = ["group", "list", "member_tile", "query_tile"]
 _FOUND = "key struct<upper: long, lower: long>, first long, links long, root long"
@@ -110,12 +113,21 @@ def _search(
             yield batch.append_column("error", pa.array(errors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_search_cell(cell, index.value, cosine) for cell in in_groups(batches, _CELL))
+        occupied = (cell for cell in in_groups(batches, _CELL) if cell["is_member"].true_count)
+        return (_search_cell(cell, index.value, cosine) for cell in occupied)
 
     coded = f"{distinct.schema.toDDL()}, probes array<int>, code binary, error float"
     cells = _cells(materialize(distinct.mapInArrow(encode, coded), "index"), tile)
-    in_order = cells.repartition(*_CELL).sortWithinPartitions(*_CELL)
-    return materialize(in_order.mapInArrow(search, _FOUND), "neighbours")
+    waves = _in_waves(cells, math.ceil(probes / _COPIES_PER_WAVE))
+    found = (materialize(wave.mapInArrow(search, _FOUND), "neighbours") for wave in waves)
+    return reduce(DataFrame.union, found)
+
+
+def _in_waves(cells: DataFrame, count: int) -> Iterator[DataFrame]:
+    """All cells in ``count`` parts of whole lists, with the rows of each cell side by side."""
+    for number in range(count):
+        wave = cells.where(F.pmod(F.xxhash64("group", "list"), F.lit(count)) == number)
+        yield wave.repartition(*_CELL).sortWithinPartitions(*_CELL)
 
 
 def _cells(indexed: DataFrame, rows_per_tile: int) -> DataFrame:
@@ -138,10 +150,14 @@ def _cells(indexed: DataFrame, rows_per_tile: int) -> DataFrame:
     as_query = F.transform(every("member_tiles"), lambda tile: cell(tile, column))
     as_member = F.transform(every("query_tiles"), lambda tile: cell(row, tile))
     cells = F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)
+    is_member = at_home & (F.col("member_tile") == row)
+    of_members = ["probes", "code", "error"]
     return sized.select("*", F.inline(cells)).select(
-        *indexed.columns,
+        *indexed.drop(*of_members).columns,
+        *(F.when(is_member, F.col(name)).alias(name) for name in of_members),
         *_CELL[1:],
-        (at_home & (F.col("member_tile") == row)).alias("is_member"),
+        F.col("probes")[0].alias("home"),
+        is_member.alias("is_member"),
         (F.col("query_tile") == column).alias("is_query"),
     )
 
@@ -150,10 +166,10 @@ def _search_cell(cell: pa.RecordBatch, index: ProductQuantizer, cosine: float) -
     size, here = cell.num_rows, cell["list"][0].as_py()
     vectors = _matrix(cell["embedding"], index.centres.shape[1])
     norms, copies = np.linalg.norm(vectors, axis=1), cell["copies"].to_numpy()
-    probes = items_of(cell["probes"])[0].reshape(size, -1)
     members, queries = np.flatnonzero(cell["is_member"]), np.flatnonzero(cell["is_query"])
-    codes = bytes_of(cell["code"])[0].reshape(size, -1)[members]
-    reach = np.square(math.sqrt(2 - 2 * cosine) + cell["error"].to_numpy()[members]) + 1e-4
+    probes, homes = items_of(cell["probes"])[0].reshape(len(members), -1), cell["home"].to_numpy()
+    codes = bytes_of(cell["code"])[0].reshape(len(members), -1)
+    reach = np.square(math.sqrt(2 - 2 * cosine) + cell["error"].drop_null().to_numpy()) + 1e-4
     order = np.argsort(np.lexsort([half.to_numpy() for half in cell["key"].flatten()]))
     links, roots = np.zeros(size, np.int64), np.arange(size)
     for first in range(0, len(queries), _QUERIES_PER_STEP):
@@ -163,7 +179,7 @@ def _search_cell(cell: pa.RecordBatch, index: ProductQuantizer, cosine: float) -
         left, right, near = members[rows], some[columns], near[np.ix_(rows, columns)]
         near &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= cosine
         # Where each of the two probes the other's list, only one of the two meetings counts.
-        mutual = (probes[left].T[:, :, None] == probes[right, 0]).any(axis=0)
+        mutual = (probes[rows].T[:, :, None] == homes[right]).any(axis=0)
         near &= ~mutual | (order[left, None] < order[right])
         links[left] += near @ copies[right]
         links[right] += copies[left] @ near
