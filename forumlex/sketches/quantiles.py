@@ -1,4 +1,4 @@
-"""Score percentiles from Spark's Greenwald-Khanna summary."""
+"""Score percentiles from Spark's mergeable KLL sketch (Karnin, Lang and Liberty, 2016)."""
 
 from collections.abc import Sequence
 
@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.functions.numbers import is_finite
+from forumlex.plans.partitioning import salt_count
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
+# At this size, 99 in 100 positions are off by less than 0.04% of the year's comments.
+SKETCH_SIZE = 8192
 
 
 def approx_score_quantiles(
-    comments: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    comments: DataFrame, percentiles: Sequence[int] = PERCENTILES, size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Per year and percentile, a finite score whose position is off by at most 1 / ``accuracy``."""
-    scores = F.percentile_approx("score", [percent / 100 for percent in percentiles], accuracy)
-    years = (
-        comments.where(is_finite("score"))
-        .groupBy("year")
-        .agg(F.count("*").alias("comments"), scores.alias("scores"))
+    """Per year and percentile, a finite score close to that position. The sketch is randomised.
+
+    Every scan task makes a sketch of every year. These are merged in stripes first, so that no
+    task has to merge one from each.
+    """
+    stripe = F.spark_partition_id() % salt_count(comments.sparkSession)
+    scored = comments.where(is_finite("score")).select("year", "score", stripe.alias("stripe"))
+    stripes = scored.groupBy("year", "stripe").agg(
+        F.count("*").alias("comments"), F.kll_sketch_agg_double("score", size).alias("sketch")
     )
+    fractions = F.lit([percent / 100 for percent in percentiles])
+    scores = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), fractions)
+    years = stripes.groupBy("year").agg(F.sum("comments").alias("comments"), scores.alias("scores"))
     by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "scores"))
     rows = years.select("year", "comments", by_percentile.alias("percentile", "score"))
     return rows.select("year", "percentile", "comments", "score")
