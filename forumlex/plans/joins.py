@@ -57,14 +57,22 @@ def lookup_stored(
     how: str = "inner",
     max_bytes: int | None = None,
 ) -> DataFrame:
-    """Like :func:`lookup`, for a summary that is stored already."""
+    """Like :func:`lookup`, for a summary that is stored already.
+
+    ``detail`` may be a stream. Its hot keys are not known in advance, so all keys are striped.
+    """
     keys = list(keys)
     if fits_broadcast(stored, max_bytes):
         return detail.join(F.broadcast(stored), keys, how)
 
-    hot = _hot_keys(detail, keys)
-    copies = _copied_to_stripes(stored, hot, keys).hint("merge")
-    return _striped(detail, hot, keys).join(copies, [*keys, "_stripe"], how).drop("_stripe")
+    if detail.isStreaming:
+        stripes = F.lit(salt_count(detail.sparkSession))
+        striped = detail.withColumn("_stripe", _own_stripe(detail, stripes))
+        copies = stored.withColumn("_stripe", _every_stripe(stripes))
+    else:
+        hot = _hot_keys(detail, keys)
+        striped, copies = _striped(detail, hot, keys), _copied_to_stripes(stored, hot, keys)
+    return striped.join(copies.hint("merge"), [*keys, "_stripe"], how).drop("_stripe")
 
 
 @contextmanager

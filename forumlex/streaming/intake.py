@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumlex.operators.cleaning import kept_comments, rejected_comments
 from forumlex.operators.counting import mentions_of
+from forumlex.plans.joins import lookup_stored
 from forumlex.schema import INPUT_COLUMNS, KEPT_SCHEMA, REJECTED_SCHEMA
 from forumlex.sources.batch_tables import BatchTable
 from forumlex.sources.scratch import materialize
@@ -48,7 +49,7 @@ class WatchAlerts(StatefulJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         mentions = mentions_of(kept_comments(raw), "comment_id", "subreddit")
-        return first_arrivals(mentions.join(self._watch_words, "word", "left_semi"))
+        return first_arrivals(lookup_stored(mentions, self._watch_words, ["word"], "left_semi"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._alerts.write(batch, rows)

@@ -14,7 +14,7 @@ from forumlex.streaming.intake import CleanComments, WatchAlerts
 from forumlex.streaming.rankings import HeavyWords, SlidingTopWords, TopWords
 from tests import awkward_forum
 from tests.interruptions import stop_before_commit
-from tests.support import assert_matches_statement, run_sql
+from tests.support import assert_matches_statement, configured, run_sql
 
 
 @pytest.fixture
@@ -65,6 +65,14 @@ def test_redelivered_comments_raise_no_second_alert(spark, feed, awkward_tables)
     assert_matches_statement(job.read(), "stream_watch_alerts", awkward_tables)
 
 
+def test_a_watch_list_too_large_to_broadcast_raises_the_same_alerts(spark, tmp_path, small_tables):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job = WatchAlerts(spark, str(tmp_path), read_word_list(spark, small_tables, "watch"))
+        alerts = job.catch_up(f"{small_tables}/forum_comments.parquet")
+    assert not alerts.isEmpty()
+    assert_matches_statement(alerts, "stream_watch_alerts", small_tables)
+
+
 def test_updates_may_arrive_in_any_order(spark, feed, awkward_tables):
     history = read_comments(spark, awkward_tables)
     job = feed(CurrentActivity, history, table="comment_updates", stop_at=3)
