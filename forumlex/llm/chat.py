@@ -81,8 +81,11 @@ def chat_windows(
     turn is cut: one that cannot fit beside the system turn gets a window over the budget.
 
     A section is a range of turn numbers, and a task needs no more than one, so a conversation may
-    be of any length. Null roles and texts are empty, null turn numbers come first, ties go by role
-    and text, repeated rows are all turns, and rows without an id are one conversation.
+    be of any length. The windows of a section follow each other within one partition.
+
+    Null roles and texts are empty, null turn numbers come first, ties go by role and text,
+    repeated rows are all turns, and rows without an id are one conversation. Other columns are
+    ignored, whatever their names, and an empty table has no windows.
     """
     if not 0 <= history <= turns_per_section:
         raise ValueError("history must lie between 0 and turns_per_section")
