@@ -21,7 +21,7 @@ from forumlex.sources.scratch import materialize
 IDF_BAND = (0.2, 0.8)
 SUBSETS_PER_SIZE = 8
 # A subset holds one in so many terms of the lexicon.
-SUBSET_RARITIES = (8, 32, 128, 512, 2048)
+SUBSET_RARITIES = (8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096)
 # A text with fewer terms in the lexicon is told from others by all of its terms.
 LEAST_TERMS = 5
 _NO_TERMS = ""
@@ -97,14 +97,15 @@ def _fingerprint(terms: Column, all_terms: Column) -> Column:
         def hashes(drawn: Column) -> Column:
             numbers = F.sequence(F.lit(0), F.lit(SUBSETS_PER_SIZE - 1))
             parts = F.transform(numbers, lambda n: F.filter(drawn, lambda term: lot(term) == n))
-            return F.transform(parts, _hash_of)
+            return F.transform(parts, _short_hash)
 
         drawn = F.filter(terms, lambda term: lot(term) < SUBSETS_PER_SIZE)
         return F.flatten(F.transform(F.array(drawn), hashes))
 
-    main = F.when(F.size(terms) >= LEAST_TERMS, _hash_of(terms)).otherwise(F.hex(all_terms))
-    return F.concat_ws(_SEPARATOR, main, *map(subsets, SUBSET_RARITIES))
+    main = F.when(F.size(terms) >= LEAST_TERMS, F.xxhash64(terms)).otherwise(all_terms)
+    return F.concat_ws(_SEPARATOR, F.hex(main), *map(subsets, SUBSET_RARITIES))
 
 
-def _hash_of(terms: Column) -> Column:
-    return F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise(_NO_TERMS)
+def _short_hash(terms: Column) -> Column:
+    upper_half = F.shiftrightunsigned(F.xxhash64(terms), 32)
+    return F.when(F.size(terms) > 0, F.hex(upper_half)).otherwise(_NO_TERMS)

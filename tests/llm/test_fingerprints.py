@@ -55,6 +55,22 @@ def test_likeness_falls_with_the_size_of_the_edit(printed):
     assert max(near[n] for n in range(101, 300)) < near[1003]
 
 
+def test_nearly_every_text_is_recognised_with_another_last_quarter(spark):
+    following = [*TEXTS[1:], TEXTS[0]]
+    spliced = [" ".join(a.split()[:300] + b.split()[:100]) for a, b in zip(TEXTS, following)]
+    originals = documents(spark, enumerate(TEXTS))
+    lexicon = lexicon_of(originals)
+
+    def printed_as(name, texts):
+        found = with_fingerprints(documents(spark, enumerate(texts)), lexicon)
+        return found.select("doc_id", F.col("fingerprint").alias(name))
+
+    rivals = printed_as("spliced", spliced).join(printed_as("other", following), "doc_id")
+    own = F.col("own")
+    recognised = likeness(own, F.col("spliced")) > likeness(own, F.col("other"))
+    assert printed_as("own", TEXTS).join(rivals, "doc_id").where(recognised).count() >= 196
+
+
 def test_a_lexicon_that_is_not_broadcast_gives_the_same_fingerprints(spark, printed):
     expected, docs = rows_of(printed), documents(spark, ROWS)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
