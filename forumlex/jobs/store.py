@@ -12,12 +12,16 @@ from forumlex.schema import INPUT_COLUMNS, KEPT_COLUMNS, KEPT_SCHEMA, REJECTED_S
 from forumlex.sources.paths import require_outside
 
 
-def run(raw: DataFrame, store_path: str) -> DataFrame:
+def run(raw: DataFrame, store_path: str, compact: bool = False) -> DataFrame:
     """Send every row to the store or to its quarantine, and return the :func:`account`.
 
     Both are replaced as a whole, so running again, also after a stop, doubles and loses nothing.
+    Each task writes a file per year that it meets. Where the input mixes the years, ``compact``
+    gives few files of even size instead, at the price of one shuffle.
     """
     kept = kept_comments(raw).select(*KEPT_COLUMNS)
+    if compact:
+        kept = kept.hint("rebalance", "year")
     kept.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
         f"{store_path}/comments", partitionBy="year"
     )
@@ -52,10 +56,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = JobParser("store", __doc__)
     parser.add_path("input", "Parquet table of raw comments")
     parser.add_path("output", "folder for the store and its quarantine", "output/store")
+    parser.add_argument("--compact", action="store_true", help="shuffle into few, even files")
     args = parser.parse_args(argv)
     with job_session(parser.prog) as spark:
         require_outside(spark, args.input, args.output)
-        run(spark.read.parquet(args.input), args.output).orderBy(F.desc("stored_rows")).show()
+        written = run(spark.read.parquet(args.input), args.output, args.compact)
+        written.orderBy(F.desc("stored_rows")).show()
     return 0
 
 

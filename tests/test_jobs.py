@@ -157,6 +157,15 @@ def test_building_the_store_twice_doubles_nothing(spark, run, tmp_path, awkward_
     assert (tmp_path / "store" / "comments" / "year=2020").is_dir()
 
 
+def test_a_compact_store_has_one_file_for_a_small_year(spark, run, tmp_path, awkward_tables):
+    raw = read_table(spark, awkward_tables, "forum_comments")
+    raw.repartition(4).write.parquet(str(tmp_path / "mixed"))
+    assert run("store", "mixed", "store", "--compact") == 0
+    kept = store.read_store(spark, str(tmp_path / "store"))
+    assert_matches_statement(kept, "tokenized_comments", awkward_tables)
+    assert len(kept.inputFiles()) == kept.select("year").distinct().count()
+
+
 @pytest.mark.parametrize("job", [["top-words"], ["baseline"], ["dump-top-words", "--lenient"]])
 def test_a_line_with_very_many_fields_stops_no_job(run, tmp_path, job):
     (tmp_path / "datasets" / "sample.csv").write_text(COMMENTS + "x," * 21_000)
