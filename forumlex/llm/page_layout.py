@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from xxhash import xxh3_64_intdigest
 
@@ -29,13 +29,16 @@ _FURNITURE_NAMES = re.compile(
 _HARMLESS_NAMES = re.compile(
     r"(?<!\S)(?:category|has|no|tag|with)-\S+|(?:article|entry|post|story)[-_]+header"
 )
-# The text around a title is an article if it has this share of the page, or this many characters.
+# A branch that is marked as the article or the main part is believed from this share of the page.
 _LEAST_ARTICLE_SHARE = 0.25
-_AMPLE_CHARACTERS = 400
+# Bare text up to this length is a caption, and text under a title up to this length a mere lead.
+_CAPTION_CHARACTERS = 20
+_LEAD_CHARACTERS = 400
 _DOMINANT_SHARE = 0.8
 
 # For a node of the style tree: its presentation's importance, its styles, its content's importance.
 Site = Mapping[int, tuple[float, int, float]]
+_UNSEEN = (1.0, 1, 1.0)
 
 
 def hash_of(text: str, seed: int = 0) -> int:
@@ -69,7 +72,7 @@ class Layout:
         furniture = self._furniture()
         sizes = self._sums(len(b.text) * (b.element not in furniture) for b in self._page.blocks)
         importance = self._importance(site, sizes)
-        main = self._main_branch(importance, sizes)
+        main = self._main_branch(site, importance, sizes)
         # Where a site repeats the article itself, nothing in it is noise by comparison.
         limit = threshold * importance[main]
         linked = self._sums(b.linked * (b.element not in furniture) for b in self._page.blocks)
@@ -120,7 +123,7 @@ class Layout:
             content[block.element] += len(block.text)
         below = Counter()
         for element in reversed(self._elements):
-            presentation, styles, own = site.get(self._nodes[element], (1.0, 1, 1.0))
+            presentation, styles, own = site.get(self._nodes[element], _UNSEEN)
             value = sizes[element] and (own * content[element] + below[element]) / sizes[element]
             if value and element.children:
                 weight = ATTENUATION ** (styles - 1)
@@ -129,7 +132,7 @@ class Layout:
             below[element.parent] += value * sizes[element]
         return importance
 
-    def _main_branch(self, importance: dict, sizes: dict) -> Element:
+    def _main_branch(self, site: Site, importance: dict, sizes: dict) -> Element:
         """The article if one is marked, else what surrounds the title, else the dominant branch."""
         blocks = self._page.blocks
         worth = self._sums(
@@ -144,9 +147,7 @@ class Layout:
         if marked and worth[marked] > worth[title]:
             return marked
         if title and importance[title] >= NOISE_THRESHOLD:
-            least = worth[title] + min(enough, _AMPLE_CHARACTERS)
-            ample = (element for element in around_title if worth[element] >= least)
-            return next(ample, marked or title.parent)
+            return self._around_title(title, site, importance, worth)
         articles = [e for e in self._elements if e.tag == "article" and worth[e] >= enough]
         branch = articles[0] if len(articles) == 1 else self._root
         while branch.children and worth[branch] and branch.tag not in ("article", "main"):
@@ -162,6 +163,32 @@ class Layout:
             branch = best
         return branch
 
+    def _around_title(self, title: Element, site: Site, importance: dict, worth: dict) -> Element:
+        """The title's ``<main>``, or else the branch that holds all important text around it.
+
+        Only template, a caption or a thread of remarks on a story does not widen the branch.
+        """
+        main = next((element for element in _ancestry(title) if element.tag == "main"), None)
+        if main and worth[main] - worth[title] >= _LEAST_ARTICLE_SHARE * worth[self._root]:
+            return main
+        bare = {block.element for block in self._page.blocks if len(block.text) > block.linked}
+        bare = {e for e in bare if site.get(self._nodes[e], _UNSEEN)[2] >= NOISE_THRESHOLD}
+
+        def is_part(element: Element) -> bool:
+            is_caption = element.tag == "div" and not element.children
+            is_caption = is_caption and worth[element] <= _CAPTION_CHARACTERS
+            return importance[element] >= NOISE_THRESHOLD and not is_caption
+
+        branch = main or title.parent
+        for inner, outer in pairwise(_ancestry(branch)):
+            story = worth[branch] - worth[title]
+            beside = [child for child in outer.children if child is not inner and worth[child]]
+            if story > _LEAD_CHARACTERS:
+                beside = [child for child in beside if not _is_thread(child)]
+            if outer in bare or any(map(is_part, beside)) or sum(map(worth.get, beside)) > story:
+                branch = outer
+        return branch
+
     def _first(self, tag: str) -> Element | None:
         return next((element for element in self._elements if element.tag == tag), None)
 
@@ -181,6 +208,14 @@ def _label(element: Element) -> str:
     return f"{element.tag} {element.names}"
 
 
+def _is_thread(element: Element) -> bool:
+    """Whether this is a nameless box of three or more nameless boxes of plain paragraphs."""
+    posts = element.children
+    nameless = all(box.tag == "div" and not box.names for box in (element, *posts))
+    plain = all({child.tag for child in post.children} == {"p"} for post in posts)
+    return len(posts) > 2 and nameless and plain
+
+
 def _style_of(element: Element) -> int:
     if not element.children:
         return 0

@@ -61,6 +61,25 @@ def test_an_article_is_found_beside_much_longer_unmarked_comments():
     assert Layout(html).main_text({}) == f"Title\n\n{story}"
 
 
+@pytest.mark.parametrize("lead_words", [5, 100, 5_000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{0}</section><section>{1}</section><section>{2}</section></main>",
+        "<main><div>{0}</div><div><div><p>{1}</div><div><p>{2}</div></div></main><p>Notice",
+        "<section>{0}</section><section><p>{1}</section><section><p>{2}</section>",
+        "<div class=lead>{0}</div><aside>See also</aside><div class=body><p>{1}<p>{2}</div>",
+        "<div><div>{0}</div><div>{1}</div></div><div><p>{2}</div><footer>Imprint</footer>",
+        "<div><div>{0}</div>{1}</div>{2}",
+    ],
+)
+def test_an_unmarked_article_in_several_parts_comes_back_whole(layout, lead_words):
+    rng = random.Random(22)
+    lead, body, end = (prose(rng, words) for words in (lead_words, 4_000, 10))
+    html = layout.format(f"<h1>Title</h1><p>{lead}</p>", body, end)
+    assert Layout(html).main_text({}).split("\n\n") == ["Title", lead, body, end]
+
+
 def test_a_site_teaches_which_unmarked_branches_are_template(spark):
     rng = random.Random(16)
     pages = [("https://One.example/", *unmarked_page(rng)) for _ in range(40)]
