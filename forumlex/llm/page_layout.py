@@ -60,6 +60,10 @@ class Layout:
                 number = seen[label] = 0 if child.tag in _FLOWING else seen.get(label, 0) + 1
                 self._nodes[child] = hash_of(label, self._nodes[parent] + number)
 
+    def nodes(self) -> set[int]:
+        """The nodes of the style tree that lie on this page."""
+        return set(self._nodes.values())
+
     def features(self) -> set[tuple[int, int, int]]:
         """Node, feature and weight: one of weight 0 for a node's style, and one per text block."""
         styles = {node: element for element, node in self._nodes.items()}

@@ -16,36 +16,41 @@ from pyspark.sql import functions as F
 from forumlex.llm.batches import in_steps
 from forumlex.llm.documents import BROADCAST_BYTES, or_empty
 from forumlex.llm.page_layout import NOISE_THRESHOLD, Layout
-from forumlex.plans.joins import lookup
+from forumlex.plans.joins import lookup, lookup_stored
 from forumlex.sources.scratch import materialize
 
-# A node on fewer of its host's pages is not template. This bounds a tree by its pages' mean size.
-TEMPLATE_SHARE = 0.02
+# A tree of up to this many nodes travels whole. Of a larger one, each page gets only its own nodes.
+WHOLE_TREE_NODES = 256
+_NODE_BYTES = 48
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
-def main_texts(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> DataFrame:
+def main_texts(
+    pages: DataFrame, threshold: float = NOISE_THRESHOLD, whole_tree_nodes: int = WHOLE_TREE_NODES
+) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the article's ``text``, its blocks joined by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. Null or
     empty ``html`` gives the empty text. A page without a host is judged by its markup alone. Null
     and repeated ids pass through, and copies of a page do not make its article template.
     """
-    hosted = _with_site(pages)
-    entry = F.struct("node", "presentation", "styles", "content")
-    trees = style_trees(pages).groupBy("site").agg(F.collect_list(entry).alias("tree"))
+    keyed, trees = _with_trees(_with_site(pages), style_trees(pages), whole_tree_nodes)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "html"):
             sites, texts = {}, []
-            for site, html, tree in zip(batch["site"].to_pylist(), batch["html"], batch["tree"]):
-                if site not in sites:
+            keys = zip(batch["site"].to_pylist(), batch["part"].to_pylist())
+            for key, html, tree in zip(keys, batch["html"], batch["tree"]):
+                if key not in sites:
                     entries = map(dict.values, tree.as_py() or [])
-                    sites[site] = {node: tuple(rest) for node, *rest in entries}
-                texts.append(Layout(html.as_py()).main_text(sites[site], threshold))
+                    sites[key] = {node: tuple(rest) for node, *rest in entries}
+                texts.append(Layout(html.as_py()).main_text(sites[key], threshold))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
-    joined = lookup(hosted, trees, ["site"], "left", BROADCAST_BYTES)
+    # Similar trees compress so well that their stored size says little about a broadcast's.
+    in_memory = _NODE_BYTES * (trees.agg(F.sum(F.size("tree"))).first()[0] or 0)
+    max_bytes = BROADCAST_BYTES if in_memory <= BROADCAST_BYTES else 0
+    joined = lookup_stored(keyed, trees, ["site", "part"], "left", max_bytes)
     return joined.mapInArrow(extract, "page_id long, url string, text string")
 
 
@@ -54,6 +59,7 @@ def style_trees(pages: DataFrame) -> DataFrame:
 
     That of the ``presentation`` is the entropy of the styles. That of the ``content`` is one less
     the entropy of its blocks over the pages. Both are taken to the base of the node's pages.
+    Every node on two or more pages has a row; one on a single page has no entropy to measure.
     """
     hosted = _with_site(pages).where("site IS NOT NULL").select("site", "html")
     seen = hosted.mapInArrow(_features, "site long, node long, feature long, weight long")
@@ -67,11 +73,9 @@ def style_trees(pages: DataFrame) -> DataFrame:
         F.sum(F.col("weight") * uses * F.log(uses)).alias("content_logs"),
     )
     nodes = materialize(sums.where("pages > 1"), "style-trees")
-    roots = nodes.where("node = 0").select("site", F.col("pages").alias("site_pages"))
-    common = lookup(nodes, roots, ["site"]).where(f"pages >= {TEMPLATE_SHARE} * site_pages")
     base = F.log("pages")
     repetition = F.coalesce(F.try_divide("content_logs", F.col("characters") * base), F.lit(0.0))
-    return common.select(
+    return nodes.select(
         "site",
         "node",
         "pages",
@@ -81,6 +85,24 @@ def style_trees(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_trees(hosted: DataFrame, nodes: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The pages with the ``part`` of their site's tree that they need, and each part's ``tree``.
+
+    No row has more nodes than ``most`` or than its page, however large the host is.
+    """
+    sizes = nodes.groupBy("site").agg((F.count("*") > most).alias("is_large"))
+    large = materialize(sizes.where("is_large"), "large-sites")
+    marked = lookup_stored(hosted, large, ["site"], "left", BROADCAST_BYTES)
+    keyed = marked.withColumn("part", F.when(F.col("is_large"), F.xxhash64("html")).otherwise(0))
+    parts = lookup_stored(nodes, large, ["site"], "left_anti").withColumn("part", F.lit(0))
+    if not large.isEmpty():
+        of_large = keyed.where("is_large").select("site", "part", "html")
+        own = materialize(of_large.mapInArrow(_nodes, "site long, part long, node long"), "nodes")
+        parts = lookup(own, nodes, ["site", "node"]).unionByName(parts)
+    tree = F.collect_set(F.struct("node", "presentation", "styles", "content")).alias("tree")
+    return keyed.drop("is_large"), materialize(parts.groupBy("site", "part").agg(tree), "trees")
+
+
 def _with_site(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     site = F.when(host != "", F.xxhash64(host)).alias("site")
@@ -93,3 +115,11 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sites = np.repeat(batch["site"].to_numpy(), [len(features) for features in found])
         columns = np.array([one for features in found for one in features], np.int64).T
         yield pa.record_batch([sites, *columns], ["site", "node", "feature", "weight"])
+
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_steps(batches, "html"):
+        found = [Layout(html).nodes() for html in batch["html"].to_pylist()]
+        owners = np.repeat(np.arange(len(found)), [len(nodes) for nodes in found])
+        column = pa.array([node for nodes in found for node in nodes], pa.int64())
+        yield batch.select(["site", "part"]).take(owners).append_column("node", column)

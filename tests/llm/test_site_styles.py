@@ -1,22 +1,23 @@
 """All pages here are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
 from forumlex.llm.page_layout import Layout
 from forumlex.llm.site_styles import main_texts, style_trees
 from tests.llm.samples import frame, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 SCHEMA = "page_id long, url string, html string"
 STORY = "<h1>Title</h1><p>The story, which is long enough to be one.</p><p>Its end.</p>"
 STORY_TEXT = "Title\n\nThe story, which is long enough to be one.\n\nIts end."
 
 
-def unmarked_page(rng):
+def unmarked_page(rng, paragraphs=None):
     """Nothing but repetition tells the template of this site from its articles."""
-    blocks = [prose(rng, 30) for _ in range(rng.randint(2, 4))]
+    blocks = [prose(rng, 30) for _ in range(paragraphs or rng.randint(2, 4))]
     article = "<div class=k3>Join our club today, it is free.</div>".join(
         f"<p>{block}</p>" for block in blocks
     )
@@ -92,6 +93,28 @@ def test_a_site_teaches_which_unmarked_branches_are_template(spark):
     assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+def test_a_template_on_a_hundredth_of_a_large_host_is_learnt(spark):
+    rng = random.Random(23)
+    pages = [unmarked_page(rng) for _ in range(20)]
+    pages += [(f"<p>Note {number}", f"Note {number}") for number in range(1_980)]
+    rows = [(number, "//large.example", *page) for number, page in enumerate(pages)]
+    found = main_texts(frame(spark, (row[:3] for row in rows), SCHEMA))
+    assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_host_with_many_equally_common_layouts_learns_them_all(spark, broadcast_limit):
+    rng, rows = random.Random(24), [(None, None, "<p>lone", "lone")]
+    for number, letters in enumerate([*product("jkqxz", repeat=3)] * 3):
+        html, text = unmarked_page(rng, paragraphs=3)
+        rows.append((number, "//varied.example", f"<div class={''.join(letters)}>{html}", text))
+    rows += [(None, "//plain.example", *unmarked_page(rng)) for _ in range(3)]
+    rows += [rows[1], (1, "//varied.example", None, "")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = main_texts(frame(spark, (row[:3] for row in rows), SCHEMA))
+        assert_same_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
 def test_importance_is_entropy_to_the_base_of_the_pages(spark):
     bodies = ["<p>a</p>", "<p>b</p>", "<p>c</p><pre>x</pre>", "<p>c</p><pre>y</pre>"]
     rows = [(0, "http://a.example/", f"<h2>same</h2>{body}") for body in bodies]
