@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from forumlex.corpus import read_kept
@@ -91,6 +92,24 @@ def test_closest_words_come_from_the_same_theme(themed):
     assert all(THEME_OF[row.word] == THEME_OF[row.neighbour] for row in neighbours)
 
 
+@pytest.mark.parametrize(("size", "options"), [(9_000, {}), (12, {"words_per_tile": 1}), (0, {})])
+def test_closest_words_equal_brute_force(spark, size, options):
+    vectors = np.random.default_rng(11).integers(-127, 128, (size, 256), np.int8)
+    vectors[:8] = vectors[:1]
+    words, exact = [f"word{number:04}" for number in range(size)], vectors.astype(float)
+    lengths, expected = np.linalg.norm(exact, axis=1), []
+    for first in range(0, size, 500):
+        for own, dots in enumerate(exact[first : first + 500] @ exact.T, first):
+            cosines = (dots / (lengths[own] * lengths)).clip(max=1)
+            cosines[own] = 0
+            close = np.flatnonzero((cosines >= np.partition(cosines, -5)[-5]) & (cosines > 0))
+            best = close[np.argsort(-cosines[close], kind="stable")][:5]
+            expected += [(words[own], words[n], cosines[n], rank) for rank, n in enumerate(best, 1)]
+    rows = [(word, vector.tobytes()) for word, vector in zip(words, vectors)]
+    table = spark.createDataFrame(rows, "word string, vector binary")
+    assert_same_rows(closest_words(table, **options), expected)
+
+
 def test_skipping_blocks_of_subreddits_never_changes_the_winner(spark):
     rng = random.Random(10)
     rows = [(f"forum{n}", ["shared", *rng.sample(WORDS[:80], n % 9)]) for n in [*range(150)] * 3]
