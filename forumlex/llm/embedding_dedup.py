@@ -26,7 +26,7 @@ from forumlex.similarity.components import lowest_connected
 from forumlex.sources.scratch import materialize
 
 COSINE = 0.93
-PROBES = 8
+LEAST_PROBES = 8
 MAX_SAMPLE_VALUES = 2**23
 ROWS_PER_TILE = 4096
 _COPIES_PER_WAVE = 2
@@ -38,7 +38,7 @@ _FOUND = "key struct<upper: long, lower: long>, first long, links long, root lon
 def embedding_classes(
     vectors: DataFrame,
     cosine: float = COSINE,
-    probes: int = PROBES,
+    probes: int | None = None,
     lists: int | None = None,
     max_sample_values: int = MAX_SAMPLE_VALUES,
     rows_per_tile: int = ROWS_PER_TILE,
@@ -51,7 +51,8 @@ def embedding_classes(
     lengths link. Repeated rows link with each other, and rows with one id are in one component.
 
     The index holds every vector but is fitted on a sample of at most ``max_sample_values``
-    components. By default there are as many ``lists`` as the root of the largest label's vectors.
+    components. By default there are as many ``lists`` as the root of the largest label's vectors,
+    and as many ``probes`` as :func:`probes_for` gives for them.
     """
     rows = _keyed(vectors)
     merged = rows.where("key IS NOT NULL").groupBy("key")
@@ -74,6 +75,11 @@ def embedding_classes(
     )
 
 
+def probes_for(lists: int) -> int:
+    """How many lists a vector probes. Finer lists part more close pairs, so they need more."""
+    return max(LEAST_PROBES, math.ceil(2 * lists ** (1 / 3)))
+
+
 def _keyed(vectors: DataFrame) -> DataFrame:
     """Add the ``group`` within which a vector is compared, and a ``key`` if it is usable."""
     values = F.col("embedding").cast("array<double>")
@@ -90,7 +96,12 @@ def _keyed(vectors: DataFrame) -> DataFrame:
 
 
 def _search(
-    distinct: DataFrame, cosine: float, probes: int, lists: int | None, max_values: int, tile: int
+    distinct: DataFrame,
+    cosine: float,
+    probes: int | None,
+    lists: int | None,
+    max_values: int,
+    tile: int,
 ) -> DataFrame:
     """Per vector and cell, the ``links`` found there and a ``root`` that they connect it with."""
     spark = distinct.sparkSession
@@ -101,7 +112,9 @@ def _search(
     width += -width % SUBSPACE_WIDTH
     sample = lowest_draws(distinct, F.col("key.upper"), max(max_values // width, 1))
     points = _unit(_matrix(sample.toArrow()["embedding"].combine_chunks(), width))
-    index = spark.sparkContext.broadcast(ProductQuantizer(points, lists or math.isqrt(largest)))
+    quantizer = ProductQuantizer(points, lists or math.isqrt(largest))
+    probes = probes or probes_for(len(quantizer.centres))
+    index = spark.sparkContext.broadcast(quantizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches, "embedding", 2**18):

@@ -65,6 +65,15 @@ def test_pairs_just_over_the_threshold_are_recalled_and_none_under_it(spark):
     assert found.sum() >= 0.97 * truth.sum()
 
 
+def test_recall_holds_with_many_lists(spark):
+    rng = np.random.default_rng(3)
+    originals = unit(rng.normal(size=(5_000, 64)))
+    vectors = np.vstack([originals, at_cosine(rng, originals, np.full(5_000, 0.9301))])
+    rows = table(spark, vectors, np.zeros(10_000, int))
+    classes = embedding_classes(rows, lists=1_000, max_sample_values=64 * 1_000)
+    assert classes.where("n_links = 1").count() >= 0.99 * 10_000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
