@@ -22,7 +22,8 @@ from forumlex.llm.batches import in_steps
 from forumlex.llm.documents import BROADCAST_BYTES, or_empty
 from forumlex.llm.encoding import LibraryEncoder
 from forumlex.plans.joins import lookup
-from forumlex.plans.top_k import first_per_group
+from forumlex.plans.top_k import first_per_group, top_per_group
+from forumlex.plans.windows import with_rank
 
 START, END = "<|im_start|>", "<|im_end|>"
 TOKEN_BUDGET = 1024
@@ -125,8 +126,8 @@ def _in_sections(turns: DataFrame, history: int, size: int) -> DataFrame:
     systems = systems.withColumnRenamed("section", "home")
     retained = lookup(long_ones.select("key", "section").distinct(), systems, ["key"])
     retained = retained.where(F.array("home") < F.array("section"))
-    last_turns = long_ones.where(F.pmod("turn", size) >= size - history)
-    lent = last_turns.withColumn("section", F.col("section") + 1)
+    # One more than the history, since the system turn may be among them.
+    lent = _turns_before(long_ones, history + 1)
     first, second, third = (
         part.select(*own.columns, F.lit(number).alias("part"))
         for number, part in enumerate((retained, lent, own))
@@ -134,6 +135,17 @@ def _in_sections(turns: DataFrame, history: int, size: int) -> DataFrame:
     return first.union(second).union(third)
 
 
+def _turns_before(turns: DataFrame, count: int) -> DataFrame:
+    """For each ``section``, the ``count`` turns before it, whatever gaps their numbers have."""
+    order = ["turn", "role", "text"]
+    last = top_per_group(turns, ["key", "section"], [F.desc(name) for name in order], count)
+    ranked = with_rank(last.drop("rank"), ["key"], order)
+    starts = ranked.groupBy("key", "section").agg(F.min("rank").alias("start"))
+    before = F.explode(F.sequence(F.col("start") - count, F.col("start") - 1)).alias("rank")
+    wanted = starts.select("key", "section", before)
+    return ranked.drop("section").join(wanted.hint("merge"), ["key", "rank"])
+
+
 def _measured(batches: Iterator[pa.RecordBatch], encoder: LibraryEncoder) -> Iterator[tuple]:
     """Each row as its section's key and a turn with its number of tokens."""
     for batch in in_steps(batches, "text"):
