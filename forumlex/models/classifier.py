@@ -4,93 +4,161 @@ There is a class for every subreddit and a feature for every word, far too many
 in one process. So the model is a sparse table: training is an aggregation, predicting a join.
 
 A common word has a count in nearly every subreddit. To spare a comment from meeting them all, the
-subreddits are filed in blocks of similar size, and a block is opened only if the best counts in it
+subreddits are filed in tiers of similar size, and a tier is opened only if the best counts in it
 could beat the leader (after Ding and Suel's block-max indexes, 2011). That cannot change a winner.
+The counts travel to blocks of comments in waves, largest subreddits first, and all that is kept of
+a wave is each comment's leader.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlex.models.blocks import CommentBlocks, flattened
 from forumlex.plans.joins import lookup, lookup_stored
-from forumlex.plans.top_k import first_per_group
+from forumlex.plans.partitioning import in_portions
 from forumlex.plans.windows import with_rank
-from forumlex.sources.scratch import materialize, with_row_ids
+from forumlex.sources.scratch import materialize, materialize_step, with_row_ids
 
 # A subreddit's word distribution is this much its own; the rest is the forum's (Jelinek-Mercer).
 OWN_WEIGHT = 0.2
 
+_SUBREDDITS_PER_TIER = 128
+_VOTES_PER_WAVE = 6_000_000
+_USES_PER_STEP = 16_384
+_NO_POINTS = -(2**62)
+
 
 @dataclass(frozen=True)
 class SubredditClassifier:
-    """The ``votes`` per word and block, their ``peaks`` per word, and a guess for unknown words."""
+    """The ``votes`` per word and tier, their ``classes``, and a guess for unknown words."""
 
     votes: DataFrame
-    peaks: DataFrame
+    classes: DataFrame
     fallback: str | None
 
     @classmethod
     def fit(cls, comments: DataFrame) -> "SubredditClassifier":
         """Learn from kept comments. A word counts once per comment, which blunts spam."""
-        counts = materialize(
-            comments.select("subreddit", _distinct_words()).groupBy("subreddit", "word").count(),
-            "counts",
-        )
-        sizes = materialize(counts.groupBy("subreddit").agg(F.sum("count").alias("size")), "sizes")
-        by_size = [F.desc("size"), "subreddit"]
-        classes = with_rank(sizes, [], by_size, total="size").select(
-            "subreddit",
-            F.floor((F.col("rank") - 1) / (math.isqrt(sizes.count()) + 1)).alias("block"),
-            (F.col("size") / F.col("total")).alias("prior"),
-        )
-        usage = counts.groupBy("word").agg(F.sum("count").alias("uses"))
-        lift = F.col("count") / F.col("uses") / F.col("prior")
-        vote = F.struct(
-            F.col("subreddit").alias("choice"),
-            _points(F.log1p(OWN_WEIGHT / (1 - OWN_WEIGHT) * lift)).alias("points"),
-            _points(F.log("prior")).alias("prior_points"),
-        )
-        cells = lookup(lookup(counts, usage, ["word"]), classes, ["subreddit"])
-        votes = cells.groupBy("word", "block").agg(F.collect_list(vote).alias("votes"))
-        votes = materialize(votes, "votes")
-        highest = (F.array_max(f"votes.{name}").alias(name) for name in ("points", "prior_points"))
-        peak = F.struct(F.col("block").alias("choice"), *highest)
-        peaks = votes.groupBy("word").agg(F.collect_list(peak).alias("votes"))
-        largest = sizes.orderBy(*by_size).first()
-        return cls(votes, materialize(peaks, "peaks"), largest and largest.subreddit)
+        with in_portions(comments) as portions:
+            uses = portions.select("subreddit", F.explode(F.array_distinct("tokens")).alias("word"))
+            counts = materialize(uses.groupBy("subreddit", "word").count(), "counts")
+            classes = _classes(counts)
+            votes = materialize(_votes(counts, classes), "votes")
+        largest = classes.orderBy(F.desc("size"), "subreddit").first()
+        return cls(votes, classes, largest and largest.subreddit)
 
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``predicted_subreddit``: the likeliest of those that use any of the ``tokens``."""
         numbered = with_row_ids(comments, "_row")
-        words = lookup_stored(numbered.select("_row", _distinct_words()), self.peaks, ["word"])
-        bounds = materialize(_totals(words).toDF("_row", "block", "bound"), "bounds")
-        promising = first_per_group(bounds, ["_row"], [F.desc("bound"), "block"])
-        leaders = self._winners(numbered, promising.union(bounds.where("block = 0")).distinct())
-        contenders = bounds.join(leaders, "_row").where("bound >= _points")
-        guess = F.coalesce("choice", F.lit(self.fallback)).alias("predicted_subreddit")
-        winners = numbered.select("_row").join(self._winners(numbered, contenders), "_row", "left")
-        return numbered.join(winners.select("_row", guess), "_row").drop("_row")
-
-    def _winners(self, numbered: DataFrame, visits: DataFrame) -> DataFrame:
-        """Each comment's best subreddit within the blocks that it visits."""
-        asking = visits.select("_row", "block").join(numbered.select("_row", "tokens"), "_row")
-        words = materialize(asking, "visits").select("_row", "block", _distinct_words())
-        totals = _totals(lookup_stored(words, self.votes, ["word", "block"]))
-        return first_per_group(totals, ["_row"], [F.desc("_points"), "choice"])
-
-
-def _totals(words: DataFrame) -> DataFrame:
-    # A comment's words come together before their votes are unpacked, not after.
-    votes = words.repartition("_row").select("_row", F.inline("votes")).groupBy("_row", "choice")
-    return votes.agg((F.sum("points") + F.max("prior_points")).alias("_points"))
-
-
-def _distinct_words() -> Column:
-    return F.explode(F.array_distinct("tokens")).alias("word")
+        winners = materialize_step(comments.sparkSession, "winners", lambda: self._vote(numbered))
+        guess = F.coalesce("_winner", F.lit(self.fallback))
+        joined = numbered.join(winners, "_row", "left").withColumn("predicted_subreddit", guess)
+        return joined.drop("_row", "_winner")
+
+    def _vote(self, numbered: DataFrame) -> DataFrame:
+        """The ``_winner`` of each comment that has a known word."""
+        blocks = CommentBlocks.of(numbered, F.array_distinct("tokens"), "_row")
+        leaders = blocks.comments.withColumns({"choice": F.lit(0), "points": F.lit(_NO_POINTS)})
+        for first, last in self._waves():
+            votes = blocks.words.join(self.votes.where(F.col("tier").between(first, last)), "word")
+            met = blocks.with_comments(leaders).meet(votes.drop("word"), _challenge, leaders.schema)
+            leaders = materialize(met, "leaders")
+        names = self.classes.select("choice", F.col("subreddit").alias("_winner"))
+        return lookup(leaders.select("_row", "choice"), names, ["choice"]).drop("choice")
+
+    def _waves(self) -> list[tuple[int, int]]:
+        """The first and last tier of each wave."""
+        waves, room = [], 0
+        for tier, votes in sorted(self.classes.groupBy("tier").sum("words").collect()):
+            if votes > room:
+                waves.append((tier, tier))
+                room = _VOTES_PER_WAVE
+            waves[-1], room = (waves[-1][0], tier), room - votes
+        return waves
+
+
+def _classes(counts: DataFrame) -> DataFrame:
+    """Each subreddit's ``tier``, its ``prior`` and, as ``choice``, its rank by name."""
+    sizes = counts.groupBy("subreddit").agg(F.sum("count"), F.count("*"))
+    sizes = materialize(sizes.toDF("subreddit", "size", "words"), "sizes")
+    per_tier = min(math.isqrt(sizes.count()) + 1, _SUBREDDITS_PER_TIER)
+    named = with_rank(sizes, [], ["subreddit"]).withColumnRenamed("rank", "choice")
+    ranked = with_rank(named, [], [F.desc("size"), "subreddit"], total="size")
+    tier, prior = F.floor((F.col("rank") - 1) / per_tier), F.col("size") / F.col("total")
+    return materialize(ranked.withColumns({"tier": tier, "prior": prior}), "classes")
+
+
+def _votes(counts: DataFrame, classes: DataFrame) -> DataFrame:
+    usage = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    lift = F.col("count") / F.col("uses") / F.col("prior")
+    points = _points(F.log1p(OWN_WEIGHT / (1 - OWN_WEIGHT) * lift))
+    vote = F.struct(
+        "choice",
+        F.greatest(points, F.lit(1)).alias("points"),
+        _points(F.log("prior")).alias("prior_points"),
+    )
+    cells = lookup_stored(lookup(counts, usage, ["word"]), classes, ["subreddit"])
+    votes = cells.groupBy("word", "tier").agg(F.collect_list(vote).alias("votes"))
+    return votes.select("word", "tier", "votes.choice", "votes.points", "votes.prior_points")
+
+
+def _challenge(comments: pa.Table, votes: pa.Table) -> pa.Table:
+    """A block's comments, each with its leading ``choice`` and ``points`` after these votes."""
+    leader, lead = (comments[name].to_numpy().copy() for name in ("choice", "points"))
+    places = flattened(comments["places"])
+    steps = list(_of_equal_size(places, pc.list_value_length(comments["places"]).to_numpy()))
+    votes = votes.sort_by("tier")
+    _, firsts, sizes = np.unique(votes["tier"].to_numpy(), return_index=True, return_counts=True)
+    vocabulary = places.max() + 1
+    for tier in map(votes.slice, firsts, sizes):
+        choices, priors, points = _spread_out(tier)
+        row_of = np.full(vocabulary, len(tier))
+        row_of[tier["place"].to_numpy()] = np.arange(len(tier))
+        peaks, best_prior = points.max(axis=1)[row_of], priors.max()
+        for rows, words in steps:
+            bounds = peaks.take(words).sum(axis=0)
+            opened = np.flatnonzero((bounds > 0) & (bounds + best_prior >= lead[rows]))
+            if not len(opened):
+                continue
+            kind = np.int32 if bounds.max() < 2**31 else np.int64
+            sums = points.take(row_of[words[:, opened]], axis=0).sum(axis=0, dtype=kind)
+            totals = np.where(sums > 0, sums + priors, np.iinfo(kind).min)
+            own, best, choice = rows[opened], totals.max(axis=1), choices[totals.argmax(axis=1)]
+            wins = (best > lead[own]) | ((best == lead[own]) & (choice < leader[own]))
+            lead[own[wins]], leader[own[wins]] = best[wins], choice[wins]
+    others = comments.drop_columns(["choice", "points"])
+    return others.append_column("choice", [leader]).append_column("points", [lead])
+
+
+def _of_equal_size(places: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Comments with equally many words, some at a time: their rows, and a column of places each."""
+    starts, order = sizes.cumsum() - sizes, sizes.argsort(kind="stable")
+    for alike in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        size = sizes[alike[0]]
+        per_step = math.ceil(_USES_PER_STEP / size)
+        for rows in np.split(alike, range(per_step, len(alike), per_step)):
+            yield rows, places[starts[rows] + np.arange(size)[:, None]]
+
+
+def _spread_out(tier: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tier's choices, their priors, and their points per word, with a last row for no word."""
+    voted = flattened(tier["choice"])
+    choices = np.unique(voted)
+    columns, priors = choices.searchsorted(voted), np.zeros(len(choices), np.int32)
+    priors[columns] = flattened(tier["prior_points"])
+    rows = np.arange(len(tier)).repeat(pc.list_value_length(tier["choice"]).to_numpy())
+    points = np.zeros((len(tier) + 1, len(choices)), np.int32)
+    points[rows, columns] = flattened(tier["points"])
+    return choices, priors, points
 
 
 def _points(log_probability: Column) -> Column:
     """Whole millionths, whose sum does not depend on the order of adding."""
-    return (log_probability * 1e6).cast("bigint")
+    return (log_probability * 1e6).cast("int")
