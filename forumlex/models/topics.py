@@ -1,19 +1,20 @@
 """Topics as a mixture of unigrams (Nigam et al., 2000), fitted by tempered EM.
 
 That model suits texts as short as comments. Its weights are a table with a row per word, updated
-by joins over all comments, so no process holds the vocabulary and no word or comment is left out.
+from blocks of comments, so no process holds the vocabulary and no word or comment is left out.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlex.models.blocks import CommentBlocks
 from forumlex.plans.barrier import with_columns_once
-from forumlex.plans.joins import lookup, repeated_lookups
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import GROUP
-from forumlex.sources.scratch import materialize, with_row_ids
+from forumlex.sources.scratch import materialize
 
 # The evidence of a comment is scaled down to that of so many words, so that it commits slowly.
 EVIDENCE_WORDS = 8
@@ -37,15 +38,13 @@ class TopicModel:
         seed: int = 1,
     ) -> "TopicModel":
         """Learn from kept comments. A word counts once per comment, which blunts spam."""
-        mentions, names = _mentions(comments), [f"t{number}" for number in range(topics)]
+        blocks = CommentBlocks.of(comments, F.array_distinct("tokens"))
+        names = [f"t{number}" for number in range(topics)]
         noise = [f"count * (1 + hash(word, '{name}', {seed}) / 1e10) AS {name}" for name in names]
-        model = cls._of(mentions.groupBy("word").count().selectExpr("word", *noise))
-        with repeated_lookups(mentions.select("_row", "word"), "word") as mentions_with:
+        with blocks.held() as held:
+            model = cls._of(held.totals(count=F.lit(1)).selectExpr("word", *noise))
             for _ in range(iterations if all(model.sizes) else 0):
-                rated = mentions_with(model._evidence())
-                mixtures = model._mixtures(rated, words=F.collect_list("word"))
-                shared_out = mixtures.select(F.explode("words").alias("word"), *names)
-                model = cls._of(shared_out.groupBy("word").sum().toDF("word", *names))
+                model = cls._of(held.echoes(model._evidence(), _mixtures))
         return model
 
     def leading_words(self, count: int = 10) -> list[list[str]]:
@@ -62,9 +61,13 @@ class TopicModel:
         A group's shares add up to 1. A new comment without any known word has no say.
         """
         labels = F.lit([" ".join(words) for words in self.leading_words()])
-        rated = lookup(_mentions(comments), self._evidence(), ["word"])
-        mixtures = self._mixtures(rated, **{name: F.first(name) for name in GROUP})
-        means = mixtures.groupBy(*GROUP).agg(F.array(*map(F.avg, self._names)).alias("shares"))
+        blocks = CommentBlocks.of(comments, F.array_distinct("tokens"), *GROUP)
+        rated = blocks.sums(self._evidence()).where("known > 0")
+        tempered = f"least(known, {EVIDENCE_WORDS})"
+        odds = {name: F.expr(f"exp({name} / known * {tempered})") for name in self._names}
+        totalled = with_columns_once(rated.withColumns(odds), {"total": F.expr(" + ".join(odds))})
+        shares = F.array(*(F.avg(F.col(name) / F.col("total")) for name in odds))
+        means = totalled.groupBy(*GROUP).agg(shares.alias("shares"))
         return means.select(*GROUP, F.posexplode("shares").alias("index", "share")).select(
             *GROUP,
             (F.col("index") + 1).alias("topic"),
@@ -93,16 +96,8 @@ class TopicModel:
     def _evidence(self) -> DataFrame:
         return self.uses.withColumns(self._log_lifts())
 
-    def _mixtures(self, rated: DataFrame, **carried: Column) -> DataFrame:
-        """Per comment, the probability of each topic and the ``carried`` aggregates."""
-        tempered = f"least(count(*), {EVIDENCE_WORDS})"
-        odds = (F.expr(f"exp(avg({name}) * {tempered}) AS {name}") for name in self._names)
-        others = (value.alias(name) for name, value in carried.items())
-        summed = rated.groupBy("_row").agg(*odds, *others)
-        totalled = with_columns_once(summed, {"total": F.expr(" + ".join(self._names))})
-        return totalled.selectExpr(*carried, *(f"{name} / total AS {name}" for name in self._names))
 
-
-def _mentions(comments: DataFrame) -> DataFrame:
-    numbered = with_row_ids(comments.select(*GROUP, "tokens"), "_row")
-    return numbered.select("_row", *GROUP, F.explode(F.array_distinct("tokens")).alias("word"))
+def _mixtures(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The probability of each topic, a row, for each comment, a column."""
+    odds = np.exp(evidence / words * np.minimum(words, EVIDENCE_WORDS))
+    return odds / odds.sum(axis=0)
