@@ -1,17 +1,29 @@
 """Keywords by TextRank (Mihalcea and Tarau, 2004): PageRank on a graph of neighbouring words."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.operators.counting import adjacent_words_of
-from forumlex.plans.joins import lookup, repeated_lookups
+from forumlex.plans.joins import lookup_stored
+from forumlex.plans.partitioning import cached, in_portions
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import DEFAULT_TOP_N
 from forumlex.sources.scratch import materialize, materialize_step
 
 DAMPING = 0.85
 ITERATIONS = 20
-_ITERATIONS_PER_TABLE = 2
+LINKS_PER_STRIPE = 1_000_000
+_ITERATIONS_PER_TABLE = 7
+_STRIPE = ("subreddit", "stripe")
+_VALUES = "subreddit string, word string, centrality double"
+_OFFERS = "subreddit string, stripe int, partner int, offers array<double>"
+_BUNDLES = (
+    "subreddit string, stripe int, partner int, sources binary, targets binary, weights binary, "
+    "words array<string>"
+)
 
 
 def central_keywords(
@@ -19,12 +31,14 @@ def central_keywords(
 ) -> DataFrame:
     """Each subreddit's most central words; a link weighs how often its words are adjacent.
 
-    Every subreddit has its own graph. The links are shuffled once, those of a hub word in stripes,
-    and each iteration moves only the words' values.
+    Every subreddit has its own graph, whose words are divided into stripes with a bounded number
+    of links. The links stay in their stripe, and each iteration moves only the values that one
+    stripe needs from another. A graph of one stripe thus iterates without any shuffle.
     """
-    spark = comments.sparkSession
-    values = materialize_step(spark, "centrality", lambda: _iterate(_links(comments), iterations))
-    return top_per_group(values, ["subreddit"], [F.round("centrality", 6).desc(), "word"], top_n)
+    with in_portions(comments) as portions:
+        return materialize_step(
+            comments.sparkSession, "centrality", lambda: _rank(_links(portions), top_n, iterations)
+        )
 
 
 def _links(comments: DataFrame) -> DataFrame:
@@ -38,32 +52,109 @@ def _links(comments: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(links: DataFrame, iterations: int) -> DataFrame:
-    nodes, edges = _numbered_graph(links)
-    values = nodes.select(F.col("node").alias("source"), F.lit(1.0).alias("centrality"))
-    updated = 1 - DAMPING + DAMPING * F.sum(F.col("centrality") * F.col("share"))
-    with repeated_lookups(edges, "source") as edges_with:
+def _rank(links: DataFrame, top_n: int, iterations: int) -> DataFrame:
+    needed = F.ceil(F.count("*") / LINKS_PER_STRIPE).cast("int").alias("stripes")
+    large = materialize(links.groupBy("subreddit").agg(needed).where("stripes > 1"), "large")
+    small = lookup_stored(links, large, ["subreddit"], "left_anti").groupBy("subreddit")
+    values = small.applyInArrow(lambda graph: _iterate_alone(graph, iterations), _VALUES)
+    if stripes := large.agg(F.sum("stripes")).first()[0]:
+        divided = lookup_stored(links, large, ["subreddit"])
+        values = values.union(_iterate_in_stripes(divided, stripes, iterations))
+    return top_per_group(values, ["subreddit"], [F.round("centrality", 6).desc(), "word"], top_n)
+
+
+def _iterate_alone(links: pa.Table, iterations: int) -> pa.Table:
+    words, sources, targets, weights = _both_ways(links)
+    shares, values = weights / np.bincount(sources, weights)[sources], np.ones(len(words))
+    for _ in range(iterations):
+        values = 1 - DAMPING + DAMPING * np.bincount(targets, values[sources] * shares)
+    return _of_subreddit(links, word=words, centrality=values)
+
+
+def _iterate_in_stripes(links: DataFrame, stripes: int, iterations: int) -> DataFrame:
+    homes = {f"{end}_stripe": F.pmod(F.hash(end), "stripes") for end in ("one", "other")}
+    either = F.explode(F.array_distinct(F.array(*homes)))
+    dealt = links.withColumns(homes).withColumn("stripe", either).drop("stripes")
+    bundles = dealt.groupBy(*_STRIPE).applyInArrow(_bundle, _BUNDLES)
+    offers = links.sparkSession.createDataFrame([], _OFFERS)
+    with cached(bundles.repartition(stripes, *_STRIPE).sortWithinPartitions(*_STRIPE)) as fixed:
+
+        def with_offers(own: DataFrame, received: DataFrame):
+            delivered = received.repartition(stripes, *_STRIPE).groupBy(*_STRIPE)
+            return own.toDF(*own.columns).groupBy(*_STRIPE).cogroup(delivered)
+
         for done in range(1, iterations + 1):
-            values = edges_with(values).groupBy("target").agg(updated).toDF(*values.columns)
-            if done % _ITERATIONS_PER_TABLE == 0 or done == iterations:
-                values = materialize(values, "centrality")
-    named = nodes.join(values.withColumnRenamed("source", "node"), "node")
-    return named.select("subreddit", "word", "centrality")
-
-
-def _numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Numbered words, and links in both directions with their share of the source's weight."""
-    reverse = links.select("subreddit", "other", "one", "weight")
-    both_ways = links.select("subreddit", "one", "other", "weight").union(reverse)
-    nodes = materialize(
-        both_ways.groupBy("subreddit", F.col("one").alias("word"))
-        .agg(F.sum("weight").alias("strength"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "nodes",
+            offers = with_offers(fixed.drop("words"), offers).applyInArrow(_pass_on, _OFFERS)
+            if done % _ITERATIONS_PER_TABLE == 0:
+                offers = materialize(offers, "offers")
+        return materialize(with_offers(fixed, offers).applyInArrow(_named, _VALUES), "values")
+
+
+def _both_ways(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The words in order, and source, target and weight of each link in both directions."""
+    ends = pa.chunked_array([*links["one"].chunks, *links["other"].chunks])
+    words = ends.unique().sort()
+    sources = pc.index_in(ends, words).to_numpy().astype(np.intp)
+    weights = np.tile(links["weight"].to_numpy().astype(float), 2)
+    return words, sources, np.roll(sources, len(links)), weights
+
+
+def _bundle(links: pa.Table) -> pa.Table:
+    """The links into a stripe, a row per ``partner`` they come from; the first lists its words.
+
+    Links run both ways, so two stripes know which words they need from each other. Both take them
+    in alphabetical order, which lets the values travel without their words.
+    """
+    words, sources, targets, weights = _both_ways(links)
+    stripe = links["stripe"][0]
+    partners = np.concatenate([links[end].to_numpy() for end in ("one_stripe", "other_stripe")])
+    inward = np.flatnonzero(np.roll(partners, len(links)) == stripe.as_py())
+    inward = inward[np.lexsort((targets[inward], partners[inward]))]
+    numbers, firsts = np.unique(partners[inward], return_index=True)
+    own, runs = np.unique(targets[inward]), np.split(inward, firsts[1:])
+    offered = (np.unique(sources[run], return_inverse=True)[1] for run in runs)
+    return _of_subreddit(
+        links,
+        stripe=pa.repeat(stripe, len(runs)),
+        partner=numbers,
+        sources=[places.astype(np.int32).tobytes() for places in offered],
+        targets=[own.searchsorted(targets[run]).astype(np.int32).tobytes() for run in runs],
+        weights=[weights[run].tobytes() for run in runs],
+        words=pa.ListArray.from_arrays([0, *[len(own)] * len(runs)], words.take(own)),
     )
-    sources = nodes.withColumnsRenamed({"word": "one", "node": "source"})
-    targets = nodes.withColumnsRenamed({"word": "other", "node": "target"}).drop("strength")
-    numbered = lookup(both_ways, sources, ["subreddit", "one"])
-    numbered = lookup(numbered, targets, ["subreddit", "other"])
-    edges = numbered.selectExpr("source", "target", "weight / strength AS share")
-    return nodes, materialize(edges, "edges")
+
+
+def _values(bundles: pa.Table, offers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The value and total link weight of a stripe's words. Before any offers, all values are 1."""
+    bundles = bundles.sort_by("partner")
+    targets = np.concatenate(_arrays(bundles["targets"], np.int32))
+    weights = np.concatenate(_arrays(bundles["weights"], float))
+    strengths = np.bincount(targets, weights)
+    if not len(offers):
+        return np.ones(len(strengths)), strengths
+    received = zip(offers.sort_by("partner")["offers"], _arrays(bundles["sources"], np.int32))
+    offered = np.concatenate([offer.values.to_numpy()[sources] for offer, sources in received])
+    return 1 - DAMPING + DAMPING * np.bincount(targets, offered * weights), strengths
+
+
+def _pass_on(bundles: pa.Table, offers: pa.Table) -> pa.Table:
+    """For each partner, what the words that it is linked with offer per unit of link weight."""
+    per_unit = np.divide(*_values(bundles, offers))
+    linked = (np.flatnonzero(np.bincount(own)) for own in _arrays(bundles["targets"], np.int32))
+    passed = [per_unit[words] for words in linked]
+    sender, receiver = bundles["stripe"], bundles["partner"]
+    return _of_subreddit(bundles, stripe=receiver, partner=sender, offers=passed)
+
+
+def _named(bundles: pa.Table, offers: pa.Table) -> pa.Table:
+    values, _ = _values(bundles, offers)
+    return _of_subreddit(bundles, word=pc.list_flatten(bundles["words"]), centrality=values)
+
+
+def _arrays(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(cell.as_buffer(), kind) for cell in column]
+
+
+def _of_subreddit(source: pa.Table, **columns: object) -> pa.Table:
+    table = pa.table(columns)
+    return table.add_column(0, "subreddit", pa.repeat(source["subreddit"][0], len(table)))
