@@ -1,7 +1,8 @@
 """Predicts how a comment will score, by ridge regression on its words, subreddit and year.
 
 Every feature has its own row in a table of weights, so none collide and no process holds them all.
-The normal equations are solved by preconditioned conjugate gradients, with one join per step.
+The normal equations are solved by preconditioned conjugate gradients. The comments stay in their
+blocks, and each step moves one number per feature to a block and one back.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlex.functions.numbers import is_finite, signed_log
-from forumlex.plans.joins import lookup, repeated_lookups
+from forumlex.models.blocks import CommentBlocks
 from forumlex.sources.scratch import materialize, with_row_ids
 
 # A word's effect is halved if it rests on this many comments, and shrunk less the more there are.
@@ -35,18 +36,16 @@ class ScoreModel:
     @classmethod
     def fit(cls, comments: DataFrame, iterations: int = 20) -> "ScoreModel":
         """Learn ``log_score`` from kept comments."""
-        examples = with_row_ids(comments.select("log_score", _features()), "_row")
-        mean = examples.agg(F.avg("log_score")).first()[0] or 0.0
-        entries = examples.select("_row", "log_score", F.explode("features").alias("feature"))
-        sums = entries.groupBy("feature").agg(
-            (F.count("*") + PRIOR_COMMENTS).alias("scale"),
-            F.sum(F.col("log_score") - mean).alias("residual"),
+        blocks = CommentBlocks.of(comments, _features(), "log_score")
+        mean = blocks.comments.agg(F.avg("log_score")).first()[0] or 0.0
+        sums = blocks.totals(uses=F.lit(1), residual=F.col("log_score") - mean).selectExpr(
+            "word AS feature", f"uses + {PRIOR_COMMENTS} AS scale", "residual"
         )
         start = {"weight": F.lit(0.0), "direction": F.col("residual") / F.col("scale")}
         state, gained = materialize(sums.withColumns(start), "weights"), 0.0
-        with repeated_lookups(entries.drop("log_score"), "feature") as entries_with:
+        with blocks.held() as held:
             for _ in range(iterations):
-                state, gain = _step(state, entries_with(state.select("feature", "direction")))
+                state, gain = _step(state, held)
                 gained += gain
                 if gain <= _LEAST_GAIN * gained:
                     break
@@ -55,22 +54,20 @@ class ScoreModel:
     def predict(self, comments: DataFrame) -> DataFrame:
         """Add ``predicted_log_score``."""
         numbered = with_row_ids(comments, "_row")
-        entries = numbered.select("_row", F.explode(_features()).alias("feature"))
+        blocks = CommentBlocks.of(numbered, _features(), "_row")
         # Whole billionths, whose sum does not depend on the order of adding.
-        effect = F.sum((F.col("weight") * 1e9).cast("bigint")) / 1e9
-        known = lookup(entries, self.weights, ["feature"]).groupBy("_row").agg(effect.alias("_sum"))
+        effects = self.weights.selectExpr("feature AS word", "double(bigint(weight * 1e9)) AS part")
+        known = blocks.sums(effects).selectExpr("_row", "part / 1e9 AS _sum")
         predicted = self.mean + F.coalesce("_sum", F.lit(0.0))
         joined = numbered.join(known, "_row", "left").withColumn("predicted_log_score", predicted)
         return joined.drop("_row", "_sum")
 
 
-def _step(state: DataFrame, entries: DataFrame) -> tuple[DataFrame, float]:
+def _step(state: DataFrame, blocks: CommentBlocks) -> tuple[DataFrame, float]:
     """Move the weights along their direction; return the new state and the fall in the loss."""
-    moves = entries.groupBy("_row").agg(
-        F.sum("direction").alias("move"), F.collect_list("feature").alias("features")
-    )
-    echoes = moves.select(F.explode("features").alias("feature"), "move").groupBy("feature").sum()
-    response = F.col("sum(move)") + PRIOR_COMMENTS * F.col("direction")
+    directions = state.selectExpr("feature AS word", "direction")
+    echoes = blocks.echoes(directions, lambda moves, _: moves).toDF("feature", "echo")
+    response = F.col("echo") + PRIOR_COMMENTS * F.col("direction")
     joined = state.join(echoes, "feature").select(*state.columns, response.alias("response"))
     stored = materialize(joined, "weights")
     products = ("residual * residual", "residual * response", "response * response")
@@ -97,4 +94,4 @@ def _features() -> Column:
         "length": F.floor(F.log2(F.size("tokens"))),
     }
     labels = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in context.items()]
-    return F.concat(F.array_distinct("tokens"), F.array(*labels)).alias("features")
+    return F.concat(F.array_distinct("tokens"), F.array(*labels))
