@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forumlex.operators.counting import adjacent_words_of, tally_words
 from forumlex.operators.ranking import top_of_tallies
 from forumlex.plans.joins import lookup
+from forumlex.plans.partitioning import in_portions
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import DEFAULT_TOP_N, GROUP
 from forumlex.sources.scratch import materialize, with_row_ids
@@ -20,17 +21,16 @@ def top_phrases(
     length = F.col("phrase_length")
     starts = F.sequence(F.lit(1), F.size("tokens") - length + 1)
     phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("tokens", start, length)))
-    rephrased = (
-        comments.withColumn("phrase_length", F.explode(F.lit(list(lengths))))
-        .where(F.size("tokens") >= length)
-        .withColumn("tokens", phrases)
-    )
     keys = ("phrase_length", *GROUP)
-    return (
-        top_of_tallies(tally_words(rephrased, keys), top_n, keys)
-        .withColumnsRenamed({"word": "phrase", "total_tokens": "total_phrases"})
-        .select(*GROUP, length, "phrase", "occurrences", "total_phrases", "rank")
-    )
+    with in_portions(comments) as portions:
+        rephrased = (
+            portions.withColumn("phrase_length", F.explode(F.lit(list(lengths))))
+            .where(F.size("tokens") >= length)
+            .withColumn("tokens", phrases)
+        )
+        leaders = materialize(top_of_tallies(tally_words(rephrased, keys), top_n, keys), "leaders")
+    named = leaders.withColumnsRenamed({"word": "phrase", "total_tokens": "total_phrases"})
+    return named.select(*GROUP, length, "phrase", "occurrences", "total_phrases", "rank")
 
 
 def collocations(comments: DataFrame, min_occurrences: int = 5) -> DataFrame:
