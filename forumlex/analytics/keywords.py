@@ -10,6 +10,7 @@ from forumlex.operators.cleaning import with_tokens
 from forumlex.operators.counting import word_counts, words_of
 from forumlex.operators.ranking import by_frequency
 from forumlex.plans.joins import lookup
+from forumlex.plans.partitioning import in_portions
 from forumlex.plans.top_k import first_per_group, top_per_group
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import DEFAULT_TOP_N, GROUP
@@ -77,6 +78,12 @@ def overused_words(
 
 def top_words_by_reach(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each group's top words by distinct authors, then by comments: repetition gains nothing."""
+    order = [F.desc("authors"), F.desc("word_comments"), "word"]
+    with in_portions(comments) as portions:
+        return materialize(top_per_group(_reach(portions), GROUP, order, top_n), "leaders")
+
+
+def _reach(comments: DataFrame) -> DataFrame:
     author = empty_as_null(trim("author")).alias("author")
     # In a sorted list a word's repeats are adjacent, so its first use is found without a shuffle.
     in_order = comments.select(*GROUP, author, F.sort_array("tokens").alias("tokens"))
@@ -86,12 +93,11 @@ def top_words_by_reach(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataF
         .groupBy(*GROUP, "word", "author")
         .agg(F.count_if(is_first_use).alias("word_comments"), F.count("*").alias("occurrences"))
     )
-    reach = by_author.groupBy(*GROUP, "word").agg(
+    return by_author.groupBy(*GROUP, "word").agg(
         F.count("author").alias("authors"),
         F.sum("word_comments").alias("word_comments"),
         F.sum("occurrences").alias("occurrences"),
     )
-    return top_per_group(reach, GROUP, [F.desc("authors"), F.desc("word_comments"), "word"], top_n)
 
 
 def word_home_subreddits(comments: DataFrame, homes: int = 3) -> DataFrame:

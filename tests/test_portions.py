@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forumlex.analytics.keywords import top_words_by_reach
 from forumlex.analytics.phrases import top_phrases
 from forumlex.plans import partitioning
 from tests.costs import USES, measured, wordy_forum
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, configured, rows_of
 
 KEYS_PER_TOKEN = {
     top_phrases: 2,
+    top_words_by_reach: 1,
 }
 
 
