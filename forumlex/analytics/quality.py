@@ -9,6 +9,7 @@ from forumlex.functions.text import empty_as_null, trim
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, LINK_PATTERN, Tokenizer, letter_runs
 from forumlex.operators.counting import word_counts, words_of
 from forumlex.operators.ranking import by_frequency
+from forumlex.plans.partitioning import in_portions
 from forumlex.plans.top_k import top_per_group
 from forumlex.schema import DEFAULT_TOP_N, GROUP
 from forumlex.sources.scratch import materialize
@@ -90,16 +91,14 @@ def top_word_concentration(comments: DataFrame, top_n: int = DEFAULT_TOP_N) -> D
 
     Ties go to the lowest name. Both are null if none of the word's authors is known.
     """
-    uses = words_of(comments, *GROUP, empty_as_null(trim("author")).alias("author"))
-    by_author = materialize(uses.groupBy(*GROUP, "word", "author").count(), "uses")
-    signed = F.when(F.isnotnull("author"), F.col("count"))
-    words = by_author.groupBy(*GROUP, "word").agg(
-        F.sum("count").alias("occurrences"), F.max(signed).alias("count")
-    )
-    leaders = materialize(top_per_group(words, GROUP, by_frequency(), top_n), "leaders")
-    heaviest = by_author.join(leaders, [*GROUP, "word", "count"], "left_semi")
-    authors = heaviest.groupBy(*GROUP, "word").agg(F.min("author").alias("leading_author"))
-    share = F.col("count") / F.col("occurrences")
-    return leaders.join(authors, [*GROUP, "word"], "left").select(
-        *GROUP, "word", "occurrences", "rank", "leading_author", share.alias("author_share")
-    )
+    signed = F.when(F.isnotnull("author"), F.struct((-F.col("count")).alias("negated"), "author"))
+    with in_portions(comments) as portions:
+        uses = words_of(portions, *GROUP, empty_as_null(trim("author")).alias("author"))
+        by_author = uses.groupBy(*GROUP, "word", "author").count()
+        words = by_author.groupBy(*GROUP, "word").agg(
+            F.sum("count").alias("occurrences"), F.min(signed).alias("heaviest")
+        )
+        leaders = materialize(top_per_group(words, GROUP, by_frequency(), top_n), "leaders")
+    author = F.col("heaviest.author").alias("leading_author")
+    share = (-F.col("heaviest.negated") / F.col("occurrences")).alias("author_share")
+    return leaders.select(*GROUP, "word", "occurrences", "rank", author, share)

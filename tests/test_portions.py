@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forumlex.analytics.keywords import top_words_by_reach
 from forumlex.analytics.phrases import top_phrases
+from forumlex.analytics.quality import top_word_concentration
 from forumlex.plans import partitioning
 from tests.costs import USES, measured, wordy_forum
 from tests.support import assert_same_rows, configured, rows_of
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, configured, rows_of
 KEYS_PER_TOKEN = {
     top_phrases: 2,
     top_words_by_reach: 1,
+    top_word_concentration: 1,
 }
 
 
