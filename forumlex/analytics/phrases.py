@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlex.operators.counting import adjacent_words_of, tally_words
-from forumlex.operators.ranking import top_of_tallies
+from forumlex.analytics.phrase_counts import leading_phrases
+from forumlex.operators.counting import adjacent_words_of
 from forumlex.plans.joins import lookup
-from forumlex.plans.partitioning import in_portions
 from forumlex.plans.windows import with_group_totals
 from forumlex.schema import DEFAULT_TOP_N, GROUP
 from forumlex.sources.scratch import materialize, with_row_ids
@@ -18,19 +17,9 @@ def top_phrases(
     comments: DataFrame, top_n: int = DEFAULT_TOP_N, lengths: Sequence[int] = (2, 3)
 ) -> DataFrame:
     """Each group's most frequent runs of consecutive tokens, ranked apart for each length."""
-    length = F.col("phrase_length")
-    starts = F.sequence(F.lit(1), F.size("tokens") - length + 1)
-    phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("tokens", start, length)))
-    keys = ("phrase_length", *GROUP)
-    with in_portions(comments) as portions:
-        rephrased = (
-            portions.withColumn("phrase_length", F.explode(F.lit(list(lengths))))
-            .where(F.size("tokens") >= length)
-            .withColumn("tokens", phrases)
-        )
-        leaders = materialize(top_of_tallies(tally_words(rephrased, keys), top_n, keys), "leaders")
+    leaders = leading_phrases(comments, top_n, lengths)
     named = leaders.withColumnsRenamed({"word": "phrase", "total_tokens": "total_phrases"})
-    return named.select(*GROUP, length, "phrase", "occurrences", "total_phrases", "rank")
+    return named.select(*GROUP, "phrase_length", "phrase", "occurrences", "total_phrases", "rank")
 
 
 def collocations(comments: DataFrame, min_occurrences: int = 5) -> DataFrame:

@@ -7,6 +7,7 @@ from forumlex.analytics.keywords import top_words_by_reach
 from forumlex.analytics.phrases import top_phrases
 from forumlex.analytics.quality import top_word_concentration
 from forumlex.plans import partitioning
+from forumlex.sources.scratch import materialize
 from tests.costs import USES, measured, wordy_forum
 from tests.support import assert_same_rows, configured, rows_of
 
@@ -28,3 +29,13 @@ def test_no_task_counts_more_than_a_portion(spark, tmp_path, monkeypatch, rankin
         assert_same_rows(ranking(comments), expected)
     assert max(costs.shuffled) < KEYS_PER_TOKEN[ranking] * USES / 8
     assert partitioning.shuffle_partitions(spark) == width
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_portions_follow_the_tokens_however_small_the_files_are(spark, from_files):
+    comments = spark.range(60_000, numPartitions=1).select(
+        F.array_repeat(F.lit("roses"), 100).alias("tokens")
+    )
+    with partitioning.in_portions(materialize(comments, "same") if from_files else comments) as cut:
+        loads = cut.groupBy(F.spark_partition_id()).agg(F.sum(F.size("tokens"))).collect()
+    assert [tokens for _, tokens in loads] == [1_000_000] * 6
