top_words_after_revisions: read stored state once per delivery

Symptom: Each delivery read the stored comment versions twice and most of the stored counts twice.
Evidence: 1 million comments and eight deliveries took 78.7 million rows read, 211 scans and 358 stages. The filter for score rows read over 2 million rows per delivery, because Parquet cannot skip pages by a column that holds a NaN.
Fix: Look up the delivered ids once, for both the upsert and the replaced versions. Select score rows by their null word, find the scan bounds of the affected groups once, and skip that step for the first batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2147 -> 1832 s, shuffle 5.63 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 15.22 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7305 -> 5788 s, shuffle 94.74 -> 25.91 GB, spill 0.00 -> 0.00 GB, read 103.94 -> 90.15 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 543 -> 537 MB; with hot keys, at 1 GB of input CPU 1942 -> 1780 s, shuffle 5.41 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 16.94 -> 14.98 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -10,7 +10,7 @@ then whole-number arithmetic, and neither a NaN nor a huge score leaves a trace.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlex.incremental import shortlists
@@ -18,6 +18,7 @@ from forumlex.incremental.versions import CommentVersions
 from forumlex.operators.cleaning import kept_comments, measured_comments
 from forumlex.operators.counting import words_and_total
 from forumlex.operators.ranking import relative_frequency
+from forumlex.plans.pruning import bounds_of
 from forumlex.schema import DEFAULT_TOP_N, GROUP, RANKING_COLUMNS
 from forumlex.sources.batch_tables import CountTable, KeyedTable
 from forumlex.sources.scratch import materialize
@@ -45,13 +46,19 @@ class RevisedResult(ABC):
         """Take a batch of raw rows and replace the stored rows of the groups that it affects."""
         if self._result.holds(batch):
             return
-        self._versions.apply(batch, self._as_versions(rows))
-        self._ledger.write(batch, self._entries(self._versions.changes(batch)))
-        entries = self._ledger.read_batch(batch)
-        scored = F.isnotnull("score")
-        affected = materialize(entries.where(scored).select(*GROUP).distinct(), "groups")
-        activity = _activity(self._ledger.read(only=affected).where(scored))
-        self._result.write(batch, self._refreshed(activity, affected, entries), clear=affected)
+        versions = self._as_versions(rows)
+        known = self._versions.look_up(batch, versions)
+        self._versions.apply(batch, versions, known)
+        self._ledger.write(batch, self._entries(self._versions.changes(batch, known)))
+        entries, scored = self._ledger.read_batch(batch), self._is_scored()
+        # The first batch affects all groups.
+        affected = bounds = None
+        if not self._result.is_new():
+            affected = materialize(entries.where(scored).select(*GROUP).distinct(), "groups")
+            bounds = bounds_of(affected)
+        activity = _activity(self._ledger.read(only=affected, bounds=bounds).where(scored))
+        refreshed = self._refreshed(activity, entries, affected, bounds)
+        self._result.write(batch, refreshed, clear=affected)
 
     def read(self) -> DataFrame:
         """The published result. Groups without a kept comment have no rows."""
@@ -65,7 +72,17 @@ class RevisedResult(ABC):
     def _entries(self, changes: DataFrame) -> DataFrame:
         """The ledger entries for added and replaced versions."""
 
-    def _refreshed(self, activity: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame:
+    def _is_scored(self) -> Column:
+        """Whether a ledger entry counts the comments of one score."""
+        return F.isnotnull("score")
+
+    def _refreshed(
+        self,
+        activity: DataFrame,
+        entries: DataFrame,
+        groups: DataFrame | None,
+        bounds: Column | None,
+    ) -> DataFrame:
         """The result rows of ``groups``, given their ``activity`` and the batch's ``entries``."""
         return activity
 
@@ -112,22 +129,33 @@ class RevisedRanking(RevisedResult):
             F.sum(F.when(is_total, sign).otherwise(0)).alias("comments"),
         )
 
-    def _refreshed(self, activity: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame:
+    def _is_scored(self) -> Column:
+        # Parquet keeps no page index for a column with a NaN, so a test of the score skips nothing.
+        return F.isnull("word")
+
+    def _refreshed(
+        self,
+        activity: DataFrame,
+        entries: DataFrame,
+        groups: DataFrame | None,
+        bounds: Column | None,
+    ) -> DataFrame:
         if self._result.is_new():
             lists = shortlists.draw_up(self._word_counts(), self._top_n, self._runners_up)
         else:
-            lists = self._advanced(groups, entries)
+            lists = self._advanced(entries, groups, bounds)
         return activity.join(lists, list(GROUP))
 
-    def _advanced(self, groups: DataFrame, entries: DataFrame) -> DataFrame:
-        listed, changes = self._result.read(only=groups), entries.dropna(subset="word")
+    def _advanced(self, entries: DataFrame, groups: DataFrame, bounds: Column) -> DataFrame:
+        listed = self._result.read(only=groups, bounds=bounds)
+        changes = entries.where(~self._is_scored())
         lists = materialize(shortlists.advance(listed, changes, self._top_n), "shortlists")
         unsettled = materialize(lists.where("NOT settled").select(*GROUP), "groups")
         recounted = shortlists.draw_up(self._word_counts(unsettled), self._top_n, self._runners_up)
         return lists.where("settled").drop("settled").unionByName(recounted)
 
     def _word_counts(self, groups: DataFrame | None = None) -> DataFrame:
-        return self._ledger.read(only=groups).dropna(subset="word")
+        return self._ledger.read(only=groups).where(~self._is_scored())
 
 
 class RevisedActivity(RevisedResult):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forumlex.plans.top_k import first_per_group
 from forumlex.schema import UPDATE_SCHEMA
 from forumlex.sources.batch_tables import KeyedTable
+from forumlex.sources.scratch import materialize, materialize_step
 
 _VERSION = ("fetched_at", "delivered_on")
 
@@ -20,13 +21,31 @@ class CommentVersions:
     def __init__(self, spark: SparkSession, path: str, schema: str = UPDATE_SCHEMA):
         self._table = KeyedTable(spark, path, schema, ["comment_id"])
 
-    def apply(self, batch: int, rows: DataFrame) -> None:
-        """Upsert the rows that are newer than what is stored. No stored text is read for that."""
+    def look_up(self, batch: int, rows: DataFrame) -> DataFrame | None:
+        """The stored versions that ``rows`` compete with, as a scratch table.
+
+        There is none if the table is new or already holds ``batch``.
+        """
+        if self._table.is_new() or self._table.holds(batch):
+            return None
+
+        def current() -> DataFrame:
+            # Stored ids have a known size, so that few of them are joined without a shuffle.
+            return self._table.read(only=materialize(rows.select("comment_id").distinct(), "ids"))
+
+        return materialize_step(self._table.spark, "versions", current)
+
+    def apply(self, batch: int, rows: DataFrame, known: DataFrame | None = None) -> None:
+        """Upsert the rows that are newer than what is stored. No stored text is read for that.
+
+        With the ``known`` versions from :meth:`look_up`, the table is not read at all.
+        """
         if self._table.holds(batch):
             return
         rivals = rows.withColumn("stored", F.lit(False))
         if not self._table.is_new():
-            known = self._table.read_unfolded(only=rows.select("comment_id").distinct())
+            if known is None:
+                known = self._table.read_unfolded(only=rows.select("comment_id").distinct())
             stored = known.select("comment_id", *_VERSION, F.lit(True).alias("stored"))
             rivals = rivals.unionByName(stored, allowMissingColumns=True)
         newest_first = [F.desc(name) for name in (*_VERSION, "stored")]
@@ -37,8 +56,14 @@ class CommentVersions:
         """The current versions."""
         return self._table.read().drop("delivered_on")
 
-    def changes(self, batch: int) -> DataFrame:
-        """The versions that a batch brought, with ``sign`` 1, and those it replaced, with -1."""
+    def changes(self, batch: int, known: DataFrame | None = None) -> DataFrame:
+        """The versions that a batch brought, with ``sign`` 1, and those it replaced, with -1.
+
+        With the ``known`` versions from :meth:`look_up`, no earlier batch is read.
+        """
         added = self._table.read_batch(batch).withColumn("sign", F.lit(1))
-        replaced = self._table.read(only=added.select("comment_id"), before=batch)
+        if known is None:
+            replaced = self._table.read(only=added.select("comment_id"), before=batch)
+        else:
+            replaced = known.join(added.select("comment_id"), "comment_id", "left_semi")
         return added.unionByName(replaced.withColumn("sign", F.lit(-1)))

@@ -8,18 +8,27 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "2000", "parquet.dictionary.page.
 _LISTED_VALUES = 128
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed_to(table: DataFrame, keys: DataFrame, bounds: Column | None = None) -> DataFrame:
     """``table`` with filters that reach its scan and keep at least the rows that match ``keys``.
 
-    A column with few values in ``keys`` is held to those, and any other to their range.
+    To narrow several tables to the same keys, find their ``bounds`` once with :func:`bounds_of`.
     """
+    return table.where(bounds_of(keys) if bounds is None else bounds)
+
+
+def bounds_of(keys: DataFrame) -> Column:
+    """Holds a column with few values in ``keys`` to those, and any other to their range."""
     measures = (F.min, F.max, F.approx_count_distinct)
     spans = keys.agg(*(F.struct(*(of(name) for of in measures)) for name in keys.columns)).first()
+    bounds, listed = F.lit(True), []
     for name, (lowest, highest, count) in zip(keys.columns, spans):
-        table = table.where(F.col(name).between(lowest, highest))
+        bounds &= F.col(name).between(lowest, highest)
         if lowest != highest and count <= _LISTED_VALUES:
-            table = table.where(_any_of(name, keys.agg(F.collect_set(name)).first()[0]))
-    return table
+            listed.append(name)
+    if listed:
+        for name, values in zip(listed, keys.agg(*map(F.collect_set, listed)).first()):
+            bounds &= _any_of(name, values)
+    return bounds
 
 
 def _any_of(name: str, values: list) -> Column:

@@ -110,19 +110,24 @@ class FoldedTable(BatchTable, ABC):
             self._commit(self._folder("snapshot", latest), self._fold(None, math.inf))
             self._snapshots.append(latest)
 
-    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def read(
+        self, only: DataFrame | None = None, before: float = math.inf, bounds: Column | None = None
+    ) -> DataFrame:
         """The current content, or the content as it was ``before`` a batch.
 
         ``only`` holds values of some key columns; other rows are dropped before the folding.
+        A caller that already has the ``bounds`` of those values spares the passes that find them.
         """
-        return self._fold(only, before)
+        return self._fold(only, before, bounds)
 
-    def read_unfolded(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+    def read_unfolded(
+        self, only: DataFrame | None = None, before: float = math.inf, bounds: Column | None = None
+    ) -> DataFrame:
         """The rows that :meth:`read` would combine, each with its ``batch``."""
         rows = self._scan(self._folders_before(before))
         if only is None or not self._folders_before(before):
             return rows
-        return narrowed_to(rows, only).join(only, only.columns, "left_semi")
+        return narrowed_to(rows, only, bounds).join(only, only.columns, "left_semi")
 
     def _commit(self, folder: str, rows: DataFrame) -> None:
         super()._commit(folder, rows.sortWithinPartitions(*self._order))
@@ -135,8 +140,10 @@ class FoldedTable(BatchTable, ABC):
     def _is_live(self) -> Column:
         """Whether a combined row is part of the content."""
 
-    def _fold(self, only: DataFrame | None, before: float) -> DataFrame:
-        rows = self.read_unfolded(only, before)
+    def _fold(
+        self, only: DataFrame | None, before: float, bounds: Column | None = None
+    ) -> DataFrame:
+        rows = self.read_unfolded(only, before, bounds)
         if len(self._folders_before(before)) > 1:
             rows = self._combine(rows)
         return rows.where(self._is_live()).select(*self.columns)
@@ -178,8 +185,10 @@ class KeyedTable(FoldedTable):
             changes = changes.unionByName(marks, allowMissingColumns=True)
         super().write(batch, changes)
 
-    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        return super().read(only, before).drop("cleared")
+    def read(
+        self, only: DataFrame | None = None, before: float = math.inf, bounds: Column | None = None
+    ) -> DataFrame:
+        return super().read(only, before, bounds).drop("cleared")
 
     def read_batch(self, batch: int) -> DataFrame:
         return super().read_batch(batch).where(self._is_live()).drop("cleared")

@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffle and write, taken from an event log, and a forum to measure it on."""
+"""What Spark's tasks read, shuffle and write, from an event log, and a forum to measure it on."""
 
 import json
 import random
@@ -18,8 +18,9 @@ USES = 20 * COMMENTS
 
 @dataclass
 class Costs:
-    """The rows that each task has ``shuffled`` and ``written``."""
+    """The rows that each task has ``read``, ``shuffled`` and ``written``."""
 
+    read: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
     written: list[int] = field(default_factory=list)
 
@@ -44,6 +45,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Costs]:
         log.stop()
     for line in (folder / "events").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            costs.read.append(task["Input Metrics"]["Records Read"])
             costs.shuffled.append(task["Shuffle Write Metrics"]["Shuffle Records Written"])
             costs.written.append(task["Output Metrics"]["Records Written"])
 

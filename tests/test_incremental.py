@@ -14,6 +14,7 @@ from forumlex.incremental.versions import CommentVersions
 from forumlex.schema import UPDATE_SCHEMA
 from forumlex.sources.tables import read_table
 from tests.awkward_forum import WORDS
+from tests.costs import measured
 from tests.interruptions import stop_before_commit
 from tests.support import assert_matches_statement, assert_same_rows
 
@@ -121,6 +122,41 @@ def test_a_delivery_to_one_group_reads_a_small_part_of_the_state(spark, tmp_path
     assert ranking.read().where("subreddit = '7' AND rank = 1").first().word == "roses"
 
 
+def test_a_delivery_all_over_the_history_reads_the_state_once(spark, tmp_path):
+    own = {
+        "comment_id": F.col("id"),
+        "subreddit": F.expr("string(id % 200)"),
+        "body": F.expr("translate(sha2(string(id), 256), '0123456789', ' ghijklmno')"),
+        "score": F.expr("if(id % 7 = 0, 'NaN', '1')"),
+    }
+    template = spark.createDataFrame([version(0, "")], UPDATE_SCHEMA)
+    history = template.withColumn("id", F.expr("explode(sequence(0L, 59999L))")).withColumns(own)
+    ranking = RevisedRanking(spark, str(tmp_path))
+    ranking.apply(0, history.drop("id"))
+    stored = [spark.read.parquet(str(tmp_path / name)).count() for name in ("versions", "ledger")]
+    edits = [version(n, "roses roses", fetched=2) for n in range(0, 60_000, 299)]
+    with measured(spark, tmp_path) as costs:
+        ranking.apply(1, spark.createDataFrame(edits, UPDATE_SCHEMA))
+    assert sum(costs.read) < sum(stored) + min(stored) / 2
+
+
+def test_null_keys_repeated_ids_and_batches_without_effect(spark, tmp_path):
+    ranking = deliver(
+        spark,
+        RevisedRanking(spark, str(tmp_path)),
+        [],
+        [*[version(n, "roses", 5) for n in (1, 1, 2, 3, 4)], version(None, "aster")],
+        [version(1, "stale", 4, 2), version(2, "roses", 5)],
+        [
+            *[version(1, "tulip", 7, 3), version(1, "tulip", 7, 3), version(1, "weeds", 6, 3)],
+            *[version(2, None, 6, 3), version(3, "roses", 6, 3, subreddit=None)],
+            *[version(4, "stale", 4, 3), version(None, "aster", 2, 3)],
+        ],
+    )
+    expected = [(4, "aster", 2, 1), (4, "roses", 1, 2), (4, "tulip", 1, 3)]
+    assert_same_rows(ranking.select("comments", "word", "occurrences", "rank"), expected)
+
+
 def test_advancing_shortlists_gives_the_ranking_made_afresh(spark, tmp_path, awkward_tables):
     tables = [read_table(spark, awkward_tables, name) for name in HISTORY_AND_UPDATES]
     ranking = catch_up(RevisedRanking(spark, str(tmp_path)), *tables)
