@@ -1,14 +1,21 @@
 """Index the comments once, then list every use of a word or phrase with the words around it."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forumlex.functions.tokenizer import letter_runs
 from forumlex.jobs.launch import JobParser, job_session
 from forumlex.operators.cleaning import kept_untokenized
-from forumlex.plans.joins import lookup
+from forumlex.plans.joins import fits_broadcast, lookup
+from forumlex.plans.partitioning import (
+    FILE_BYTES_PER_PORTION,
+    TOKENS_PER_PORTION,
+    shuffle_partitions,
+    small_scans,
+)
 from forumlex.plans.pruning import SMALL_PAGES, narrowed_to
 from forumlex.plans.top_k import first_per_group
 from forumlex.schema import GROUP
@@ -27,20 +34,17 @@ _INDEX = (
 def build_index(raw: DataFrame, index_path: str) -> None:
     """Store the kept comments as passages of all their words, and where each word occurs.
 
-    Both parts are replaced in one write, so a rerun after a stop doubles and loses nothing.
+    The passages replace the whole folder, and the index is marked complete only after the postings,
+    so a rerun after a stop doubles and loses nothing.
     """
+    spark = raw.sparkSession
     text = F.array_join(letter_runs("body"), " ").alias("text")
-    passages = with_row_ids(kept_untokenized(raw).select("comment_id", *GROUP, text), "passage")
-    words = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
-    postings = passages.select(words, "passage", F.lit("postings").alias("part"))
-    parts = postings.repartitionByRange("word", "passage").unionByName(
-        passages.withColumn("part", F.lit("passages")), allowMissingColumns=True
-    )
-    writer = parts.sortWithinPartitions("part", "word", "passage").write.mode("overwrite")
-    writer.options(partitionOverwriteMode="static", **SMALL_PAGES).parquet(
-        index_path, partitionBy="part"
-    )
-    paths.touch(raw.sparkSession, f"{index_path}/{_MARKER}")
+    with small_scans(spark):
+        passages = with_row_ids(kept_untokenized(raw).select("comment_id", *GROUP, text), "passage")
+        words = _write_passages(passages, index_path)
+        tasks = max(math.ceil(words / TOKENS_PER_PORTION), spark.sparkContext.defaultParallelism)
+        _write_postings(passages, index_path, tasks)
+    paths.touch(spark, f"{index_path}/{_MARKER}")
 
 
 def search(index_path: str, terms: DataFrame, context: int = CONTEXT_WORDS) -> DataFrame:
@@ -59,6 +63,11 @@ def search(index_path: str, terms: DataFrame, context: int = CONTEXT_WORDS) -> D
     rarest = first_per_group(rated, ["term"], ["count", "word"]).drop("count")
     hits = materialize(lookup(postings.select("word", "passage"), rarest, ["word"]), "hits")
     passages = narrowed_to(index.where("part = 'passages'"), hits.select("passage"))
+    stored = paths.size_in_bytes(spark, f"{index_path}/part=passages")
+    portions = math.ceil(stored / FILE_BYTES_PER_PORTION)
+    if portions > shuffle_partitions(spark) and not fits_broadcast(hits):
+        # The join sorts the passages in as many tasks as the hits have.
+        hits = hits.repartition(portions, "passage")
 
     def words_from(first: Column, count: Column | int) -> Column:
         return F.array_join(F.slice("words", first, count), " ")
@@ -103,5 +112,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _write_passages(passages: DataFrame, index_path: str) -> int:
+    """Begin the index anew with ``passages``, and return how many words they have.
+
+    They come in runs of rising numbers, so a search can skip pages without their being sorted.
+    """
+    totals = Observation()
+    counted = passages.observe(totals, F.sum(F.size(F.split("text", " "))).alias("words"))
+    writer = counted.withColumn("part", F.lit("passages")).write.mode("overwrite")
+    writer.options(partitionOverwriteMode="static", **SMALL_PAGES).parquet(
+        index_path, partitionBy="part"
+    )
+    return totals.get["words"] or 0
+
+
+def _write_postings(passages: DataFrame, index_path: str, tasks: int) -> None:
+    """Store a row per passage and distinct word, sorted by word, in one file per task."""
+    words = F.explode(F.array_distinct(F.split("text", " "))).alias("word")
+    postings = passages.select(words, "passage").repartitionByRange(tasks, "word", "passage")
+    writer = postings.sortWithinPartitions("word", "passage").write
+    writer.options(maxRecordsPerFile=0, **SMALL_PAGES).parquet(f"{index_path}/part=postings")
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

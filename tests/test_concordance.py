@@ -1,11 +1,13 @@
 """The word index and its search. All comments are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlex.__main__ import main
 from forumlex.jobs import concordance
+from tests.costs import measured
 from tests.interruptions import stop_before_commit
-from tests.support import RAW_SCHEMA, assert_same_rows
+from tests.support import RAW_SCHEMA, assert_same_rows, configured
 
 
 @pytest.fixture
@@ -37,3 +39,34 @@ def test_a_half_built_index_is_refused_and_a_rerun_doubles_nothing(spark, tmp_pa
         concordance.search(str(tmp_path), terms)
     concordance.build_index(raw, str(tmp_path))
     assert concordance.search(str(tmp_path), terms).count() == 3
+
+
+def test_more_words_are_sorted_in_more_tasks(spark, tmp_path, raw, monkeypatch):
+    monkeypatch.setattr(concordance, "TOKENS_PER_PORTION", 5_000, raising=False)
+    words = [f"roses{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    own = {"comment_id": F.expr("explode(sequence(1L, 600L))"), "body": F.lit(" ".join(words))}
+    with measured(spark, tmp_path) as costs:
+        concordance.build_index(raw.limit(1).withColumns(own), str(tmp_path / "index"))
+    assert max(costs.written) < 10_000
+    postings = spark.read.parquet(str(tmp_path / "index" / "part=postings"))
+    assert (postings.columns, postings.count()) == (["word", "passage"], 60_000)
+
+
+def test_a_larger_index_is_searched_in_more_tasks(spark, tmp_path, raw, monkeypatch):
+    monkeypatch.setattr(concordance, "FILE_BYTES_PER_PORTION", 200, raising=False)
+    concordance.build_index(raw, str(tmp_path))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        uses = concordance.search(str(tmp_path), spark.createDataFrame([("roses",)], "word string"))
+        assert uses.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert_same_rows(uses.select("comment_id", "position"), [(1, 8), (2, 1), (2, 1)])
+
+
+def test_a_rebuild_from_odd_rows_or_none_leaves_nothing_of_the_old_index(spark, tmp_path, raw):
+    rows = [*[(None, "yard", "roses")] * 2, (4, None, "roses"), (5, "yard", None), (6, "yard", "")]
+    odd = spark.createDataFrame([(*row, "1", "2020") for row in rows], raw.schema)
+    terms = spark.createDataFrame([("roses",)], "word string")
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for comments, ids in [(raw, [1, 2, 2]), (odd, [None, None]), (raw.limit(0), [])]:
+            concordance.build_index(comments, str(tmp_path))
+            uses = concordance.search(str(tmp_path), terms)
+            assert_same_rows(uses.select("comment_id"), zip(ids))
