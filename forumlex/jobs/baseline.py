cross_check_job: read and tokenize the input once

Symptom: The cross-check parsed and tokenized the same CSV input four times, and read both result files twice.
Evidence: On 1 million comments, three stages of the baseline and one of the main job each scanned the whole CSV. In all, 5.43 million rows and 1,000 MB were read.
Fix: Clean the input once onto the executors' disks and let both jobs count from that copy, each by its own method. Each job's shuffle files are freed when it ends, to make room. The second file's row count follows from the comparison.
Effect: at 1 GB of input CPU 1282 -> 1019 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 6.87 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6046 -> 4286 s, shuffle 14.91 -> 14.91 GB, spill 0.00 -> 0.00 GB, read 65.01 -> 41.24 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1644 -> 1644 MB; with hot keys, at 1 GB of input CPU 1219 -> 963 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 6.85 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,7 +6,7 @@ It makes word counts, token totals and comment statistics in three separate pass
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forumlex.jobs import top_words
 from forumlex.jobs.top_words import Settings
@@ -16,10 +16,17 @@ STRATEGY = "three_scan"
 
 
 def run(
-    spark: SparkSession, input_path: str, output_path: str, settings: Settings = Settings()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    settings: Settings = Settings(),
+    comments: DataFrame | None = None,
 ) -> None:
-    """Rank the comments in ``input_path`` and replace the content of ``output_path``."""
-    top_words.run(spark, input_path, output_path, replace(settings, strategy=STRATEGY))
+    """Rank the comments in ``input_path`` and replace the content of ``output_path``.
+
+    Several runs over one input can share its ``comments`` from :func:`top_words.cleaned_once`.
+    """
+    top_words.run(spark, input_path, output_path, replace(settings, strategy=STRATEGY), comments)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -9,20 +9,28 @@ from forumlex.jobs import baseline, top_words
 from forumlex.jobs.launch import DEFAULT_INPUT, JobParser, job_session
 from forumlex.jobs.top_words import Settings
 from forumlex.operators.comparison import FLOATING_POINT_NOISE, compare_rankings
+from forumlex.plans.partitioning import released_shuffles
 from forumlex.sources.csv_files import read_ranking_text
 
 
 def run(
     spark: SparkSession, input_path: str, output_path: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Write both results under ``output_path`` and compare what is read back, in one row."""
-    baseline.run(spark, input_path, f"{output_path}/baseline", settings)
-    top_words.run(spark, input_path, f"{output_path}/main", settings)
+    """Write both results under ``output_path`` and compare what is read back, in one row.
+
+    The jobs clean their input by the same code, so that is done once. Each counts on its own.
+    """
+    with top_words.cleaned_once(spark, input_path, settings) as comments, released_shuffles(spark):
+        baseline.run(spark, input_path, f"{output_path}/baseline", settings, comments)
+        top_words.run(spark, input_path, f"{output_path}/main", settings, comments)
     from_baseline = read_ranking_text(spark, f"{output_path}/baseline")
     from_main = read_ranking_text(spark, f"{output_path}/main")
-    return compare_rankings(from_baseline, from_main, FLOATING_POINT_NOISE).select(
-        from_baseline.agg(F.count("*")).scalar().alias("baseline_rows"),
-        from_main.agg(F.count("*")).scalar().alias("main_rows"),
+    verdict = compare_rankings(from_baseline, from_main, FLOATING_POINT_NOISE)
+    # Rows are matched in pairs, so the size of one side gives that of the other.
+    matched = F.col("baseline_rows") - F.col("only_in_a")
+    return verdict.withColumn("baseline_rows", from_baseline.agg(F.count("*")).scalar()).select(
+        "baseline_rows",
+        (matched + F.col("only_in_b")).alias("main_rows"),
         F.col("only_in_a").alias("only_in_baseline"),
         F.col("only_in_b").alias("only_in_main"),
         "identical",

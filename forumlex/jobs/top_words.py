@@ -1,10 +1,12 @@
 """The main job: rank the words of every year and subreddit, from CSV to CSV."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlex.functions.tokenizer import DEFAULT_TOKENIZER, Tokenizer
 from forumlex.jobs.launch import DEFAULT_INPUT, JobParser, job_session
@@ -34,11 +36,19 @@ class Settings:
 
 
 def run(
-    spark: SparkSession, input_path: str, output_path: str, settings: Settings = Settings()
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    settings: Settings = Settings(),
+    comments: DataFrame | None = None,
 ) -> None:
-    """Rank the comments in ``input_path`` and replace the content of ``output_path``."""
+    """Rank the comments in ``input_path`` and replace the content of ``output_path``.
+
+    Several runs over one input can share its ``comments`` from :func:`cleaned_once`.
+    """
     require_outside(spark, input_path, output_path)
-    comments = _read_kept(spark, input_path, settings)
+    if comments is None:
+        comments = _read_kept(spark, input_path, settings)
     if settings.partitions:
         comments = comments.repartition(settings.partitions)
     with cached(comments) if settings.cache else nullcontext():
@@ -46,6 +56,23 @@ def run(
         write_ranking(ranking, output_path, settings.single_file)
 
 
+@contextmanager
+def cleaned_once(spark: SparkSession, input_path: str, settings: Settings) -> Iterator[DataFrame]:
+    """The kept comments in ``input_path``, read and tokenized once for all passes in the block.
+
+    They lie on the executors' disks, not in memory, and lost partitions are computed again.
+    """
+    # Spark stores a list with padding and an offset for each entry; one text takes far less room.
+    kept = _read_kept(spark, input_path, settings).withColumn("tokens", F.array_join("tokens", " "))
+    kept.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Passes that start at the same time would each compute the partitions not yet stored.
+        kept.count()
+        yield kept.withColumn("tokens", F.split("tokens", " "))
+    finally:
+        kept.unpersist()
+
+
 def main(
     argv: Sequence[str] | None = None,
     job: str = "top-words",

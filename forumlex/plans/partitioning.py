@@ -94,6 +94,14 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return _configured(spark, settings)
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees an action's shuffle files as soon as the action ends.
+
+    Otherwise they stay on disk until the next garbage collection, beside those of later actions.
+    """
+    return _configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 @contextmanager
 def _configured(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

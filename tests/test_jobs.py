@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from forumlex.__main__ import main
-from forumlex.jobs import backfill, sample, store
+from forumlex.jobs import backfill, cross_check, sample, store
 from forumlex.operators import ranking
 from forumlex.operators.cleaning import kept_comments
 from forumlex.operators.sampling import sample_comments
 from forumlex.schema import RANKING_COLUMNS
 from forumlex.sources.csv_files import MULTILINE, csv_writer, read_csv, read_ranking
 from forumlex.sources.tables import read_table
+from tests.costs import measured
 from tests.support import assert_matches_statement, assert_same_rows, configured, rows_of
 
 COMMENTS = """\
@@ -136,6 +137,39 @@ def test_cross_check_and_compare_fail_on_a_difference(run, capsys, monkeypatch):
     assert "2 rows only in A, 0 only in B" in capsys.readouterr().out
 
 
+def test_cross_check_reads_its_input_once_and_keeps_nothing(spark, tmp_path):
+    comments = tmp_path / "comments.csv"
+    comments.write_text(COMMENTS + "2020,3,weeds,yard,-2\n" * 1000)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with measured(spark, tmp_path) as costs:
+        verdict = rows_of(cross_check.run(spark, str(comments), str(tmp_path / "both")))
+    assert verdict == [(4, 4, 0, 0, True)]
+    assert 1000 < sum(costs.read) < 1500
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+@pytest.mark.parametrize(("valid", "lines"), [(COMMENTS, 5), (COMMENTS.splitlines(True)[0], 1)])
+def test_cross_check_drops_rows_without_keys_or_words(spark, tmp_path, valid, lines):
+    comments = tmp_path / "comments.csv"
+    comments.write_text(f"{valid}2020,3,,yard,1\n2020,3,roses,,1\n,3,roses,yard,1\n2020,3,a,yard,1")
+    verdict = cross_check.run(spark, str(comments), str(tmp_path / "both"))
+    assert rows_of(verdict) == [(lines - 1, lines - 1, 0, 0, True)]
+    for job in ("baseline", "main"):
+        assert only_file(tmp_path / "both" / job) == RANKING[:lines]
+
+
+def test_cross_check_counts_the_rows_of_files_that_differ(spark, tmp_path, monkeypatch):
+    def faulty(kept, _):
+        leaders = ranking.top_words(kept, 2)
+        noisy = leaders.withColumn("avg_score", leaders.avg_score + 1e-12)
+        return noisy.union(noisy)
+
+    monkeypatch.setitem(ranking.STRATEGIES, "one_pass", faulty)
+    (tmp_path / "comments.csv").write_text(COMMENTS)
+    verdict = cross_check.run(spark, str(tmp_path / "comments.csv"), str(tmp_path / "both"))
+    assert rows_of(verdict) == [(4, 6, 1, 3, False)]
+
+
 def test_dumps_are_read_by_their_own_headers(spark, run, tmp_path):
     damaged = 'yard,weeds "weeds,-2,2020'
     (tmp_path / "datasets" / "other.csv").write_text(f"subreddit,body,score,year\n{damaged}")
